@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartwise.plans import questions
+from chartwise.plans import analytics, quality, questions
 from chartwise.session import result_path
 from chartwise.sources import sinks
 from chartwise.sources.tables import load_tables
@@ -105,3 +105,147 @@ def no1_holders_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The no1_holders answer for every region at once."""
     t = load_tables(spark, data_dir)
     return questions.no1_holders(t.charts, t.regions, t.song_artists, t.artists, country=None)
+
+
+# --- analytics ---------------------------------------------------------------
+
+
+def song_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song and chart, its whole chart career."""
+    return analytics.song_lifetime(load_tables(spark, data_dir).charts)
+
+
+def top_k_songs_per_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per country and chart, the k songs with the most rows."""
+    t = load_tables(spark, data_dir)
+    return analytics.top_k_songs_per_country(t.charts, t.regions, k=k)
+
+
+def top_k_artists_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per year, the k artists with the most top200 streams."""
+    t = load_tables(spark, data_dir)
+    return analytics.top_k_artists_per_year(t.charts, t.song_artists, t.artists, k=k)
+
+
+def monthly_no1_streams_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly No. 1 daily-stream mean, per country."""
+    t = load_tables(spark, data_dir)
+    return analytics.monthly_no1_streams_per_country(t.charts, t.regions)
+
+
+def country_top_song_by_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and year, the songs with the most top200 streams."""
+    t = load_tables(spark, data_dir)
+    return analytics.country_top_song_by_streams(t.charts, t.regions)
+
+
+def artist_stream_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and year, each artist's share of top200 streams."""
+    t = load_tables(spark, data_dir)
+    return analytics.artist_stream_share(t.charts, t.song_artists, t.regions)
+
+
+def rolling_7day_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song, country and day, the streams of that day and the six before."""
+    return analytics.rolling_7day_streams(load_tables(spark, data_dir).charts)
+
+
+def country_chart_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and pair of countries, shared top200 songs and Jaccard index."""
+    t = load_tables(spark, data_dir)
+    return analytics.country_chart_overlap(t.charts, t.regions)
+
+
+def new_entries_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly new and returning entries per country and chart."""
+    return analytics.new_entries_per_week(load_tables(spark, data_dir).charts)
+
+
+def daily_country_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top200 streams per day and country with the Global share."""
+    return analytics.daily_country_streams(load_tables(spark, data_dir).charts)
+
+
+def no1_longest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, chart and year, the songs with the longest No. 1 run."""
+    t = load_tables(spark, data_dir)
+    return analytics.no1_longest_streak(t.charts, t.regions)
+
+
+def song_days_at_no1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song, country and chart, the distinct days at No. 1."""
+    return analytics.song_days_at_no1(load_tables(spark, data_dir).charts)
+
+
+def yearly_artist_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every artist id's top200 streams per year."""
+    t = load_tables(spark, data_dir)
+    return analytics.yearly_artist_streams(t.charts, t.song_artists)
+
+
+def song_artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each charted song with its smallest title and credited artists."""
+    t = load_tables(spark, data_dir)
+    return analytics.song_artist_credits(t.charts, t.song_artists, t.artists)
+
+
+def no1_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a different song took No. 1, per country and chart."""
+    return analytics.no1_changes(load_tables(spark, data_dir).charts)
+
+
+def artist_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist names carried by more than one artist id."""
+    return analytics.artist_namesakes(load_tables(spark, data_dir).artists)
+
+
+def chart_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and stream totals by year, chart and country, with subtotals."""
+    return analytics.chart_yearly_summary(load_tables(spark, data_dir).charts)
+
+
+def artist_chart_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist, chart and year: days, countries and best position."""
+    t = load_tables(spark, data_dir)
+    return analytics.artist_chart_presence(t.charts, t.song_artists, t.artists)
+
+
+# --- data quality ------------------------------------------------------------
+
+
+def chart_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily list: rows, distinct, missing, doubled and out-of-range positions."""
+    return quality.chart_list_quality(load_tables(spark, data_dir).charts)
+
+
+def unknown_region_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows whose country has no region."""
+    t = load_tables(spark, data_dir)
+    return quality.unknown_region_rows(t.charts, t.regions)
+
+
+def dangling_bridge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge rows to missing artists, and charting songs with no artist."""
+    t = load_tables(spark, data_dir)
+    return quality.dangling_bridge_rows(t.charts, t.song_artists, t.artists)
+
+
+def song_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs with several titles and titles shared by several songs."""
+    return quality.song_title_variants(load_tables(spark, data_dir).charts)
+
+
+def song_title_any(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One title per song id, taken from any of its rows."""
+    return quality.song_title_any(load_tables(spark, data_dir).charts)
+
+
+def move_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move labels against the actual change of position."""
+    return quality.move_label_check(load_tables(spark, data_dir).charts)
+
+
+def dedupe_charts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Charts without exact repeated rows; saved as Parquet and read back."""
+    deduped = quality.dedupe_charts(load_tables(spark, data_dir).charts)
+    return sinks.save_parquet(deduped, _out(spark, "dedupe_charts", out_dir))
