@@ -9,11 +9,14 @@ saved under ``out_dir``, by default ``<spark.checkpoint.dir>/chartwise-results/<
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartwise.plans import analytics, quality, questions
-from chartwise.session import result_path
+from chartwise import schemas
+from chartwise.plans import analytics, deliveries, exports, quality, questions
+from chartwise.session import fresh_path, result_path
 from chartwise.sources import sinks
-from chartwise.sources.tables import load_tables
+from chartwise.sources import csv as csv_sources
+from chartwise.sources.tables import load_tables, read_chart_lines, rename_positional
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -249,3 +252,198 @@ def dedupe_charts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Charts without exact repeated rows; saved as Parquet and read back."""
     deduped = quality.dedupe_charts(load_tables(spark, data_dir).charts)
     return sinks.save_parquet(deduped, _out(spark, "dedupe_charts", out_dir))
+
+
+# --- raw deliveries ----------------------------------------------------------
+
+
+def csv_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert the delivered CSV lines into a typed chart table.
+
+    Writes Parquet to ``out_dir`` (a new folder by default) and refuses to
+    write over an existing one; returns the written table.
+    """
+    rows = deliveries.csv_to_charts(read_chart_lines(spark, data_dir))
+    target = out_dir if out_dir is not None else fresh_path(spark, "csv_to_parquet")
+    return sinks.save_parquet(rows, target, mode="errorifexists")
+
+
+def csv_files_to_parquet(spark: SparkSession, src_dir: str, dst_dir: str) -> None:
+    """Convert headerless CSV files ``<src_dir>/<table>.csv`` of all four chart
+    tables to ``<dst_dir>/<table>.parquet`` with their schemas.
+
+    Uses the same line parser as the deliveries (both quote escapes, strict
+    integers and dates); refuses to overwrite existing targets.
+    """
+    for name, schema in schemas.TABLES.items():
+        lines = spark.read.text(f"{src_dir.rstrip('/')}/{name}.csv").withColumnRenamed("value", "line")
+        typed = csv_sources.parse_csv_lines(lines, schema)
+        sinks.write_parquet(typed, f"{dst_dir.rstrip('/')}/{name}.parquet", mode="errorifexists")
+
+
+def tables_to_csv(spark: SparkSession, data_dir: str, dst_dir: str) -> None:
+    """Write the four chart tables as headerless CSV (``<dst_dir>/<table>.csv``)."""
+    t = load_tables(spark, data_dir)
+    for name, df in (
+        ("charts", t.charts), ("regions", t.regions),
+        ("artists", t.artists), ("chart_artist_mapping", t.song_artists),
+    ):
+        sinks.write_csv(df, f"{dst_dir.rstrip('/')}/{name}.csv")
+
+
+def validate_chart_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge every delivered line; append valid ones to a chart table, keep the rest apart.
+
+    Under ``out_dir`` (a new folder by default): ``charts`` receives the valid
+    lines typed as chart rows (appended), ``quarantine`` the invalid lines
+    with their reason, ``file_counts`` valid and quarantined lines per file.
+    Returns the quarantine rows.
+    """
+    lines = read_chart_lines(spark, data_dir)
+    base = out_dir if out_dir is not None else fresh_path(spark, "validate_chart_lines")
+    judged = sinks.materialize(deliveries.judge_lines(lines))
+    valid = judged.where(F.col("reason").isNull()).select(*schemas.CHARTS_COLUMNS)
+    bad = judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "received_at", "line", "reason")
+    sinks.write_parquet(valid, f"{base}/charts", mode="append")
+    sinks.write_parquet(bad, f"{base}/quarantine", mode="append")
+    sinks.write_parquet(
+        judged.groupBy("file_name", "received_at").agg(
+            F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_lines"),
+            F.count("reason").alias("quarantined_lines"),
+        ),
+        f"{base}/file_counts",
+        mode="append",
+    )
+    return bad
+
+
+def latest_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per delivered file name: arrivals, latest arrival, line count."""
+    return deliveries.latest_file_deliveries(read_chart_lines(spark, data_dir))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per chart and whole days of delay."""
+    return deliveries.delivery_lateness(read_chart_lines(spark, data_dir))
+
+
+def merge_chart_deliveries(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Upsert the delivered lists of ``<data_dir>/chart_lines`` into the chart
+    table at ``table_path`` (written by :func:`chartwise.plans.exports.write_chart_table`);
+    returns the merged table."""
+    return exports.merge_into_chart_table(spark, table_path, read_chart_lines(spark, data_dir))
+
+
+def scan_text_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines split at every comma into c1..c8, quotes ignored."""
+    return csv_sources.scan_text_split(read_chart_lines(spark, data_dir))
+
+
+def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless chart CSV at ``path`` with types guessed from the data."""
+    return csv_sources.scan_csv_inferred(spark, path)
+
+
+def load_positional_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Chart Parquet stored with columns ``_c0`` .. ``_c7``, under the real names."""
+    return rename_positional(spark.read.parquet(path), schemas.CHARTS)
+
+
+def sink_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the no1_holders answer as comma-joined text lines in one new file."""
+    t = load_tables(spark, data_dir)
+    answer = questions.no1_holders(t.charts, t.regions, t.song_artists, t.artists)
+    lines = sinks.materialize(deliveries.text_lines(answer, ["chart", "year", "artist", "max_days"]))
+    target = out_dir if out_dir is not None else fresh_path(spark, "sink_text")
+    sinks.write_text_lines(lines, target)
+    return lines
+
+
+# --- enrichment and exports --------------------------------------------------
+
+
+def enrich_with_region(spark: SparkSession, data_dir: str, strategy: str = "auto", out_dir: str | None = None) -> DataFrame:
+    """Chart rows of known countries with their region name; saved as Parquet."""
+    t = load_tables(spark, data_dir)
+    joined = exports.enrich_with_region(t.charts, t.regions, strategy=strategy)
+    return sinks.save_parquet(joined, _out(spark, "enrich_with_region", out_dir))
+
+
+def enrich_with_artists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Chart rows with each existing artist of their song; saved as Parquet."""
+    t = load_tables(spark, data_dir)
+    joined = exports.enrich_with_artists(t.charts, t.song_artists, t.artists)
+    return sinks.save_parquet(joined, _out(spark, "enrich_with_artists", out_dir))
+
+
+def compare_join_strategies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Time the region enrichment with automatic broadcast on and off.
+
+    Returns the two-row report, also saved as CSV with a header.
+    """
+    t = load_tables(spark, data_dir)
+    base = _out(spark, "compare_join_strategies", out_dir)
+    runs = exports.compare_join_strategies(spark, t.charts, t.regions, base)
+    report = exports.join_report(spark, runs)
+    sinks.write_single_csv(report, f"{base}/report", header=True)
+    return report
+
+
+def partitioned_charts_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Charts saved as Parquet in folders per chart and year, read back."""
+    charts = load_tables(spark, data_dir).charts
+    return exports.partitioned_export(charts, _out(spark, "partitioned_charts_export", out_dir))
+
+
+def chart_report_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Run the six chart questions over one load of the tables and save each answer.
+
+    Each answer is written as one CSV file in its own folder under ``out_dir``
+    (replacing earlier runs, so a rerun rewrites all of them).  ``fmt`` reads
+    the tables from Parquet or from CSV.  Returns one row per question with
+    the number of saved rows.
+    """
+    t = load_tables(spark, data_dir, fmt=fmt)
+    base = _out(spark, "chart_report_batch", out_dir)
+    answers = {
+        "song_total_streams": questions.song_total_streams(t.charts),
+        "top_song_at_no1": questions.top_song_at_no1(t.charts),
+        "monthly_no1_streams": questions.monthly_no1_streams(t.charts),
+        "most_charted_songs": questions.most_charted_songs(t.charts, t.regions),
+        "top_artist_per_year": questions.top_artist_per_year(t.charts, t.song_artists, t.artists),
+        "no1_holders": questions.no1_holders(t.charts, t.regions, t.song_artists, t.artists),
+    }
+    counts = []
+    for name, answer in answers.items():
+        saved = sinks.save_answer(answer, f"{base}/{name}")
+        counts.append((name, saved.count()))
+    return spark.createDataFrame(counts, "question string, n_rows bigint")
+
+
+def limit_preview(spark: SparkSession, data_dir: str, n: int = 30, out_dir: str | None = None) -> DataFrame:
+    """The first ``n`` rows of most_charted_songs; the full answer is saved."""
+    t = load_tables(spark, data_dir)
+    answer = questions.most_charted_songs(t.charts, t.regions)
+    saved = sinks.save_answer(answer, _out(spark, "limit_preview", out_dir))
+    return saved.limit(n)
+
+
+DEFAULT_VIEW_SQL = """
+SELECT c.chart, r.country, COUNT(*) AS n_rows, SUM(c.num_streams) AS streams
+FROM charts c JOIN regions r ON r.country_id = c.country_id
+GROUP BY c.chart, r.country
+"""
+
+
+def sql_over_views(spark: SparkSession, data_dir: str, query: str = DEFAULT_VIEW_SQL, args: dict | None = None) -> DataFrame:
+    """Register the chart tables as temporary views and run ``query`` over them.
+
+    Views: ``charts``, ``regions``, ``artists`` and ``chart_artist_mapping``.
+    ``args`` binds named parameters (``:name``) in the query.
+    """
+    t = load_tables(spark, data_dir)
+    t.charts.createOrReplaceTempView("charts")
+    t.regions.createOrReplaceTempView("regions")
+    t.artists.createOrReplaceTempView("artists")
+    t.song_artists.createOrReplaceTempView("chart_artist_mapping")
+    return spark.sql(query, args=args)
