@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise import schemas
-from chartwise.plans import analytics, deliveries, exports, quality, questions
+from chartwise.operators.graph import connected_components
+from chartwise.plans import analytics, approximate, deliveries, exports, prediction, quality, questions
 from chartwise.session import fresh_path, result_path
 from chartwise.sources import sinks
 from chartwise.sources import csv as csv_sources
@@ -447,3 +448,39 @@ def sql_over_views(spark: SparkSession, data_dir: str, query: str = DEFAULT_VIEW
     t.artists.createOrReplaceTempView("artists")
     t.song_artists.createOrReplaceTempView("chart_artist_mapping")
     return spark.sql(query, args=args)
+
+
+# --- approximate answers, samples, graphs, models ----------------------------
+
+
+def approx_distinct_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct songs per country, chart and year."""
+    return approximate.approx_distinct_songs(load_tables(spark, data_dir).charts)
+
+
+def approx_stream_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of streams per country, year and band."""
+    return approximate.approx_stream_quantiles(load_tables(spark, data_dir).charts)
+
+
+def heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the songs with at least one percent of all top200 streams."""
+    return approximate.heavy_hitter_songs(load_tables(spark, data_dir).charts)
+
+
+def sample_chart_rows(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A repeatable Bernoulli sample of chart rows."""
+    return approximate.sample_rows(load_tables(spark, data_dir).charts, fraction=fraction, seed=seed)
+
+
+def artist_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing artists grouped into components connected by shared songs."""
+    t = load_tables(spark, data_dir)
+    links = t.song_artists.join(t.artists.select("artist_id"), "artist_id", "left_semi")
+    return connected_components(links, node="artist_id", via="song_id")
+
+
+def chart_entry_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry probabilities into top200 for the newest day's viral50 songs."""
+    scores, _ = prediction.chart_entry_prediction(load_tables(spark, data_dir).charts)
+    return scores
