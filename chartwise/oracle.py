@@ -1,4 +1,4 @@
-"""Reference SQL kept beside each job, for checking answers with another engine.
+"""Answer SQL kept beside each job, for checking answers with another engine.
 
 Each ``chartwise/plans/<job>.sql`` states what the job returns, written
 independently of the DataFrame code (correlated maxima instead of rank
@@ -12,7 +12,7 @@ from importlib import resources
 
 
 def sql_for(name: str) -> str | None:
-    """The reference SQL of job ``name``, or None if it has none."""
+    """The answer SQL of job ``name``, or None if it has none."""
     path = resources.files("chartwise.plans").joinpath(f"{name}.sql")
     if not path.is_file():
         return None
@@ -20,7 +20,7 @@ def sql_for(name: str) -> str | None:
 
 
 def all_sql() -> dict[str, str]:
-    """Every job name with reference SQL, mapped to its SQL text."""
+    """Every job name with answer SQL, mapped to its SQL text."""
     folder = resources.files("chartwise.plans")
     return {
         p.name[: -len(".sql")]: p.read_text(encoding="utf-8")

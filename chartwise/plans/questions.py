@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from chartwise.operators import joins, ranking
 
-# Number of countries the reference divides by; a constant, never computed.
+# Number of countries that stream totals are averaged over: a fixed constant of
+# the chart questions, never computed from the data.
 N_COUNTRIES = 69
 
 TIES = ("all", "one", "value_match")

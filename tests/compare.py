@@ -1,4 +1,4 @@
-"""Comparing Spark answers with DuckDB answers of the reference SQL."""
+"""Comparing Spark answers with DuckDB answers of the answer SQL."""
 
 from __future__ import annotations
 

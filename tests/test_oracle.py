@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB running that SQL."""
+"""Every job with answer SQL gives the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ NAMES = sorted(oracle.all_sql())
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_answer_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     rows = getattr(jobs, name)(spark, data_dir).collect()
     expected = duckdb_rows(data_dir, oracle.sql_for(name))
@@ -23,7 +23,7 @@ def test_job_matches_reference_sql(spark, name, folder):
 
 
 # Jobs whose answers are sorted: the order of the Spark answer equals the
-# order of the reference SQL's ORDER BY.
+# order of the answer SQL's ORDER BY.
 ORDERED = [
     "top_song_at_no1", "top_song_at_no1_single", "top_song_at_no1_value_match",
     "monthly_no1_streams", "most_charted_songs", "most_charted_songs_by_title",
