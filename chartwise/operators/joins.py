@@ -80,6 +80,49 @@ def existing_artist_links(song_artists: DataFrame, artists: DataFrame) -> DataFr
     return song_artists.join(artists.select("artist_id"), "artist_id", "left_semi")
 
 
+def hot_keys(fact: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``share`` of the fact's rows.
+
+    At most ``1 / share`` keys qualify, so the result is small by construction.
+    The count per key aggregates partially on every task; the row total is
+    one scalar.
+    """
+    total = fact.count()
+    return (
+        fact.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= F.lit(total * share))
+        .select(key)
+    )
+
+
+def salted_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    buckets: int = 32,
+    share: float = 0.01,
+    seed: int = 17,
+) -> DataFrame:
+    """Inner equi-join that spreads hot keys of ``fact`` over ``buckets`` tasks.
+
+    Rows of a hot key (one holding at least ``share`` of the fact) get a
+    seeded random salt; the matching ``dim`` rows are copied once per salt.
+    Other keys keep salt 0 and are not copied.  Rows and matches are exactly
+    those of the plain join; a retried task draws the same salts.
+    """
+    hot = F.broadcast(hot_keys(fact, key, share).withColumn("_hot", F.lit(True)))
+    salted_fact = fact.join(hot, key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.floor(F.rand(seed) * buckets).cast("int")).otherwise(F.lit(0)),
+    ).drop("_hot")
+    spread = F.array(*[F.lit(i) for i in range(buckets)])
+    salted_dim = dim.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), spread).otherwise(F.array(F.lit(0))))
+    ).drop("_hot")
+    return salted_fact.join(salted_dim, [key, "_salt"], "inner").drop("_salt")
+
+
 def fan_out_to_artists(df: DataFrame, song_artists: DataFrame, distinct_links: bool = False) -> DataFrame:
     """One row per input row and bridge row with the same ``song_id``.
 

@@ -307,16 +307,25 @@ def artist_namesakes(artists: DataFrame) -> DataFrame:
 
 def chart_yearly_summary(charts: DataFrame) -> DataFrame:
     """Rows, streams and distinct songs per year, chart and country, with
-    subtotals per year and chart (level 2) and per year (level 1)."""
-    rolled = charts.rollup(year_of_chart_date(), "chart", "country_id").agg(
+    subtotals per year and chart (level 2) and per year (level 1).
+
+    Rows are first summed per (year, chart, country, song); the rollup then
+    works on that much smaller table, where a distinct song count is a count
+    of rows at level 3 and a distinct count above it.
+    """
+    per_song = charts.groupBy(year_of_chart_date(), "chart", "country_id", "song_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("num_streams").alias("_streams")
+    )
+    rolled = per_song.rollup("year", "chart", "country_id").agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum("num_streams").alias("streams"),
+        F.sum("_rows").alias("n_rows"),
+        F.sum("_streams").alias("streams"),
         F.count_distinct("song_id").alias("songs"),
     )
     level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1)
     return rolled.where(F.col("year").isNotNull() & level.isNotNull()).select(
-        level.cast("int").alias("level"), "year", "chart", "country_id", "n_rows", "streams", "songs"
+        level.cast("int").alias("level"), "year", "chart", "country_id",
+        F.col("n_rows").cast("bigint").alias("n_rows"), "streams", "songs",
     )
 
 

@@ -28,15 +28,24 @@ def enrich_with_region(charts: DataFrame, regions: DataFrame, strategy: str = "a
     return joined.select(*schemas.CHARTS_COLUMNS, "region_name")
 
 
-def enrich_with_artists(charts: DataFrame, song_artists: DataFrame, artists: DataFrame, strategy: str = "broadcast") -> DataFrame:
+def enrich_with_artists(
+    charts: DataFrame,
+    song_artists: DataFrame,
+    artists: DataFrame,
+    max_broadcast_rows: int = joins.MAX_BROADCAST_ROWS,
+) -> DataFrame:
     """One row per chart row and bridge row to an existing artist, with its name.
 
-    The song-to-artist links are joined to artists first; the links table is
-    broadcast only if a bounded count proves it small, otherwise the fact join
-    shuffles on ``song_id`` and adaptive execution splits hot songs.
+    The links (bridge joined to artists) are broadcast when the bridge is
+    proven small by a bounded count.  Otherwise the fact join shuffles on
+    ``song_id`` with hot songs salted, so a song holding a large share of the
+    chart rows is spread over many tasks.
     """
     links = song_artists.select("song_id", "artist_id").join(artists, "artist_id", "inner")
-    joined = joins.join_with_strategy(charts, links, "song_id", "inner", strategy)
+    if joins.fits_broadcast(song_artists, max_broadcast_rows):
+        joined = charts.join(F.broadcast(links), "song_id", "inner")
+    else:
+        joined = joins.salted_join(charts, links, "song_id")
     return joined.select(*schemas.CHARTS_COLUMNS, "artist_id", "artist")
 
 
