@@ -67,12 +67,14 @@ def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str =
 
 def restrict_to(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Keep fact rows whose ``key`` occurs in ``dim`` (a semi-join; no fan-out)."""
-    return fact.join(checked_broadcast(dim.select(key)), key, "left_semi")
+    kept = fact.join(checked_broadcast(dim.select(key)), key, "left_semi")
+    return kept.select(*fact.columns)
 
 
 def exclude(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Keep fact rows whose ``key`` does not occur in ``dim`` (an anti-join)."""
-    return fact.join(checked_broadcast(dim.select(key)), key, "left_anti")
+    kept = fact.join(checked_broadcast(dim.select(key)), key, "left_anti")
+    return kept.select(*fact.columns)
 
 
 def existing_artist_links(song_artists: DataFrame, artists: DataFrame) -> DataFrame:

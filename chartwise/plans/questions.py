@@ -149,7 +149,7 @@ def yearly_artist_totals(
     )
 
 
-def _average_decimal(total: Column, n_countries: int, precision: int, scale: int) -> Column:
+def average_decimal(total: Column, n_countries: int, precision: int, scale: int) -> Column:
     """``total / n_countries`` rounded half up to ``scale`` decimals.
 
     Fails the job (in any ANSI setting) when the value does not fit
@@ -231,7 +231,7 @@ def top_artist_per_year(
     return named.select(
         "year",
         "artist_name",
-        _average_decimal(F.col("total"), n_countries, p, s).alias("best_average_streams"),
+        average_decimal(F.col("total"), n_countries, p, s).alias("best_average_streams"),
     ).orderBy(F.col("year"), F.col("artist_name").asc_nulls_first())
 
 

@@ -7,17 +7,22 @@ import os
 import pytest
 
 from chartwise import jobs, oracle
+from chartwise.plans import basics
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root
 
 NAMES = sorted(oracle.all_sql())
 
 
+def job(name):
+    return getattr(jobs, name, None) or getattr(basics, name)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_answer_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
-    rows = getattr(jobs, name)(spark, data_dir).collect()
+    rows = job(name)(spark, data_dir).collect()
     expected = duckdb_rows(data_dir, oracle.sql_for(name))
     assert_same_rows(rows, expected, ordered=False)
 
@@ -36,6 +41,6 @@ ORDERED = [
 @pytest.mark.parametrize("name", ORDERED)
 def test_sorted_answers_keep_their_order(spark, name):
     data_dir = os.path.join(data_root(), "odd")
-    rows = getattr(jobs, name)(spark, data_dir).collect()
+    rows = job(name)(spark, data_dir).collect()
     expected = duckdb_rows(data_dir, oracle.sql_for(name))
     assert_same_rows(rows, expected, ordered=True)
