@@ -1,7 +1,8 @@
 """Runnable jobs: load the tables from a folder, answer, save, return.
 
 Every function here takes ``(spark, data_dir)`` plus optional parameters and
-returns the answer as a DataFrame.  ``data_dir`` holds one Parquet file or
+returns the answer as a DataFrame.  The six chart questions also take
+``fmt="csv"`` to read headerless CSV tables (``<table>.csv``) instead.  ``data_dir`` holds one Parquet file or
 folder per table (``charts.parquet``, ``regions.parquet``, ...).  Answers are
 saved under ``out_dir``, by default ``<spark.checkpoint.dir>/chartwise-results/<job>``.
 """
@@ -27,16 +28,16 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
 # --- the six chart questions -------------------------------------------------
 
 
-def song_total_streams(spark: SparkSession, data_dir: str, song: str = "Shape of You", chart: str = "top200", out_dir: str | None = None) -> DataFrame:
+def song_total_streams(spark: SparkSession, data_dir: str, song: str = "Shape of You", chart: str = "top200", out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Total streams of one title on one chart; saved as one CSV file."""
-    t = load_tables(spark, data_dir)
+    t = load_tables(spark, data_dir, fmt=fmt)
     answer = questions.song_total_streams(t.charts, song=song, chart=chart)
     return sinks.save_answer(answer, _out(spark, "song_total_streams", out_dir))
 
 
-def top_song_at_no1(spark: SparkSession, data_dir: str, position: int = 1, n_countries: int = questions.N_COUNTRIES, out_dir: str | None = None) -> DataFrame:
+def top_song_at_no1(spark: SparkSession, data_dir: str, position: int = 1, n_countries: int = questions.N_COUNTRIES, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Per chart, the titles with the most No. 1 entries (ties kept); saved as CSV."""
-    t = load_tables(spark, data_dir)
+    t = load_tables(spark, data_dir, fmt=fmt)
     answer = questions.top_song_at_no1(t.charts, position=position, n_countries=n_countries)
     return sinks.save_answer(answer, _out(spark, "top_song_at_no1", out_dir))
 
@@ -53,16 +54,16 @@ def top_song_at_no1_value_match(spark: SparkSession, data_dir: str, position: in
     return questions.top_song_at_no1(t.charts, position=position, n_countries=n_countries, ties="value_match")
 
 
-def monthly_no1_streams(spark: SparkSession, data_dir: str, chart: str = "top200", position: int = 1, out_dir: str | None = None) -> DataFrame:
+def monthly_no1_streams(spark: SparkSession, data_dir: str, chart: str = "top200", position: int = 1, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Per month, mean daily streams of No. 1 entries; saved as CSV."""
-    t = load_tables(spark, data_dir)
+    t = load_tables(spark, data_dir, fmt=fmt)
     answer = questions.monthly_no1_streams(t.charts, chart=chart, position=position)
     return sinks.save_answer(answer, _out(spark, "monthly_no1_streams", out_dir))
 
 
-def most_charted_songs(spark: SparkSession, data_dir: str, chart: str = "viral50", out_dir: str | None = None) -> DataFrame:
+def most_charted_songs(spark: SparkSession, data_dir: str, chart: str = "viral50", out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Per country, the songs with the most viral50 rows; saved as CSV."""
-    t = load_tables(spark, data_dir)
+    t = load_tables(spark, data_dir, fmt=fmt)
     answer = questions.most_charted_songs(t.charts, t.regions, chart=chart)
     return sinks.save_answer(answer, _out(spark, "most_charted_songs", out_dir))
 
@@ -73,9 +74,9 @@ def most_charted_songs_by_title(spark: SparkSession, data_dir: str, chart: str =
     return questions.most_charted_songs(t.charts, t.regions, chart=chart, song_key="id_title")
 
 
-def top_artist_per_year(spark: SparkSession, data_dir: str, chart: str = "top200", n_countries: int = questions.N_COUNTRIES, out_dir: str | None = None) -> DataFrame:
+def top_artist_per_year(spark: SparkSession, data_dir: str, chart: str = "top200", n_countries: int = questions.N_COUNTRIES, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Per year, the artists with the most streams per country; saved as CSV."""
-    t = load_tables(spark, data_dir)
+    t = load_tables(spark, data_dir, fmt=fmt)
     answer = questions.top_artist_per_year(t.charts, t.song_artists, t.artists, chart=chart, n_countries=n_countries)
     return sinks.save_answer(answer, _out(spark, "top_artist_per_year", out_dir))
 
@@ -98,9 +99,9 @@ def top_artist_per_year_value_match(spark: SparkSession, data_dir: str) -> DataF
     return questions.top_artist_per_year(t.charts, t.song_artists, t.artists, ties="value_match")
 
 
-def no1_holders(spark: SparkSession, data_dir: str, country: str = "Greece", position: int = 1, move: str = "SAME_POSITION", out_dir: str | None = None) -> DataFrame:
+def no1_holders(spark: SparkSession, data_dir: str, country: str = "Greece", position: int = 1, move: str = "SAME_POSITION", out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """In one country, the artists of the songs longest at No. 1 per chart and year."""
-    t = load_tables(spark, data_dir)
+    t = load_tables(spark, data_dir, fmt=fmt)
     answer = questions.no1_holders(t.charts, t.regions, t.song_artists, t.artists, country=country, position=position, move=move)
     return sinks.save_answer(answer, _out(spark, "no1_holders", out_dir))
 

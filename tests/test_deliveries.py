@@ -172,3 +172,18 @@ def test_lateness_and_latest_deliveries(spark):
     latest = {r["file_name"]: r for r in deliveries.latest_file_deliveries(lines).collect()}
     top = latest["deliveries/2019-05-02/007_top200.csv"]
     assert top["deliveries"] == 2 and top["lines"] == 1
+
+
+def test_answers_do_not_depend_on_session_time_zone(spark, sf0001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            lines = spark.read.parquet(os.path.join(sf0001, "chart_lines.parquet"))
+            late = sorted(tuple(r) for r in deliveries.delivery_lateness(lines).collect())
+            rows = sorted(map(str, deliveries.csv_to_charts(lines).collect()))
+            results.append((late, rows))
+        assert results[0] == results[1] == results[2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
