@@ -255,7 +255,10 @@ def song_artist_credits(charts: DataFrame, song_artists: DataFrame, artists: Dat
     ``artist_ids`` are the distinct existing artists ascending; ``artists``
     their names in the same order (NULL names kept).
     """
-    songs = charts.groupBy("song_id").agg(F.min("song").alias("title"))
+    # Distinct (song, title) pairs first (a hash aggregation on the raw rows);
+    # the smallest title is then taken over the pairs.
+    titles = charts.groupBy("song_id", "song").agg(F.count(F.lit(1)).alias("_n"))
+    songs = titles.groupBy("song_id").agg(F.min("song").alias("title"))
     links = (
         song_artists.select("song_id", "artist_id").distinct()
         .join(songs.select("song_id"), "song_id", "left_semi")

@@ -131,21 +131,45 @@ def read_chart_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CHARTS).parquet(path).select(*schemas.CHARTS_COLUMNS)
 
 
+# Most (chart, day) partitions a merge turns into explicit partition filters.
+MAX_PRUNED_PARTITIONS = 20_000
+
+
+def prune_to_partitions(table: DataFrame, touched: DataFrame) -> DataFrame:
+    """Restrict a chart table to the charts and days in ``touched`` by partition filters.
+
+    The keys of one delivery batch are bounded by the calendar (days times
+    charts), so they are read to the driver and become ``IN`` filters that
+    the scan uses to skip folders.  Beyond ``MAX_PRUNED_PARTITIONS`` keys the
+    table is left whole and the semi-join alone restricts it.
+    """
+    keys = touched.limit(MAX_PRUNED_PARTITIONS + 1).collect()
+    if len(keys) > MAX_PRUNED_PARTITIONS:
+        return table
+    days = sorted({k["chart_date"] for k in keys})
+    charts = sorted({k["chart"] for k in keys if k["chart"] is not None})
+    chart_ok = F.col("chart").isin(charts)
+    if any(k["chart"] is None for k in keys):
+        chart_ok = chart_ok | F.col("chart").isNull()
+    return table.where(F.col("chart_date").isin(days) & chart_ok)
+
+
 def merge_into_chart_table(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
     """Upsert delivered lists into the chart table at ``path``, in place.
 
     Only the (chart, day) partitions that hold a delivered list are rewritten,
     with dynamic partition overwrite: each rewritten partition keeps its rows
     of lists that were not delivered and takes the latest delivery of the
-    others.  The new partitions are checkpointed before the write, so the
-    write never reads the files it replaces.  The merge is idempotent: a rerun
+    others.  Only the touched partitions are read (partition filters).  The
+    new partitions are checkpointed before the write, so the write never
+    reads the files it replaces.  The merge is idempotent: a rerun
     after a stop, or after a completed run, leaves the same table.
     """
     table = read_chart_table(spark, path)
-    delivered = deliveries.delivered_lists(lines)
+    delivered = sinks.materialize(deliveries.delivered_lists(lines))
     touched = delivered.select(*TABLE_PARTITIONS).distinct()
     lists = delivered.select(*deliveries.LIST_KEYS).distinct()
-    affected = table.join(touched, TABLE_PARTITIONS, "left_semi")
+    affected = prune_to_partitions(table, touched).join(F.broadcast(touched), TABLE_PARTITIONS, "left_semi")
     kept = affected.join(lists, deliveries.LIST_KEYS, "left_anti").select(*schemas.CHARTS_COLUMNS)
     rewritten = sinks.materialize(kept.unionByName(delivered))
     (
