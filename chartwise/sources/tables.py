@@ -57,12 +57,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headerless CSV table with a fixed schema (quotes doubled)."""
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, escape: str = '"') -> DataFrame:
+    """Read a headerless CSV table with a fixed schema.
+
+    ``escape`` is the character escaping a quote inside a quoted field: a
+    quote (inner quotes doubled, the default) or a backslash.
+    """
     return (
         spark.read.schema(schema)
         .option("header", False)
-        .option("escape", '"')
+        .option("escape", escape)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
