@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartwise.operators import joins, ranking, runs
 from chartwise.plans.questions import N_COUNTRIES, yearly_song_streams
+from chartwise.sources.sinks import materialize
 
 
 def year_of_chart_date():
@@ -119,14 +120,16 @@ def artist_stream_share(charts: DataFrame, song_artists: DataFrame, regions: Dat
         "country_id",
     )
     per_song = rows.groupBy("country_id", year_of_chart_date(), "song_id").agg(F.sum("num_streams").alias("streams"))
-    totals = per_song.groupBy("country_id", "year").agg(F.sum("streams").alias("country_total"))
+    # The country total comes from a window over the per-song sums (one row
+    # per song of a country and year), so the chart rows are scanned once.
+    per_country = Window.partitionBy("country_id", "year")
+    with_total = per_song.withColumn("country_total", F.sum("streams").over(per_country))
     per_artist = (
-        joins.fan_out_to_artists(per_song, song_artists, distinct_links=True)
+        joins.fan_out_to_artists(with_total, song_artists, distinct_links=True)
         .groupBy("country_id", "year", "artist_id")
-        .agg(F.sum("streams").alias("artist_streams"))
+        .agg(F.sum("streams").alias("artist_streams"), F.max("country_total").alias("country_total"))
     )
-    shares = per_artist.join(totals, ["country_id", "year"])
-    named = joins.lookup(shares, regions.select("country_id", "country"), "country_id")
+    named = joins.lookup(per_artist, regions.select("country_id", "country"), "country_id")
     return named.select(
         "country", "year", "artist_id", "artist_streams", "country_total",
         (F.col("artist_streams") / F.col("country_total")).alias("share"),
@@ -159,9 +162,12 @@ def country_chart_overlap(charts: DataFrame, regions: DataFrame) -> DataFrame:
     Songs are matched with an equi-join on (year, song); per song the pairs
     are bounded by the region table (at most one row per pair of regions), and
     the pair grid per year is built from the per-country sizes, not from rows.
+    Runs one job eagerly to checkpoint the song sets.
     """
     names = regions.select("country_id", "country")
-    sets = (
+    # The distinct (year, country, song) sets feed three branches; they are
+    # checkpointed once so the chart rows are scanned once.
+    sets = materialize(
         joins.lookup(charts.where(F.col("chart") == "top200"), names, "country_id")
         .select(year_of_chart_date(), "country", "country_id", "song_id")
         .distinct()

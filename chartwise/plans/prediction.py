@@ -4,7 +4,7 @@ Examples are (song, country, day) viral50 entries of songs not on that
 country's top200 in the last ``horizon`` days; the label says whether the
 song reaches that top200 within the next ``horizon`` days.  Features come
 from range windows per (song, country), whose groups are bounded by calendar
-days, and from per-day counts of the countries where the song charts.
+days, and from per-(song, day) counts of the countries where the song charts.
 A logistic regression (Spark ML, trained on executors) is fitted on older
 days, checked on later held-out days, and scores the newest day's songs.
 """
@@ -37,40 +37,42 @@ FEATURES = [
 
 def entry_examples(charts: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """One row per viral50 (song, country, day) not on that top200 recently,
-    with features and ``label`` (1.0 if it reaches that top200 within ``horizon`` days)."""
-    viral = (
-        charts.where(F.col("chart") == "viral50")
+    with features and ``label`` (1.0 if it reaches that top200 within ``horizon`` days).
+
+    One scan: chart rows become one row per (song, country, day) with the
+    best viral50 position and a top200 flag.  Windows per (song, country)
+    look back and ahead in calendar days; windows per (song, day) count the
+    countries where the song charts, a group bounded by the region table.
+    """
+    days = (
+        charts.where(F.col("chart").isin("viral50", "top200"))
         .groupBy("song_id", "country_id", "chart_date")
-        .agg(F.min("chart_pos").alias("viral_pos"))
+        .agg(
+            F.min(F.when(F.col("chart") == "viral50", F.col("chart_pos"))).alias("viral_pos"),
+            F.max(F.when(F.col("chart") == "top200", F.lit(1)).otherwise(F.lit(0))).alias("is_top"),
+        )
     )
-    top = charts.where(F.col("chart") == "top200").select("song_id", "country_id", "chart_date").distinct()
-    events = viral.withColumn("is_top", F.lit(0)).unionByName(
-        top.withColumn("viral_pos", F.lit(None).cast("int")).withColumn("is_top", F.lit(1))
-    )
-    day = F.unix_date("chart_date")
-    key = Window.partitionBy("song_id", "country_id").orderBy(day)
-    events = events.select(
+    key = Window.partitionBy("song_id", "country_id").orderBy(F.unix_date("chart_date"))
+    same_day = Window.partitionBy("song_id", "chart_date")
+    events = days.select(
         "*",
         F.max("is_top").over(key.rangeBetween(1, horizon)).alias("top_next"),
         F.max("is_top").over(key.rangeBetween(-horizon, 0)).alias("top_recent"),
         F.count("viral_pos").over(key.rangeBetween(Window.unboundedPreceding, 0)).alias("viral_days"),
         F.min("viral_pos").over(key.rangeBetween(Window.unboundedPreceding, 0)).alias("best_viral_pos"),
         F.avg("viral_pos").over(key.rangeBetween(-7, -1)).alias("week_mean_viral_pos"),
+        F.sum("is_top").over(same_day).alias("top_countries"),
+        F.count("viral_pos").over(same_day).alias("viral_countries"),
     )
     examples = events.where(F.col("viral_pos").isNotNull() & (F.col("top_recent") == 0))
-    reach = top.groupBy("song_id", "chart_date").agg(F.count(F.lit(1)).alias("top_countries")).join(
-        viral.groupBy("song_id", "chart_date").agg(F.count(F.lit(1)).alias("viral_countries")),
-        ["song_id", "chart_date"],
-        "full",
-    )
-    return examples.join(reach, ["song_id", "chart_date"], "left").select(
+    return examples.select(
         "song_id", "country_id", "chart_date",
         F.col("viral_pos").cast("double").alias("viral_pos"),
         F.col("viral_days").cast("double").alias("viral_days"),
         F.col("best_viral_pos").cast("double").alias("best_viral_pos"),
         F.coalesce("week_mean_viral_pos", F.col("viral_pos").cast("double")).alias("week_mean_viral_pos"),
-        F.coalesce("top_countries", F.lit(0)).cast("double").alias("top_countries"),
-        F.coalesce("viral_countries", F.lit(0)).cast("double").alias("viral_countries"),
+        F.col("top_countries").cast("double").alias("top_countries"),
+        F.col("viral_countries").cast("double").alias("viral_countries"),
         F.coalesce("top_next", F.lit(0)).cast("double").alias("label"),
     )
 
