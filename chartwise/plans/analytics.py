@@ -265,11 +265,7 @@ def song_artist_credits(charts: DataFrame, song_artists: DataFrame, artists: Dat
     # the smallest title is then taken over the pairs.
     titles = charts.groupBy("song_id", "song").agg(F.count(F.lit(1)).alias("_n"))
     songs = titles.groupBy("song_id").agg(F.min("song").alias("title"))
-    links = (
-        song_artists.select("song_id", "artist_id").distinct()
-        .join(songs.select("song_id"), "song_id", "left_semi")
-        .join(artists, "artist_id", "inner")
-    )
+    links = song_artists.select("song_id", "artist_id").distinct().join(artists, "artist_id", "inner")
     credits = links.groupBy("song_id").agg(
         F.sort_array(F.collect_list(F.struct("artist_id", "artist"))).alias("_credits")
     )

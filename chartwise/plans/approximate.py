@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartwise.sources.sinks import materialize
+
 # Rank accuracy of percentile_approx: relative rank error at most 1 / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -57,15 +59,18 @@ def heavy_hitter_songs(charts: DataFrame, share: tuple[int, int] = (1, 100)) ->
     of all top200 streams, with the year total.
 
     Sums are exact; the comparison is in integers (``s * den >= T * num``).
+    Runs one job eagerly to checkpoint the per-song sums.
     """
     num, den = share
     rows = charts.where((F.col("chart") == "top200") & F.col("num_streams").isNotNull())
-    per_song = rows.groupBy(F.year("chart_date").alias("year"), "song_id").agg(
-        F.sum("num_streams").alias("streams")
+    # Per-song sums feed both the year totals and the filter; they are
+    # checkpointed once (one row per year and song) so the rows are scanned once.
+    per_song = materialize(
+        rows.groupBy(F.year("chart_date").alias("year"), "song_id").agg(F.sum("num_streams").alias("streams"))
     )
     totals = per_song.groupBy("year").agg(F.sum("streams").alias("year_total"))
     big = F.col("streams").cast("decimal(38,0)") * den >= F.col("year_total").cast("decimal(38,0)") * num
-    return per_song.join(totals, "year").where(big).select("year", "song_id", "streams", "year_total")
+    return per_song.join(F.broadcast(totals), "year").where(big).select("year", "song_id", "streams", "year_total")
 
 
 def sample_rows(charts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
