@@ -62,15 +62,26 @@ BROADCAST_SETTINGS = (
 )
 
 
-def compare_join_strategies(spark: SparkSession, charts: DataFrame, regions: DataFrame, out_dir: str) -> list[JoinRun]:
+def compare_join_strategies(
+    spark: SparkSession,
+    charts: DataFrame,
+    regions: DataFrame,
+    out_dir: str,
+    warm_up: bool = True,
+) -> list[JoinRun]:
     """Run the region enrichment with automatic broadcast joins enabled, then disabled.
 
     Each run joins and writes Parquet to its own folder under ``out_dir``
     (replacing earlier runs), is timed over the join and write, and prints its
-    physical plan.  The session's broadcast settings are restored afterwards.
+    physical plan.  With ``warm_up`` both inputs are read once, untimed,
+    before the first run, so the first run does not pay for a cold start
+    alone.  The session's broadcast settings are restored afterwards.
     """
     saved = {key: spark.conf.get(key, None) for key in BROADCAST_SETTINGS}
     runs = []
+    if warm_up:
+        charts.write.format("noop").mode("overwrite").save()
+        regions.write.format("noop").mode("overwrite").save()
     try:
         for label, disabled in (("Enabled", False), ("Disabled", True)):
             if disabled:

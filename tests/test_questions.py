@@ -143,3 +143,18 @@ def test_answers_do_not_depend_on_partitioning(spark, t):
     assert rows(q.no1_holders(spread, t.regions, t.song_artists, t.artists)) == rows(
         q.no1_holders(t.charts, t.regions, t.song_artists, t.artists)
     )
+
+
+def test_value_too_large_stops_the_job_without_ansi(spark, t):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        charts = spark.createDataFrame(
+            [(10, "Alpha", 1, dt.date(2020, 1, 1), 1, "top200", "SAME_POSITION", 6_900_000_000)], schemas.CHARTS
+        )
+        with pytest.raises(PySparkException):
+            q.top_artist_per_year(charts, t.song_artists, t.artists).collect()
+        fits = charts.withColumn("num_streams", F.lit(6_899_999_965))
+        assert rows(q.top_artist_per_year(fits, t.song_artists, t.artists))[0][2] == Decimal("99999999.492754")
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
