@@ -70,6 +70,7 @@ def heavy_hitter_songs(charts: DataFrame, share: tuple[int, int] = (1, 100)) ->
     )
     totals = per_song.groupBy("year").agg(F.sum("streams").alias("year_total"))
     big = F.col("streams").cast("decimal(38,0)") * den >= F.col("year_total").cast("decimal(38,0)") * num
+    # One row per year: bounded by the calendar.
     return per_song.join(F.broadcast(totals), "year").where(big).select("year", "song_id", "streams", "year_total")
 
 

@@ -80,7 +80,7 @@ def project_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """All chart columns of rows with a known region, plus the region name."""
     t = load_tables(spark, data_dir)
     c, r = t.charts.alias("c"), t.regions.alias("r")
-    return c.join(F.broadcast(r), F.col("c.country_id") == F.col("r.country_id")).select(
+    return c.join(joins.checked_broadcast(r), F.col("c.country_id") == F.col("r.country_id")).select(
         "c.*", F.col("r.country").alias("region_name")
     )
 

@@ -147,22 +147,24 @@ MAX_PRUNED_PARTITIONS = 20_000
 
 
 def prune_to_partitions(table: DataFrame, touched: DataFrame) -> DataFrame:
-    """Restrict a chart table to the charts and days in ``touched`` by partition filters.
+    """Rows of a chart table in the (chart, day) partitions listed in ``touched``.
 
     The keys of one delivery batch are bounded by the calendar (days times
-    charts), so they are read to the driver and become ``IN`` filters that
-    the scan uses to skip folders.  Beyond ``MAX_PRUNED_PARTITIONS`` keys the
-    table is left whole and the semi-join alone restricts it.
+    charts), so up to ``MAX_PRUNED_PARTITIONS`` of them are read to the driver
+    and become ``IN`` filters that the scan uses to skip folders, and the
+    exact semi-join broadcasts that proven-small key list.  Beyond that the
+    table is restricted by a shuffled semi-join alone.
     """
     keys = touched.limit(MAX_PRUNED_PARTITIONS + 1).collect()
     if len(keys) > MAX_PRUNED_PARTITIONS:
-        return table
+        return table.join(touched, TABLE_PARTITIONS, "left_semi")
     days = sorted({k["chart_date"] for k in keys})
     charts = sorted({k["chart"] for k in keys if k["chart"] is not None})
     chart_ok = F.col("chart").isin(charts)
     if any(k["chart"] is None for k in keys):
         chart_ok = chart_ok | F.col("chart").isNull()
-    return table.where(F.col("chart_date").isin(days) & chart_ok)
+    pruned = table.where(F.col("chart_date").isin(days) & chart_ok)
+    return pruned.join(F.broadcast(touched), TABLE_PARTITIONS, "left_semi")
 
 
 def merge_into_chart_table(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
@@ -180,7 +182,7 @@ def merge_into_chart_table(spark: SparkSession, path: str, lines: DataFrame) ->
     delivered = sinks.materialize(deliveries.delivered_lists(lines))
     touched = delivered.select(*TABLE_PARTITIONS).distinct()
     lists = delivered.select(*deliveries.LIST_KEYS).distinct()
-    affected = prune_to_partitions(table, touched).join(F.broadcast(touched), TABLE_PARTITIONS, "left_semi")
+    affected = prune_to_partitions(table, touched)
     kept = affected.join(lists, deliveries.LIST_KEYS, "left_anti").select(*schemas.CHARTS_COLUMNS)
     rewritten = sinks.materialize(kept.unionByName(delivered))
     (
