@@ -481,6 +481,19 @@ def artist_collaboration_components(spark: SparkSession, data_dir: str) -> DataF
     return connected_components(links, node="artist_id", via="song_id")
 
 
+def chart_entry_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and held-out quality of the entry model: rows, positives, base rate, area under ROC."""
+    examples = sinks.materialize(prediction.entry_examples(load_tables(spark, data_dir).charts))
+    model = prediction.fit_entry_model(examples)
+    return prediction.model_report(spark, examples, model)
+
+
+def country_similarity_top_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Per year and country, the k most similar countries by shared top200 songs."""
+    t = load_tables(spark, data_dir)
+    return analytics.country_similarity_top_k(t.charts, t.regions, k=k)
+
+
 def chart_entry_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry probabilities into top200 for the newest day's viral50 songs."""
     scores, _ = prediction.chart_entry_prediction(load_tables(spark, data_dir).charts)

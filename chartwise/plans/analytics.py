@@ -192,6 +192,23 @@ def country_chart_overlap(charts: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def country_similarity_top_k(charts: DataFrame, regions: DataFrame, k: int = 3) -> DataFrame:
+    """Per year and country, the ``k`` countries with the most similar top200
+    song sets (Jaccard index, ties by name), from the pair overlaps."""
+    pairs = country_chart_overlap(charts, regions)
+    both = pairs.select(
+        "year", F.col("country_a").alias("country"), F.col("country_b").alias("other_country"), "shared", "jaccard"
+    ).unionByName(
+        pairs.select(
+            "year", F.col("country_b").alias("country"), F.col("country_a").alias("other_country"), "shared", "jaccard"
+        )
+    )
+    top = ranking.top_k_per_group(
+        both, ["year", "country"], [F.col("jaccard").desc(), F.col("other_country").asc()], k
+    )
+    return top.select("year", "country", F.col("rank").cast("int"), "other_country", "jaccard", "shared")
+
+
 def week_start(day) -> "F.Column":
     """The Monday on or before ``day``."""
     return F.date_sub(day, (F.dayofweek(day) + 5) % 7)

@@ -125,3 +125,27 @@ def chart_entry_prediction(charts: DataFrame, horizon: int = HORIZON_DAYS) -> tu
     examples = materialize(entry_examples(charts, horizon))
     model = fit_entry_model(examples, horizon)
     return score_latest(model, examples), model
+
+
+def model_report(spark, examples: DataFrame, model: EntryModel, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Rows, positives, base rate and area under ROC of the training and held-out days."""
+    labelled_until = model.scored_day - dt.timedelta(days=horizon)
+    split = (
+        F.when(F.col("chart_date") <= F.lit(model.train_until), F.lit("train"))
+        .when(
+            (F.col("chart_date") > F.lit(model.train_until + dt.timedelta(days=horizon)))
+            & (F.col("chart_date") <= F.lit(labelled_until)),
+            F.lit("held_out"),
+        )
+    )
+    counts = (
+        examples.withColumn("split", split)
+        .where(F.col("split").isNotNull())
+        .groupBy("split")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("label").cast("bigint").alias("positives"))
+        .withColumn("base_rate", F.col("positives") / F.col("rows"))
+    )
+    aucs = spark.createDataFrame(
+        [("held_out", model.held_out_auc)], "split string, area_under_roc double"
+    )
+    return counts.join(aucs, "split", "left").select("split", "rows", "positives", "base_rate", "area_under_roc")

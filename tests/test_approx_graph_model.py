@@ -140,3 +140,11 @@ def test_entry_labels_look_ahead_only_within_horizon(spark):
     )
     labels = {r["song_id"]: r["label"] for r in prediction.entry_examples(charts).collect()}
     assert labels == {1: 1.0, 2: 0.0}
+
+
+def test_model_report_has_train_and_held_out(spark, sf001):
+    rows = {r["split"]: r for r in jobs.chart_entry_model_report(spark, sf001).collect()}
+    assert set(rows) == {"train", "held_out"}
+    assert rows["train"]["rows"] > 0 and rows["held_out"]["rows"] > 0
+    assert 0.0 <= rows["held_out"]["base_rate"] <= 1.0
+    assert rows["train"]["area_under_roc"] is None
