@@ -79,15 +79,26 @@ def entry_examples(charts: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 
 @dataclass
 class EntryModel:
-    model: PipelineModel
+    """A fitted entry model, or a constant base rate when training days hold one class only."""
+
+    model: PipelineModel | None
+    base_rate: float
     held_out_auc: float | None
     train_until: dt.date
     scored_day: dt.date
 
 
+def _has_label(df: DataFrame, value: float) -> bool:
+    return df.where(F.col("label") == value).limit(1).count() > 0
+
+
 def fit_entry_model(examples: DataFrame, horizon: int = HORIZON_DAYS, held_out_days: int = 180) -> EntryModel:
     """Fit on days up to ``held_out_days + horizon`` before the last labelled day;
-    report the area under ROC on the later labelled days."""
+    report the area under ROC on the later labelled days.
+
+    When the training days hold only entries or only non-entries there is
+    nothing to separate, and the model is their base rate.
+    """
     last_day = examples.agg(F.max("chart_date")).first()[0]
     labelled_until = last_day - dt.timedelta(days=horizon)
     held_out_from = labelled_until - dt.timedelta(days=held_out_days)
@@ -96,6 +107,10 @@ def fit_entry_model(examples: DataFrame, horizon: int = HORIZON_DAYS, held_out_d
     held_out = examples.where(
         (F.col("chart_date") > F.lit(held_out_from)) & (F.col("chart_date") <= F.lit(labelled_until))
     )
+    rate = train.agg(F.avg("label")).first()[0]
+    base_rate = float(rate) if rate is not None else 0.0
+    if not (_has_label(train, 1.0) and _has_label(train, 0.0)):
+        return EntryModel(None, base_rate, None, train_until, last_day)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
@@ -104,19 +119,25 @@ def fit_entry_model(examples: DataFrame, horizon: int = HORIZON_DAYS, held_out_d
     )
     model = pipeline.fit(train)
     auc = None
-    scored = model.transform(held_out)
-    if scored.where(F.col("label") == 1.0).limit(1).count() and scored.where(F.col("label") == 0.0).limit(1).count():
+    if _has_label(held_out, 1.0) and _has_label(held_out, 0.0):
+        scored = model.transform(held_out)
         auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-    return EntryModel(model, auc, train_until, last_day)
+    return EntryModel(model, base_rate, auc, train_until, last_day)
 
 
 def score_latest(model: EntryModel, examples: DataFrame) -> DataFrame:
     """Entry probability for the viral songs of the newest day."""
     latest = examples.where(F.col("chart_date") == F.lit(model.scored_day))
-    return model.model.transform(latest).select(
+    if model.model is None:
+        probability = F.lit(model.base_rate)
+        scored = latest
+    else:
+        scored = model.model.transform(latest)
+        probability = vector_to_array("probability")[1]
+    return scored.select(
         "country_id", "song_id", "chart_date",
         F.col("viral_pos").cast("int").alias("viral_pos"),
-        vector_to_array("probability")[1].alias("entry_probability"),
+        probability.cast("double").alias("entry_probability"),
     )
 
 

@@ -148,3 +148,15 @@ def test_model_report_has_train_and_held_out(spark, sf001):
     assert rows["train"]["rows"] > 0 and rows["held_out"]["rows"] > 0
     assert 0.0 <= rows["held_out"]["base_rate"] <= 1.0
     assert rows["train"]["area_under_roc"] is None
+
+
+def test_entry_model_falls_back_to_base_rate_with_one_class(spark):
+    day = dt.date(2020, 1, 1)
+    # Made-up rows: viral songs that never reach top200, over a long span.
+    rows = [
+        (i % 5 + 1, "S", 10, day + dt.timedelta(days=i), 3, "viral50", "MOVE_UP", None) for i in range(0, 400, 3)
+    ]
+    charts = spark.createDataFrame(rows, schemas.CHARTS)
+    scores, model = prediction.chart_entry_prediction(charts)
+    assert model.model is None and model.held_out_auc is None
+    assert all(r["entry_probability"] == 0.0 for r in scores.collect())
