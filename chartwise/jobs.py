@@ -303,13 +303,13 @@ def validate_chart_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     lines = read_chart_lines(spark, data_dir)
     base = out_dir if out_dir is not None else fresh_path(spark, "validate_chart_lines")
-    judged = sinks.materialize(deliveries.judge_lines(lines))
-    valid = judged.where(F.col("reason").isNull()).select(*schemas.CHARTS_COLUMNS)
-    bad = judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "received_at", "line", "reason")
+    classified = sinks.materialize(deliveries.classify_lines(lines))
+    valid = classified.where(F.col("reason").isNull()).select(*schemas.CHARTS_COLUMNS)
+    bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "received_at", "line", "reason")
     sinks.write_parquet(valid, f"{base}/charts", mode="append")
     sinks.write_parquet(bad, f"{base}/quarantine", mode="append")
     sinks.write_parquet(
-        judged.groupBy("file_name", "received_at").agg(
+        classified.groupBy("file_name", "received_at").agg(
             F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_lines"),
             F.count("reason").alias("quarantined_lines"),
         ),

@@ -85,15 +85,15 @@ def _count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: di
             F.greatest(floor_day, F.max("latest_day").over(prior)), delay_days
         ).alias("watermark"),
     )
-    judged = batch.join(F.broadcast(marks), "received_at").withColumn(
+    classified = batch.join(F.broadcast(marks), "received_at").withColumn(
         "is_late", F.coalesce(F.col("chart_date") < F.col("watermark"), F.lit(False))
     )
-    counts = judged.groupBy("chart_date", "chart").agg(
+    counts = classified.groupBy("chart_date", "chart").agg(
         F.count(F.when(~F.col("is_late"), 1)).alias("on_time"),
         F.count(F.when(F.col("is_late"), 1)).alias("late"),
     )
     write_batch(counts, paths["counts"], batch_id)
-    write_batch(judged.where("is_late").drop("is_late"), paths["late_lines"], batch_id)
+    write_batch(classified.where("is_late").drop("is_late"), paths["late_lines"], batch_id)
     write_batch(instants, paths["progress"], batch_id)
 
     # Days passed by the watermark in this batch are closed: emit their final on-time counts.

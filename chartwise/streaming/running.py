@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from chartwise.plans.deliveries import judge_lines
+from chartwise.plans.deliveries import classify_lines
 from chartwise.streaming.common import latest_per_key, read_changelog, start, write_batch
 
 SONG_TOTALS = T.StructType(
@@ -67,7 +67,7 @@ def start_list_no1(lines: DataFrame, out_dir: str, checkpoint: str, available_no
     Among valid position-1 lines of a list, the latest arrival wins, then the
     smallest line number.
     """
-    valid = judge_lines(lines).where(F.col("reason").isNull() & (F.col("chart_pos") == 1))
+    valid = classify_lines(lines).where(F.col("reason").isNull() & (F.col("chart_pos") == 1))
     best = valid.groupBy("chart_date", "country_id", "chart").agg(
         F.max(
             F.struct(

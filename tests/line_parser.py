@@ -90,7 +90,7 @@ def typed(fields: list[str]) -> tuple:
     )
 
 
-def judge(line: str):
+def classify(line: str):
     """(typed row, reason) of one raw line; reason None when valid."""
     text = line[:-1] if line.endswith("\r") else line
     fields = split(text)

@@ -44,33 +44,33 @@ def made_up(spark):
     return spark.createDataFrame(rows, schemas.CHART_LINES)
 
 
-def _expected_judgements(lines):
+def _expected_classes(lines):
     out = []
     for r in lines:
-        row, reason = line_parser.judge(r["line"])
+        row, reason = line_parser.classify(r["line"])
         out.append((r["file_name"], r["line_no"], *row, reason))
     return out
 
 
-def _spark_judgements(lines):
-    judged = deliveries.judge_lines(lines)
-    return judged.select("file_name", "line_no", *schemas.CHARTS_COLUMNS, "reason").collect()
+def _spark_classes(lines):
+    classified = deliveries.classify_lines(lines)
+    return classified.select("file_name", "line_no", *schemas.CHARTS_COLUMNS, "reason").collect()
 
 
 def test_made_up_lines_match_plain_python(made_up):
-    expected = _expected_judgements(made_up.collect())
-    assert normalize(_spark_judgements(made_up), False) == normalize(expected, False)
+    expected = _expected_classes(made_up.collect())
+    assert normalize(_spark_classes(made_up), False) == normalize(expected, False)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_delivered_lines_match_plain_python(spark, folder):
     lines = spark.read.parquet(os.path.join(data_root(), folder, "chart_lines.parquet"))
-    expected = _expected_judgements(lines.collect())
-    assert normalize(_spark_judgements(lines), False) == normalize(expected, False)
+    expected = _expected_classes(lines.collect())
+    assert normalize(_spark_classes(lines), False) == normalize(expected, False)
 
 
 def test_reasons(made_up):
-    reasons = {r["line_no"]: r["reason"] for r in deliveries.judge_lines(made_up).collect()}
+    reasons = {r["line_no"]: r["reason"] for r in deliveries.classify_lines(made_up).collect()}
     assert reasons[1] is None and reasons[2] is None and reasons[3] is None
     assert reasons[4] == "header" and reasons[5] == "header"
     assert reasons[6] == "empty" and reasons[7] == "empty"
@@ -114,7 +114,7 @@ def test_tables_round_trip_through_csv(spark, sf001, out_dir):
 def test_validate_writes_valid_quarantine_and_counts(spark, sf0001, out_dir):
     quarantine = jobs.validate_chart_lines(spark, sf0001, out_dir=out_dir).collect()
     lines = spark.read.parquet(os.path.join(sf0001, "chart_lines.parquet"))
-    expected_bad = [r for r in _expected_judgements(lines.collect()) if r[-1] is not None]
+    expected_bad = [r for r in _expected_classes(lines.collect()) if r[-1] is not None]
     assert len(quarantine) == len(expected_bad)
     valid = spark.read.parquet(os.path.join(out_dir, "charts"))
     counts = spark.read.parquet(os.path.join(out_dir, "file_counts"))
