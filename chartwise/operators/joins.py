@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartwise.sources.sinks import materialize
+
 # Largest dimension broadcast after a check: far below what one executor holds.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -86,16 +88,12 @@ def hot_keys(fact: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of the fact's rows.
 
     At most ``1 / share`` keys qualify, so the result is small by construction.
-    The count per key aggregates partially on every task; the row total is
-    one scalar.
+    The fact is read once: counts per key (aggregated partially on every
+    task) are checkpointed, and the row total is summed from them.
     """
-    total = fact.count()
-    return (
-        fact.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= F.lit(total * share))
-        .select(key)
-    )
+    counts = materialize(fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return counts.where(F.col("_n") >= F.lit(total * share)).select(key)
 
 
 def salted_join(
