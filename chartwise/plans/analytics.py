@@ -23,27 +23,33 @@ def year_of_chart_date():
 
 def song_lifetime(charts: DataFrame) -> DataFrame:
     """Per song and chart: first and last day, days, countries, best position,
-    days at that best position and total streams."""
-    daily = charts.groupBy("song_id", "chart", "chart_date").agg(F.min("chart_pos").alias("day_best"))
-    per_song = Window.partitionBy("song_id", "chart")
-    career = (
-        daily.withColumn("best", F.min("day_best").over(per_song))
-        .groupBy("song_id", "chart")
-        .agg(
-            F.min("chart_date").alias("first_day"),
-            F.max("chart_date").alias("last_day"),
-            F.count(F.lit(1)).alias("days"),
-            F.min("best").alias("best_pos"),
-            F.count(F.when(F.col("day_best") == F.col("best"), F.lit(1))).alias("days_at_best"),
-        )
-    )
-    reach = charts.groupBy("song_id", "chart").agg(
-        F.count_distinct("country_id").alias("countries"),
-        F.sum("num_streams").alias("total_streams"),
+    days at that best position and total streams.
+
+    One scan and no join: two grouping sets reduce the rows to one row per
+    (song, chart, day) with its best position and one per (song, chart,
+    country) with its streams; a window per (song, chart) (bounded by days
+    plus countries) finds the best position, and one aggregation on the same
+    keys finishes the career.
+    """
+    parts = charts.groupingSets(
+        [["song_id", "chart", "chart_date"], ["song_id", "chart", "country_id"]],
+        "song_id", "chart", "chart_date", "country_id",
+    ).agg(
+        F.grouping_id().alias("_gid"),
+        F.min("chart_pos").alias("_best"),
+        F.sum("num_streams").alias("_streams"),
     )
-    return career.join(reach, ["song_id", "chart"]).select(
-        "song_id", "chart", "first_day", "last_day", "days", "countries",
-        "best_pos", "days_at_best", "total_streams",
+    day = F.col("_gid") == 1
+    per_song = Window.partitionBy("song_id", "chart")
+    song_best = F.min(F.when(day, F.col("_best"))).over(per_song)
+    return parts.withColumn("_song_best", song_best).groupBy("song_id", "chart").agg(
+        F.min(F.when(day, F.col("chart_date"))).alias("first_day"),
+        F.max(F.when(day, F.col("chart_date"))).alias("last_day"),
+        F.count(F.when(day, F.lit(1))).alias("days"),
+        F.count(F.when(~day, F.lit(1))).alias("countries"),
+        F.min(F.when(day, F.col("_best"))).alias("best_pos"),
+        F.count(F.when(day & (F.col("_best") == F.col("_song_best")), F.lit(1))).alias("days_at_best"),
+        F.sum(F.when(~day, F.col("_streams"))).alias("total_streams"),
     )
 
 
