@@ -207,7 +207,7 @@ def agg_mean_of_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _charts(spark, data_dir).where((F.col("chart") == "top200") & (F.col("chart_pos") == 1))
     daily = rows.groupBy("chart_date").agg(F.sum("num_streams").alias("day_streams"))
     return daily.groupBy(F.year("chart_date").alias("year"), F.month("chart_date").alias("month")).agg(
-        F.avg("day_streams").alias("mean_daily_streams")
+        (F.sum("day_streams").cast("double") / F.count("day_streams")).alias("mean_daily_streams")
     )
 
 
