@@ -46,14 +46,22 @@ def rename_positional(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``.
+    """Read one Parquet table ``<data_dir>/<name>.parquet`` (a file or a folder).
 
-    Tables stored with positional names are renamed to the known schema.
+    Tables stored with positional names are renamed to the known schema; a
+    table partitioned into folders keeps its own columns in their order.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     schema = schemas.TABLES.get(name)
-    if schema is not None and df.columns and df.columns[0] == "_c0":
+    if schema is None:
+        return df
+    if df.columns and df.columns[0] == "_c0":
         return rename_positional(df, schema)
+    if set(schema.fieldNames()) <= set(df.columns) and len(df.columns) > len(schema.fields):
+        # A partitioned layout (for example chart=/year= folders) adds derived
+        # partition columns; keep the table's own columns.  Filters on a
+        # partition column such as ``chart`` still skip folders.
+        return df.select(*schema.fieldNames())
     return df
 
 

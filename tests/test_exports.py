@@ -79,3 +79,20 @@ def test_sql_over_views(spark, sf0001):
     df = jobs.sql_over_views(spark, sf0001, "SELECT COUNT(*) AS n FROM charts WHERE chart = :c", args={"c": "top200"})
     charts = spark.read.parquet(os.path.join(sf0001, "charts.parquet"))
     assert df.first()["n"] == charts.where("chart = 'top200'").count()
+
+
+def test_questions_read_the_partitioned_layout_with_pruning(spark, sf001, out_dir):
+    from chartwise.plans import questions
+    from chartwise.sources.tables import load_tables
+
+    jobs.partitioned_charts_export(spark, sf001, out_dir=os.path.join(out_dir, "charts.parquet"))
+    for name in ("regions", "artists", "chart_artist_mapping"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(out_dir, f"{name}.parquet"))
+    laid_out = load_tables(spark, out_dir)
+    plain = load_tables(spark, sf001)
+    assert laid_out.charts.columns == plain.charts.columns
+    answer = questions.most_charted_songs(laid_out.charts, laid_out.regions)
+    assert "PartitionFilters: [isnotnull(chart" in answer._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in answer.collect()] == [
+        tuple(r) for r in questions.most_charted_songs(plain.charts, plain.regions).collect()
+    ]
