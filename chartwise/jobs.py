@@ -166,6 +166,11 @@ def new_entries_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.new_entries_per_week(load_tables(spark, data_dir).charts)
 
 
+def song_peak_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song, country and chart: peak position and the weeks it was reached."""
+    return analytics.song_peak_weeks(load_tables(spark, data_dir).charts)
+
+
 def daily_country_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top200 streams per day and country with the Global share."""
     return analytics.daily_country_streams(load_tables(spark, data_dir).charts)
