@@ -299,28 +299,28 @@ def tables_to_csv(spark: SparkSession, data_dir: str, dst_dir: str) -> None:
 
 
 def validate_chart_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every delivered line; append valid ones to a chart table, keep the rest apart.
+    """Check every delivered line; append valid ones to a chart table, keep the rest apart.
 
     Under ``out_dir`` (a new folder by default): ``charts`` receives the valid
-    lines typed as chart rows (appended), ``quarantine`` the invalid lines
-    with their reason, ``file_counts`` valid and quarantined lines per file.
-    Returns the quarantine rows.
+    lines typed as chart rows, ``quarantine`` the invalid lines with their
+    reason, ``file_counts`` valid and quarantined lines per file.  Each run
+    appends one ``ingest_batch=<id>`` partition to each table, the id being
+    derived from the set of deliveries read; a rerun over the same deliveries
+    replaces its own partition instead of appending twice.  Returns the
+    quarantine rows.
     """
     lines = read_chart_lines(spark, data_dir)
     base = out_dir if out_dir is not None else fresh_path(spark, "validate_chart_lines")
+    batch = F.lit(deliveries.delivery_batch_id(lines)).alias("ingest_batch")
     classified = sinks.materialize(deliveries.classify_lines(lines))
     valid = classified.where(F.col("reason").isNull()).select(*schemas.CHARTS_COLUMNS)
     bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "received_at", "line", "reason")
-    sinks.write_parquet(valid, f"{base}/charts", mode="append")
-    sinks.write_parquet(bad, f"{base}/quarantine", mode="append")
-    sinks.write_parquet(
-        classified.groupBy("file_name", "received_at").agg(
-            F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_lines"),
-            F.count("reason").alias("quarantined_lines"),
-        ),
-        f"{base}/file_counts",
-        mode="append",
+    counts = classified.groupBy("file_name", "received_at").agg(
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_lines"),
+        F.count("reason").alias("quarantined_lines"),
     )
+    for df, table in ((valid, "charts"), (bad, "quarantine"), (counts, "file_counts")):
+        sinks.write_batch_partition(df.select("*", batch), f"{base}/{table}", "ingest_batch")
     return bad
 
 

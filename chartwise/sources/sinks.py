@@ -81,6 +81,21 @@ def save_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by
     return spark.read.parquet(path)
 
 
+def write_batch_partition(df: DataFrame, path: str, partition_column: str) -> None:
+    """Append the partitions of ``df`` to the table at ``path``, replacing any
+    partition with the same value (dynamic partition overwrite).
+
+    Other partitions are left as they are, so writing the same batch twice
+    leaves one copy.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_column)
+        .parquet(path)
+    )
+
+
 def write_text_lines(df: DataFrame, path: str, column: str = "line") -> None:
     """Write one string column as plain text lines in a single file.
 

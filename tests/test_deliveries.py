@@ -120,6 +120,14 @@ def test_validate_writes_valid_quarantine_and_counts(spark, sf0001, out_dir):
     counts = spark.read.parquet(os.path.join(out_dir, "file_counts"))
     assert valid.count() + len(quarantine) == lines.count()
     assert counts.agg(F.sum("valid_lines")).first()[0] == valid.count()
+    # A rerun over the same deliveries replaces its own batch.
+    n_valid = valid.count()
+    jobs.validate_chart_lines(spark, sf0001, out_dir=out_dir)
+    assert spark.read.parquet(os.path.join(out_dir, "charts")).count() == n_valid
+    # Another batch is appended beside it.
+    jobs.validate_chart_lines(spark, os.path.join(data_root(), "sf0.01"), out_dir=out_dir)
+    batches = spark.read.parquet(os.path.join(out_dir, "charts")).select("ingest_batch").distinct().count()
+    assert batches == 2
 
 
 def test_scan_text_split_shifts_quoted_commas(spark, made_up):
