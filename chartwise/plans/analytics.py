@@ -165,26 +165,43 @@ def rolling_7day_streams(charts: DataFrame) -> DataFrame:
 def country_chart_overlap(charts: DataFrame, regions: DataFrame) -> DataFrame:
     """Per year and pair of countries with top200 songs: shared songs and Jaccard index.
 
-    Songs are matched with an equi-join on (year, song); per song the pairs
-    are bounded by the region table (at most one row per pair of regions), and
-    the pair grid per year is built from the per-country sizes, not from rows.
+    Songs are first grouped by the set of countries they reached in a year
+    (at most one entry per region); songs with the same set share one row
+    with a song count, so an evergreen song present everywhere costs nothing
+    extra.  Each distinct set then yields its country pairs, weighted by its
+    song count.  The pair grid per year comes from the per-country sizes.
     Runs one job eagerly to checkpoint the song sets.
     """
     names = regions.select("country_id", "country")
-    # The distinct (year, country, song) sets feed three branches; they are
-    # checkpointed once so the chart rows are scanned once.
     sets = materialize(
         joins.lookup(charts.where(F.col("chart") == "top200"), names, "country_id")
         .select(year_of_chart_date(), "country", "country_id", "song_id")
         .distinct()
     )
     sizes = sets.groupBy("year", "country", "country_id").agg(F.count(F.lit(1)).alias("n"))
-    a = sets.select("year", "song_id", F.col("country").alias("ca"), F.col("country_id").alias("ia"))
-    b = sets.select("year", "song_id", F.col("country").alias("cb"), F.col("country_id").alias("ib"))
-    before = (F.col("ca") < F.col("cb")) | ((F.col("ca") == F.col("cb")) & (F.col("ia") < F.col("ib")))
-    shared = a.join(b, ["year", "song_id"]).where(before).groupBy("year", "ca", "ia", "cb", "ib").agg(
-        F.count(F.lit(1)).alias("shared")
+    members = sets.groupBy("year", "song_id").agg(
+        F.sort_array(F.collect_set(F.struct("country", "country_id"))).alias("members")
+    )
+    weighted = members.groupBy("year", "members").agg(F.count(F.lit(1)).alias("songs"))
+    pairs_of_set = F.flatten(
+        F.transform(
+            "members",
+            lambda a, i: F.transform(
+                F.slice("members", i + 2, F.size("members")), lambda b: F.struct(a.alias("a"), b.alias("b"))
+            ),
+        )
     )
+    shared = (
+        weighted.select("year", "songs", F.explode(pairs_of_set).alias("p"))
+        .select(
+            "year", "songs",
+            F.col("p.a.country").alias("ca"), F.col("p.a.country_id").alias("ia"),
+            F.col("p.b.country").alias("cb"), F.col("p.b.country_id").alias("ib"),
+        )
+        .groupBy("year", "ca", "ia", "cb", "ib")
+        .agg(F.sum("songs").alias("shared"))
+    )
+    before = (F.col("ca") < F.col("cb")) | ((F.col("ca") == F.col("cb")) & (F.col("ia") < F.col("ib")))
     sa = sizes.select("year", F.col("country").alias("ca"), F.col("country_id").alias("ia"), F.col("n").alias("na"))
     sb = sizes.select("year", F.col("country").alias("cb"), F.col("country_id").alias("ib"), F.col("n").alias("nb"))
     grid = sa.join(sb, "year").where(before)
