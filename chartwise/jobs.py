@@ -313,12 +313,9 @@ def validate_chart_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     base = out_dir if out_dir is not None else fresh_path(spark, "validate_chart_lines")
     batch = F.lit(deliveries.delivery_batch_id(lines)).alias("ingest_batch")
     classified = sinks.materialize(deliveries.classify_lines(lines))
-    valid = classified.where(F.col("reason").isNull()).select(*schemas.CHARTS_COLUMNS)
-    bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "received_at", "line", "reason")
-    counts = classified.groupBy("file_name", "received_at").agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_lines"),
-        F.count("reason").alias("quarantined_lines"),
-    )
+    valid = deliveries.valid_rows(classified).select(*schemas.CHARTS_COLUMNS)
+    bad = deliveries.quarantine_rows(classified)
+    counts = deliveries.file_counts(classified)
     for df, table in ((valid, "charts"), (bad, "quarantine"), (counts, "file_counts")):
         sinks.write_batch_partition(df.select("*", batch), f"{base}/{table}", "ingest_batch")
     return bad
