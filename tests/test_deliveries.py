@@ -138,6 +138,7 @@ def test_scan_text_split_shifts_quoted_commas(spark, made_up):
 
 
 def test_merge_replaces_lists_and_is_idempotent(spark, out_dir):
+    # Made-up chart rows and two deliveries of one list (plus a bad line).
     charts = spark.createDataFrame(
         [
             (1, "Old", 1, dt.date(2019, 5, 2), 7, "top200", "SAME_POSITION", 5),
@@ -166,6 +167,7 @@ def test_merge_replaces_lists_and_is_idempotent(spark, out_dir):
 
 
 def test_lateness_and_latest_deliveries(spark):
+    # Made-up deliveries: one file delivered twice, one before its chart day.
     lines = spark.createDataFrame(
         [
             ("deliveries/2019-05-02/007_top200.csv", 1, dt.datetime(2019, 5, 2, 23, 59), "a"),

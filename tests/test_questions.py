@@ -112,6 +112,7 @@ def test_all_null_streams(spark, t):
 
 
 def test_tied_songs_of_one_artist_give_identical_rows(spark, t):
+    # Made-up rows: two songs of artist Ann tied at No. 1 in one year.
     charts = spark.createDataFrame(
         [
             (10, "Alpha", 1, dt.date(2020, 1, 1), 1, "top200", "SAME_POSITION", 1),
@@ -130,6 +131,7 @@ def test_repeated_bridge_rows_count_twice(spark, t):
 
 
 def test_value_too_large_stops_the_job(spark, t):
+    # A made-up yearly total whose average does not fit DECIMAL(14,6).
     charts = spark.createDataFrame(
         [(10, "Alpha", 1, dt.date(2020, 1, 1), 1, "top200", "SAME_POSITION", 6_900_000_000)], schemas.CHARTS
     )
@@ -149,6 +151,7 @@ def test_value_too_large_stops_the_job_without_ansi(spark, t):
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
+        # A made-up yearly total whose average does not fit DECIMAL(14,6).
         charts = spark.createDataFrame(
             [(10, "Alpha", 1, dt.date(2020, 1, 1), 1, "top200", "SAME_POSITION", 6_900_000_000)], schemas.CHARTS
         )
