@@ -171,6 +171,11 @@ def song_peak_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.song_peak_weeks(load_tables(spark, data_dir).charts)
 
 
+def country_chart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, chart and week: songs listed and the share new since the week before."""
+    return analytics.country_chart_turnover(load_tables(spark, data_dir).charts)
+
+
 def daily_country_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top200 streams per day and country with the Global share."""
     return analytics.daily_country_streams(load_tables(spark, data_dir).charts)

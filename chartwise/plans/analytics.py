@@ -264,6 +264,30 @@ def song_peak_weeks(charts: DataFrame) -> DataFrame:
     ).select(*keys, "peak_pos", "weeks_at_peak", "first_peak_week")
 
 
+def country_chart_turnover(charts: DataFrame) -> DataFrame:
+    """Per country, chart and week (Monday start): songs listed that week, how
+    many were not listed the week before, and their share.
+
+    Weekly song sets are distinct (country, chart, week, song) rows; last
+    week's set is the same table shifted by seven days, removed with an
+    anti-join on equal keys.
+    """
+    keys = ["country_id", "chart", "week_start"]
+    weekly = charts.select(
+        "country_id", "chart", week_start(F.col("chart_date")).alias("week_start"), "song_id"
+    ).distinct()
+    last_week = weekly.select(
+        "country_id", "chart", F.date_add("week_start", 7).alias("week_start"), "song_id"
+    )
+    fresh = weekly.join(last_week, [*keys, "song_id"], "left_anti").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("new_songs")
+    )
+    listed = weekly.groupBy(*keys).agg(F.count(F.lit(1)).alias("songs"))
+    return listed.join(fresh, keys, "left").fillna(0, ["new_songs"]).select(
+        *keys, "songs", "new_songs", (F.col("new_songs") / F.col("songs")).alias("turnover")
+    )
+
+
 def daily_country_streams(charts: DataFrame, global_country_id: int = 0) -> DataFrame:
     """Top200 streams per day and country, with the share of the Global chart's day total."""
     daily = (
