@@ -176,6 +176,12 @@ def country_chart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.country_chart_turnover(load_tables(spark, data_dir).charts)
 
 
+def artist_first_no1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist, country and chart, the first day one of the artist's songs reached No. 1."""
+    t = load_tables(spark, data_dir)
+    return analytics.artist_first_no1(t.charts, t.song_artists, t.artists)
+
+
 def daily_country_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top200 streams per day and country with the Global share."""
     return analytics.daily_country_streams(load_tables(spark, data_dir).charts)

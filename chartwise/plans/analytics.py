@@ -288,6 +288,27 @@ def country_chart_turnover(charts: DataFrame) -> DataFrame:
     )
 
 
+def artist_first_no1(charts: DataFrame, song_artists: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per existing artist, country and chart: the first day one of the
+    artist's songs reached No. 1, and that song (the smallest id on that day).
+
+    The first No. 1 day is found per song before the bridge join, so the join
+    sees one row per (song, country, chart).
+    """
+    keys = ["country_id", "chart"]
+    first_per_song = (
+        charts.where(F.col("chart_pos") == 1)
+        .groupBy("song_id", *keys)
+        .agg(F.min("chart_date").alias("first_day"))
+    )
+    links = song_artists.select("song_id", "artist_id").distinct().join(artists, "artist_id", "inner")
+    credited = first_per_song.join(links, "song_id", "inner")
+    firsts = ranking.first_per_group(
+        credited, ["artist_id", *keys], [F.col("first_day").asc(), F.col("song_id").asc()]
+    )
+    return firsts.select("artist_id", "artist", *keys, "first_day", "song_id")
+
+
 def daily_country_streams(charts: DataFrame, global_country_id: int = 0) -> DataFrame:
     """Top200 streams per day and country, with the share of the Global chart's day total."""
     daily = (
