@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartwise.llm import mixing
+from chartwise.llm.near_duplicates import near_duplicate_groups
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,3 +16,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from each document when sources are mixed to target weights."""
     mix = mixing.mix_sources(table(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_duplicate_groups(table(spark, data_dir, "documents"), shingle_words=2)
