@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartwise.llm import mixing
+from chartwise.llm import language, mixing
 from chartwise.llm.near_duplicates import near_duplicate_groups
 
 
@@ -21,3 +21,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicate_groups(table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by models learned from three quarters of the labelled ones."""
+    documents = table(spark, data_dir, "documents")
+    models = language.learn_languages(documents.where(~language.held_out()))
+    found = language.identify_languages(documents, models)
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score", "rejected")

@@ -96,3 +96,19 @@ def window_hashes(hashes: np.ndarray, texts: np.ndarray, size: int) -> tuple[np.
         total = (total + hashes[k : k + n]) * MULTIPLIER
     first = np.flatnonzero(texts[:n] == texts[size - 1 :])
     return mixed(total[first]), first
+
+
+def code_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of UTF-8 bytes and the offsets of the texts counted in characters."""
+    lead = (data & 0xC0) != 0x80
+    at = np.flatnonzero(lead)
+    out = data[at].astype(np.uint32)
+    wide = np.flatnonzero(out >= 0xC0)
+    if len(wide):
+        padded = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.uint32) & 0x3F
+        first, place = out[wide], at[wide]
+        two = ((first & 0x1F) << 6) | padded[place + 1]
+        three = ((first & 0x0F) << 12) | (padded[place + 1] << 6) | padded[place + 2]
+        four = ((first & 0x07) << 18) | (padded[place + 1] << 12) | (padded[place + 2] << 6) | padded[place + 3]
+        out[wide] = np.minimum(np.where(first < 0xE0, two, np.where(first < 0xF0, three, four)), 0x10FFFF)
+    return out, np.searchsorted(at, offsets)
