@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartwise.llm import language, mixing
+from chartwise.llm.decontamination import leaked_items
 from chartwise.llm.near_duplicates import near_duplicate_groups
 
 
@@ -29,3 +31,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = language.learn_languages(documents.where(~language.held_out()))
     found = language.identify_languages(documents, models)
     return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark's items; the table has no separate answers."""
+    return table(spark, data_dir, "benchmark").select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain items of the benchmark."""
+    return leaked_items(table(spark, data_dir, "documents"), benchmark_items(spark, data_dir))

@@ -19,6 +19,10 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: All of ASCII but letters and digits.
+PUNCTUATION = np.ones(256, bool)
+PUNCTUATION[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
+
 LOWER_CODES = BYTE_CODES.copy()
 LOWER_CODES[ord("A") : ord("Z") + 1] = BYTE_CODES[ord("a") : ord("z") + 1]
 
