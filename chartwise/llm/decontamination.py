@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from chartwise.llm import words
 
 ITEMS_PER_INDEX = 500
-ITEMS_PER_BLOCK = 8
+ITEMS_PER_BLOCK = 4
 RUN = 5
 K1, B = 1.2, 0.75
 
@@ -59,14 +59,12 @@ class ItemIndex:
         counts = [np.unique(x, return_counts=True) for x in texts]
         self.terms, found_in = np.unique(np.concatenate([t for t, _ in counts] or [np.zeros(0, np.uint64)]), return_counts=True)
         rarity = np.log(1 + (len(texts) - found_in + 0.5) / (found_in + 0.5))
-        self.maxima = np.zeros((len(self.terms), -(-len(texts) // ITEMS_PER_BLOCK)), np.float32)
-        self.postings = []
+        self.weights = np.zeros((len(self.terms), -(-len(texts) // ITEMS_PER_BLOCK), ITEMS_PER_BLOCK), np.float32)
         for item, (terms, n) in enumerate(counts):
             at = np.searchsorted(self.terms, terms)
             weight = rarity[at] * n * (K1 + 1) / (n + K1 * (1 - B + B * lengths[item] / lengths.mean()))
-            self.postings.append((at, weight / weight.sum()))
-            block = self.maxima[:, item // ITEMS_PER_BLOCK]
-            block[at] = np.maximum(block[at], weight / weight.sum())
+            self.weights[at, item // ITEMS_PER_BLOCK, item % ITEMS_PER_BLOCK] = weight / weight.sum()
+        self.maxima = self.weights.max(axis=2)
 
     def matches(self, hashes: np.ndarray, text: np.ndarray, least_score: float) -> Iterator[tuple[int, int, float, float]]:
         """Text, item, score and overlap of each passage and item that reach ``least_score``.
@@ -94,15 +92,13 @@ class ItemIndex:
         joined = np.append(text[starts][1:] == text[starts][:-1], False)
         highest[:-1] += highest[1:] * joined[:, None]
         ends = np.append(starts, len(text))
-        for k, block in zip(*np.nonzero(highest[:-1] >= least_score * 0.999)):
+        for k in np.flatnonzero((highest[:-1] >= least_score).any(axis=1)):
             last = k + 1 + joined[k]
-            there = terms[bounds[k] : bounds[last]]
-            passage = hashes[starts[k] : ends[last]]
-            for item in range(block * ITEMS_PER_BLOCK, min((block + 1) * ITEMS_PER_BLOCK, len(self.ids))):
-                own, weight = self.postings[item]
-                score = weight[np.isin(own, there)].sum()
-                if score >= least_score:
-                    yield int(text[starts[k]]), item, float(score), *self.overlaps(item, passage)
+            blocks = np.flatnonzero(highest[k] >= least_score)
+            scores = self.weights[np.unique(terms[bounds[k] : bounds[last]])[:, None], blocks].sum(axis=0)
+            for block, place in zip(*np.nonzero(scores >= least_score)):
+                item = blocks[block] * ITEMS_PER_BLOCK + place
+                yield int(text[starts[k]]), item, float(scores[block, place]), *self.overlaps(item, hashes[starts[k] : ends[last]])
 
     def overlaps(self, item: int, passage: np.ndarray) -> tuple[float, float]:
         """The share of the item's word runs in the passage: of all, and of the part with fewer."""
@@ -110,7 +106,7 @@ class ItemIndex:
         return float(np.concatenate(found).mean()), min(float(x.mean()) for x in found)
 
 
-def leaked_items(documents: DataFrame, items: DataFrame, least_score: float = 0.7, least_overlap: float = 0.8, least_part: float = 0.5) -> DataFrame:
+def leaked_items(documents: DataFrame, items: DataFrame, least_score: float = 0.8, least_overlap: float = 0.8, least_part: float = 0.5) -> DataFrame:
     """The documents that contain benchmark items.
 
     ``items`` has ``item_id``, ``question`` and ``answer``; an item without an
