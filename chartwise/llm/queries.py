@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm import language, mixing
+from chartwise.llm import language, mixing, sharding
 from chartwise.llm.decontamination import leaked_items
 from chartwise.llm.near_duplicates import near_duplicate_groups
 
@@ -41,3 +41,9 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain items of the benchmark."""
     return leaked_items(table(spark, data_dir, "documents"), benchmark_items(spark, data_dir))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty shards of equally many documents, equal texts together."""
+    shards = sharding.balanced_shards(table(spark, data_dir, "documents"), shards=40)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
