@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartwise.llm import words
 from chartwise.llm.scratch import written
@@ -187,13 +188,14 @@ def learn_languages(documents: DataFrame, most_sequences: int = 200_000, most_la
 def identify_languages(documents: DataFrame, models: LanguageModels, margin: float = 1.0, deviations: float = 4.0) -> DataFrame:
     """Predict the language of each text with ``models``.
 
-    Returns one row per row of ``documents``: ``doc_id``, ``lang_pred`` (``und``
-    for null texts, texts without letters, or if no language was learned),
-    ``score`` (0 to 1: the weight of the winner among all languages, judged by at
-    most 20 letters) and ``rejected``.  A text is rejected if it is ``und`` or its
-    cross-entropy lies above what the winning language usually has by more than
-    ``margin`` nats and ``deviations`` standard errors at its length.  Equal
-    languages are settled by name.
+    Adds to ``documents`` the columns ``lang_pred`` (``und`` for null texts, texts
+    without letters, or if no language was learned), ``score`` (0 to 1: the
+    weight of the winner among all languages, judged by at most 20 letters) and
+    ``rejected``, in place of columns of these names.  A text is rejected if it is
+    ``und`` or its cross-entropy lies above what the winning language usually has
+    by more than ``margin`` nats and ``deviations`` standard errors at its length.
+    Equal languages are settled by name.  Rows are judged one by one, so repeated
+    rows get equal results.
     """
     broadcast = documents.sparkSession.sparkContext.broadcast(models)
 
@@ -215,14 +217,13 @@ def identify_languages(documents: DataFrame, models: LanguageModels, margin: flo
                     weight = np.exp((lowest[:, None] - entropy) * np.minimum(letters[some], 20)[:, None])
                     score[some] = 1 / weight.sum(axis=1)
                     rejected[some] = lowest > known.usual[winner] + margin + deviations * known.spread[winner] / np.sqrt(letters[some])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[run], pa.array(names[best], pa.string()), pa.array(score), pa.array(rejected)],
-                    ["doc_id", "lang_pred", "score", "rejected"],
-                )
-
-    rows = documents.select("doc_id", "text")
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+                found = [pa.array(names[best], pa.string()), pa.array(score), pa.array(rejected)]
+                kept = batch.slice(run.start, run.stop - run.start)
+                yield pa.RecordBatch.from_arrays([*kept.columns, *found], [*kept.schema.names, "lang_pred", "score", "rejected"])
+
+    rows = documents.drop("lang_pred", "score", "rejected")
+    schema = T.StructType([*rows.schema.fields]).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    return rows.mapInArrow(predict, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

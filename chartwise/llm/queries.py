@@ -29,7 +29,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by models learned from three quarters of the labelled ones."""
     documents = table(spark, data_dir, "documents")
     models = language.learn_languages(documents.where(~language.held_out()))
-    found = language.identify_languages(documents, models)
+    found = language.identify_languages(documents.select("doc_id", "text"), models)
     return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
