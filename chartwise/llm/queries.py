@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm import language, mixing, sharding
+from chartwise.llm import language, mixing, secret_scan, sharding
 from chartwise.llm.decontamination import leaked_items
 from chartwise.llm.near_duplicates import near_duplicate_groups
 
@@ -47,3 +47,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forty shards of equally many documents, equal texts together."""
     shards = sharding.balanced_shards(table(spark, data_dir, "documents"), shards=40)
     return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in each document."""
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents"))
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    base = joined(F.filter("spans", lambda s: s["kind"].isin(kinds)))
+    return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
