@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm import language, mixing, secret_scan, sharding
+from chartwise.llm import language, mixing, quality, secret_scan, sharding
 from chartwise.llm.decontamination import leaked_items
 from chartwise.llm.near_duplicates import near_duplicate_groups
 
@@ -62,3 +62,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(joined(of(*kinds)).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document and whether it is made up like a language."""
+    return quality.judge_quality(table(spark, data_dir, "documents"))
