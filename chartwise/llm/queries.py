@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartwise.llm import language, mixing, quality, secret_scan, sharding
 from chartwise.llm.decontamination import leaked_items
 from chartwise.llm.near_duplicates import near_duplicate_groups
+from chartwise.llm.repeated_passages import without_repeats
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +68,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each document and whether it is made up like a language."""
     return quality.judge_quality(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that repeat passages of earlier ones, without these passages."""
+    return without_repeats(table(spark, data_dir, "documents"))

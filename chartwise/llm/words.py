@@ -79,17 +79,19 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
-    """A 64-bit hash of the bytes of each word, wherever it stands.
-
-    ``codes=LOWER_CODES`` takes A-Z as a-z.
-    """
-    powers, inverses = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * powers[: len(data)], out=sums[1:])
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of values, wherever it stands."""
+    powers, inverses = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
+    """A hash of the bytes of each word; ``codes=LOWER_CODES`` takes A-Z as a-z."""
+    return run_hashes(codes[data], starts, ends)
+
+
 def window_hashes(hashes: np.ndarray, texts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words within a text, and the place of their first words."""
     n = len(hashes) - size + 1
