@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm import language, mixing, quality, secret_scan, sharding
+from chartwise.llm import language, licenses, mixing, quality, secret_scan, sharding
 from chartwise.llm.decontamination import leaked_items
 from chartwise.llm.near_duplicates import near_duplicate_groups
 from chartwise.llm.repeated_passages import without_repeats
@@ -73,3 +73,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that repeat passages of earlier ones, without these passages."""
     return without_repeats(table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    return licenses.find_licenses(table(spark, data_dir, "documents"))
