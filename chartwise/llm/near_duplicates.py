@@ -10,9 +10,9 @@
    share a bucket.  A pair of similarity 0.8 shares none with a probability
    below 3 in a million.
 4. Links are confirmed on the full sets.  First every class of a bucket is
-   compared with the bucket's smallest id; then those pairs of the bucket that
-   are still in different groups are compared too.  A large group of copies
-   costs one comparison per copy, and no link between groups is lost.
+   compared with the bucket's smallest id, then with those classes of the bucket
+   that are still in another group.  A large group of copies costs about one
+   comparison per copy, and no link between groups is lost.
 5. Groups are the connected components of the links.
 """
 
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwise.llm import words
@@ -144,12 +144,40 @@ def full_sets(documents: DataFrame, size: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets share at least ``percent`` % of their union."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b"))
-    both = F.size(F.array_intersect("_a", "_b"))
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("_a") + F.size("_b") - both)).select("a", "b")
+def similar(left: str, right: str, percent: int) -> Column:
+    """The two sets share at least ``percent`` % of their union."""
+    both = F.size(F.array_intersect(left, right))
+    return 100 * both >= percent * (F.size(left) + F.size(right) - both)
+
+
+def links_to_centre(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The classes of each bucket that are similar to its smallest id."""
+    centres = buckets.groupBy("band").agg(F.min("class_id").alias("a"))
+    pairs = buckets.join(centres, "band").where("class_id > a").select("a", F.col("class_id").alias("b")).distinct()
+    left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"_{x}")) for x in "ab")
+    return pairs.join(left, "a").join(right, "b").where(similar("_a", "_b", percent)).select("a", "b")
+
+
+def links_across_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The similar classes of each bucket that ``groups`` has not joined yet.
+
+    Only links leave the join.  A pair that shares several buckets is compared in
+    the first of them.
+    """
+    placed = buckets.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn("group", F.coalesce("smallest", "class_id"))
+    sizes = placed.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high"), F.count("*").alias("_size"))
+    apart = written(placed.join(sizes.where("_low < _high and _size > 2"), "band", "left_semi").select("band", "class_id", "group"), "near-duplicate-open")
+    bands = apart.groupBy("class_id").agg(F.collect_list("band").alias("bands"))
+    left = apart.join(bands.join(sets.withColumnRenamed("doc_id", "class_id"), "class_id"), "class_id")
+    right = left.select(*[F.col(c).alias(f"_{c}") for c in left.columns])
+    n, other = F.size("shingles"), F.size("_shingles")
+    linked = (
+        (F.col("class_id") < F.col("_class_id")) & (F.col("group") != F.col("_group"))
+        & (100 * F.least(n, other) >= percent * F.greatest(n, other))
+        & (F.array_min(F.array_intersect("bands", "_bands")) == F.col("band"))
+        & similar("shingles", "_shingles", percent)
+    )
+    return left.join(right, (F.col("band") == F.col("_band")) & linked).select(F.col("class_id").alias("a"), F.col("_class_id").alias("b"))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -166,33 +194,22 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     """
     summary = written(summaries(documents, shingle_words), "near-duplicate-sets")
     named = summary.where("doc_id is not null and n_shingles > 0")
-    classes = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"), F.min("n_shingles").alias("n"))
+    classes = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
     members = written(named.select("doc_id", "set_a", "set_b").join(classes, ["set_a", "set_b"]).select("doc_id", "class_id").distinct(), "near-duplicate-classes")
     keys = (
         named.join(classes, ["set_a", "set_b"]).where(F.col("doc_id") == F.col("class_id"))
-        .select("class_id", "n", F.explode("bands").alias("band"))
+        .select("class_id", F.explode("bands").alias("band"))
     )
-    shared = keys.groupBy("band").agg(F.min("class_id").alias("centre"), F.max("class_id").alias("_last")).where("centre < _last").drop("_last")
+    shared = keys.groupBy("band").agg(F.min("class_id").alias("_first"), F.max("class_id").alias("_last")).where("_first < _last").select("band")
     buckets = written(keys.join(shared, "band"), "near-duplicate-buckets")
     compared = buckets.select("class_id").distinct()
     sets = written(full_sets(documents.join(compared, documents["doc_id"] == compared["class_id"], "left_semi"), shingle_words), "near-duplicate-shingles")
 
-    to_centre = buckets.where("class_id > centre").select(F.col("centre").alias("a"), F.col("class_id").alias("b")).distinct()
-    links = written(confirmed(to_centre, sets, percent), "near-duplicate-links")
-    groups = smallest_reachable(links)
-    placed = buckets.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn("group", F.coalesce("smallest", "class_id"))
-    split = placed.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high").select("band")
-    rest = placed.where("class_id > centre").join(split, "band", "left_semi").select("band", "class_id", "n", "group")
-    other = rest.withColumnsRenamed({"class_id": "b", "n": "_n", "group": "_group"})
-    apart = (
-        (F.col("class_id") < F.col("b")) & (F.col("group") != F.col("_group"))
-        & (100 * F.least("n", "_n") >= percent * F.greatest("n", "_n"))
-    )
-    across = rest.join(other, "band").where(apart).select(F.col("class_id").alias("a"), "b").distinct()
-    more = written(confirmed(across, sets, percent), "near-duplicate-links")
-    smallest = smallest_reachable(links.union(more))
+    links = written(links_to_centre(buckets, sets, percent), "near-duplicate-links")
+    more = written(links_across_groups(buckets, smallest_reachable(links), sets, percent), "near-duplicate-links")
+    groups = smallest_reachable(links.union(more))
     of_document = (
-        members.join(smallest, F.col("class_id") == F.col("node"), "left")
+        members.join(groups, F.col("class_id") == F.col("node"), "left")
         .groupBy("doc_id").agg(F.min(F.coalesce("smallest", "class_id")).alias("_reached"))
     )
     return summary.select("doc_id", "n_shingles").join(of_document, "doc_id", "left").select(
