@@ -75,8 +75,10 @@ def heavy_hitter_songs(charts: DataFrame, share: tuple[int, int] = (1, 100)) ->
 
 
 def sample_rows(charts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A Bernoulli sample: every row kept independently with ``fraction``.
+    """A Bernoulli sample of a Parquet table: every row kept independently with ``fraction``.
 
-    Repeatable for the same seed and input layout.
+    A hash of the seed and the row's place in its file decides, so the same seed
+    and files give the same sample however Spark splits the files.
     """
-    return charts.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index"), F.lit(1 << 53))
+    return charts.where(draw < F.lit(int(fraction * (1 << 53))))

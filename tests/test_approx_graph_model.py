@@ -76,6 +76,19 @@ def test_sample_is_repeatable_sub_multiset(spark, sf001):
     assert abs(k - 0.05 * n) <= 4 * sd
 
 
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    samples = set()
+    try:
+        for size in ("64k", "300k", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = jobs.sample_chart_rows(spark, sf001, fraction=0.02, seed=3).collect()
+            samples.add(tuple(sorted(map(str, rows))))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(samples) == 1 and len(samples.pop()) > 0
+
+
 def _union_find_components(pairs):
     parent = {}
 
@@ -111,7 +124,7 @@ def test_components_match_union_find(spark, odd):
 
 def test_components_follow_long_chains(spark):
     # A made-up chain: song i links artist i and artist i + 1.
-    pairs = [(i, i) for i in range(1, 30)] + [(i, i + 1) for i in range(1, 30)] + [(100, 50)]
+    pairs = [(i, i) for i in range(1, 1000)] + [(i, i + 1) for i in range(1, 1000)] + [(5000, 3000)]
     links = spark.createDataFrame(pairs, "song_id bigint, artist_id bigint")
     got = {r[0]: (r[1], r[2]) for r in connected_components(links).collect()}
     assert got == _union_find_components(pairs)
