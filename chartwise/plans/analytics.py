@@ -118,24 +118,24 @@ def country_top_song_by_streams(charts: DataFrame, regions: DataFrame) -> DataFr
 def artist_stream_share(charts: DataFrame, song_artists: DataFrame, regions: DataFrame) -> DataFrame:
     """Per country and year, each linked artist's share of the country's top200 streams.
 
-    A row counts once per distinct artist of its song.
+    A row counts once per distinct artist of its song.  Runs one job eagerly to
+    checkpoint the sums per song.
     """
     rows = joins.restrict_to(
         charts.where((F.col("chart") == "top200") & F.col("num_streams").isNotNull()),
         regions,
         "country_id",
     )
-    per_song = rows.groupBy("country_id", year_of_chart_date(), "song_id").agg(F.sum("num_streams").alias("streams"))
-    # The country total comes from a window over the per-song sums (one row
-    # per song of a country and year), so the chart rows are scanned once.
-    per_country = Window.partitionBy("country_id", "year")
-    with_total = per_song.withColumn("country_total", F.sum("streams").over(per_country))
+    per_song = materialize(
+        rows.groupBy("country_id", year_of_chart_date(), "song_id").agg(F.sum("num_streams").alias("streams"))
+    )
+    totals = per_song.groupBy("country_id", "year").agg(F.sum("streams").alias("country_total"))
     per_artist = (
-        joins.fan_out_to_artists(with_total, song_artists, distinct_links=True)
+        joins.fan_out_to_artists(per_song, song_artists, distinct_links=True)
         .groupBy("country_id", "year", "artist_id")
-        .agg(F.sum("streams").alias("artist_streams"), F.max("country_total").alias("country_total"))
+        .agg(F.sum("streams").alias("artist_streams"))
     )
-    named = joins.lookup(per_artist, regions.select("country_id", "country"), "country_id")
+    named = joins.lookup(per_artist.join(totals, ["country_id", "year"]), regions.select("country_id", "country"), "country_id")
     return named.select(
         "country", "year", "artist_id", "artist_streams", "country_total",
         (F.col("artist_streams") / F.col("country_total")).alias("share"),
@@ -268,24 +268,19 @@ def country_chart_turnover(charts: DataFrame) -> DataFrame:
     """Per country, chart and week (Monday start): songs listed that week, how
     many were not listed the week before, and their share.
 
-    Weekly song sets are distinct (country, chart, week, song) rows; last
-    week's set is the same table shifted by seven days, removed with an
-    anti-join on equal keys.
+    Distinct (country, chart, week, song) rows are made once; a song is new in a
+    week if its last week before that in the same country and chart is not the
+    preceding one.
     """
     keys = ["country_id", "chart", "week_start"]
     weekly = charts.select(
         "country_id", "chart", week_start(F.col("chart_date")).alias("week_start"), "song_id"
     ).distinct()
-    last_week = weekly.select(
-        "country_id", "chart", F.date_add("week_start", 7).alias("week_start"), "song_id"
-    )
-    fresh = weekly.join(last_week, [*keys, "song_id"], "left_anti").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("new_songs")
-    )
-    listed = weekly.groupBy(*keys).agg(F.count(F.lit(1)).alias("songs"))
-    return listed.join(fresh, keys, "left").fillna(0, ["new_songs"]).select(
-        *keys, "songs", "new_songs", (F.col("new_songs") / F.col("songs")).alias("turnover")
-    )
+    own_weeks = Window.partitionBy("song_id", "country_id", "chart").orderBy("week_start")
+    stayed = F.lag("week_start").over(own_weeks) == F.date_sub("week_start", 7)
+    return weekly.withColumn("_stayed", F.coalesce(stayed, F.lit(False))).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("songs"), F.count_if(~F.col("_stayed")).alias("new_songs")
+    ).withColumn("turnover", F.col("new_songs") / F.col("songs"))
 
 
 def artist_first_no1(charts: DataFrame, song_artists: DataFrame, artists: DataFrame) -> DataFrame:
@@ -437,10 +432,15 @@ def chart_yearly_summary(charts: DataFrame) -> DataFrame:
 
 
 def artist_chart_presence(charts: DataFrame, song_artists: DataFrame, artists: DataFrame) -> DataFrame:
-    """Per existing artist, chart and year: distinct days, distinct countries, best position."""
-    per_song = charts.groupBy("song_id", "chart", year_of_chart_date(), "chart_date", "country_id").agg(
-        F.min("chart_pos").alias("best")
-    )
+    """Per existing artist, chart and year: distinct days, distinct countries, best position.
+
+    One scan with two grouping sets leaves one row per day and one per country
+    of a song's year, and only these meet the bridge.
+    """
+    keys = ["song_id", "chart", "year"]
+    per_song = charts.select("song_id", "chart", year_of_chart_date(), "chart_date", "country_id", "chart_pos").groupingSets(
+        [[*keys, "chart_date"], [*keys, "country_id"]], *keys, "chart_date", "country_id"
+    ).agg(F.min("chart_pos").alias("best"))
     links = joins.existing_artist_links(song_artists, artists).select("song_id", "artist_id").distinct()
     presence = per_song.join(links, "song_id").groupBy("artist_id", "chart", "year").agg(
         F.count_distinct("chart_date").alias("days"),
