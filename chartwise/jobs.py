@@ -2,7 +2,8 @@
 
 Every function here takes ``(spark, data_dir)`` plus optional parameters and
 returns the answer as a DataFrame.  The six chart questions also take
-``fmt="csv"`` to read headerless CSV tables (``<table>.csv``) instead.  ``data_dir`` holds one Parquet file or
+``fmt="csv"`` to read headerless CSV tables (``<table>.csv``) instead, with
+``escape`` as the character before an inner quote (a quote or a backslash).  ``data_dir`` holds one Parquet file or
 folder per table (``charts.parquet``, ``regions.parquet``, ...).  Answers are
 saved under ``out_dir``, by default ``<spark.checkpoint.dir>/chartwise-results/<job>``.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise import schemas
+from chartwise.operators import joins
 from chartwise.operators.graph import connected_components
 from chartwise.plans import analytics, approximate, deliveries, exports, prediction, quality, questions
 from chartwise.session import fresh_path, result_path
@@ -28,16 +30,16 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
 # --- the six chart questions -------------------------------------------------
 
 
-def song_total_streams(spark: SparkSession, data_dir: str, song: str = "Shape of You", chart: str = "top200", out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+def song_total_streams(spark: SparkSession, data_dir: str, song: str = "Shape of You", chart: str = "top200", out_dir: str | None = None, fmt: str = "parquet", escape: str = '"') -> DataFrame:
     """Total streams of one title on one chart; saved as one CSV file."""
-    t = load_tables(spark, data_dir, fmt=fmt)
+    t = load_tables(spark, data_dir, fmt=fmt, escape=escape)
     answer = questions.song_total_streams(t.charts, song=song, chart=chart)
     return sinks.save_answer(answer, _out(spark, "song_total_streams", out_dir))
 
 
-def top_song_at_no1(spark: SparkSession, data_dir: str, position: int = 1, n_countries: int = questions.N_COUNTRIES, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+def top_song_at_no1(spark: SparkSession, data_dir: str, position: int = 1, n_countries: int = questions.N_COUNTRIES, out_dir: str | None = None, fmt: str = "parquet", escape: str = '"') -> DataFrame:
     """Per chart, the titles with the most No. 1 entries (ties kept); saved as CSV."""
-    t = load_tables(spark, data_dir, fmt=fmt)
+    t = load_tables(spark, data_dir, fmt=fmt, escape=escape)
     answer = questions.top_song_at_no1(t.charts, position=position, n_countries=n_countries)
     return sinks.save_answer(answer, _out(spark, "top_song_at_no1", out_dir))
 
@@ -54,16 +56,16 @@ def top_song_at_no1_value_match(spark: SparkSession, data_dir: str, position: in
     return questions.top_song_at_no1(t.charts, position=position, n_countries=n_countries, ties="value_match")
 
 
-def monthly_no1_streams(spark: SparkSession, data_dir: str, chart: str = "top200", position: int = 1, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+def monthly_no1_streams(spark: SparkSession, data_dir: str, chart: str = "top200", position: int = 1, out_dir: str | None = None, fmt: str = "parquet", escape: str = '"') -> DataFrame:
     """Per month, mean daily streams of No. 1 entries; saved as CSV."""
-    t = load_tables(spark, data_dir, fmt=fmt)
+    t = load_tables(spark, data_dir, fmt=fmt, escape=escape)
     answer = questions.monthly_no1_streams(t.charts, chart=chart, position=position)
     return sinks.save_answer(answer, _out(spark, "monthly_no1_streams", out_dir))
 
 
-def most_charted_songs(spark: SparkSession, data_dir: str, chart: str = "viral50", out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+def most_charted_songs(spark: SparkSession, data_dir: str, chart: str = "viral50", out_dir: str | None = None, fmt: str = "parquet", escape: str = '"') -> DataFrame:
     """Per country, the songs with the most viral50 rows; saved as CSV."""
-    t = load_tables(spark, data_dir, fmt=fmt)
+    t = load_tables(spark, data_dir, fmt=fmt, escape=escape)
     answer = questions.most_charted_songs(t.charts, t.regions, chart=chart)
     return sinks.save_answer(answer, _out(spark, "most_charted_songs", out_dir))
 
@@ -74,10 +76,10 @@ def most_charted_songs_by_title(spark: SparkSession, data_dir: str, chart: str =
     return questions.most_charted_songs(t.charts, t.regions, chart=chart, song_key="id_title")
 
 
-def top_artist_per_year(spark: SparkSession, data_dir: str, chart: str = "top200", n_countries: int = questions.N_COUNTRIES, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+def top_artist_per_year(spark: SparkSession, data_dir: str, chart: str = "top200", n_countries: int = questions.N_COUNTRIES, precision: tuple[int, int] = (14, 6), out_dir: str | None = None, fmt: str = "parquet", escape: str = '"') -> DataFrame:
     """Per year, the artists with the most streams per country; saved as CSV."""
-    t = load_tables(spark, data_dir, fmt=fmt)
-    answer = questions.top_artist_per_year(t.charts, t.song_artists, t.artists, chart=chart, n_countries=n_countries)
+    t = load_tables(spark, data_dir, fmt=fmt, escape=escape)
+    answer = questions.top_artist_per_year(t.charts, t.song_artists, t.artists, chart=chart, n_countries=n_countries, precision=precision)
     return sinks.save_answer(answer, _out(spark, "top_artist_per_year", out_dir))
 
 
@@ -99,9 +101,9 @@ def top_artist_per_year_value_match(spark: SparkSession, data_dir: str) -> DataF
     return questions.top_artist_per_year(t.charts, t.song_artists, t.artists, ties="value_match")
 
 
-def no1_holders(spark: SparkSession, data_dir: str, country: str = "Greece", position: int = 1, move: str = "SAME_POSITION", out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+def no1_holders(spark: SparkSession, data_dir: str, country: str = "Greece", position: int = 1, move: str = "SAME_POSITION", out_dir: str | None = None, fmt: str = "parquet", escape: str = '"') -> DataFrame:
     """In one country, the artists of the songs longest at No. 1 per chart and year."""
-    t = load_tables(spark, data_dir, fmt=fmt)
+    t = load_tables(spark, data_dir, fmt=fmt, escape=escape)
     answer = questions.no1_holders(t.charts, t.regions, t.song_artists, t.artists, country=country, position=position, move=move)
     return sinks.save_answer(answer, _out(spark, "no1_holders", out_dir))
 
@@ -315,21 +317,21 @@ def validate_chart_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     Under ``out_dir`` (a new folder by default): ``charts`` receives the valid
     lines typed as chart rows, ``quarantine`` the invalid lines with their
     reason, ``file_counts`` valid and quarantined lines per file.  Each run
-    appends one ``ingest_batch=<id>`` partition to each table, the id being
-    derived from the set of deliveries read; a rerun over the same deliveries
-    replaces its own partition instead of appending twice.  Returns the
-    quarantine rows.
+    appends the deliveries that ``file_counts`` does not list yet, as one
+    ``ingest_batch=<n>`` partition of each table.  ``file_counts`` is written
+    last, so a rerun after a stop replaces what the stopped run left.  Returns
+    the invalid lines of all deliveries read.
     """
     lines = read_chart_lines(spark, data_dir)
     base = out_dir if out_dir is not None else fresh_path(spark, "validate_chart_lines")
-    batch = F.lit(deliveries.delivery_batch_id(lines)).alias("ingest_batch")
     classified = sinks.materialize(deliveries.classify_lines(lines))
-    valid = deliveries.valid_rows(classified).select(*schemas.CHARTS_COLUMNS)
-    bad = deliveries.quarantine_rows(classified)
-    counts = deliveries.file_counts(classified)
-    for df, table in ((valid, "charts"), (bad, "quarantine"), (counts, "file_counts")):
-        sinks.write_batch_partition(df.select("*", batch), f"{base}/{table}", "ingest_batch")
-    return bad
+    known = sinks.materialize(sinks.read_if_there(spark, f"{base}/file_counts", "file_name string, received_at timestamp, ingest_batch long"))
+    batch = F.lit((known.agg(F.max("ingest_batch")).first()[0] or 0) + 1).alias("ingest_batch")
+    new = joins.match_keys(classified, known, ["file_name", "received_at"], "left_anti")
+    valid = deliveries.valid_rows(new).select(*schemas.CHARTS_COLUMNS)
+    for df, table in ((valid, "charts"), (deliveries.quarantine_rows(new), "quarantine"), (deliveries.file_counts(new), "file_counts")):
+        sinks.write_partitions(df.select("*", batch), f"{base}/{table}", ["ingest_batch"])
+    return deliveries.quarantine_rows(classified)
 
 
 def latest_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,7 +412,7 @@ def partitioned_charts_export(spark: SparkSession, data_dir: str, out_dir: str |
     return exports.partitioned_export(charts, _out(spark, "partitioned_charts_export", out_dir))
 
 
-def chart_report_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+def chart_report_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet", escape: str = '"') -> DataFrame:
     """Run the six chart questions over one load of the tables and save each answer.
 
     Each answer is written as one CSV file in its own folder under ``out_dir``
@@ -418,7 +420,7 @@ def chart_report_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     the tables from Parquet or from CSV.  Returns one row per question with
     the number of saved rows.
     """
-    t = load_tables(spark, data_dir, fmt=fmt)
+    t = load_tables(spark, data_dir, fmt=fmt, escape=escape)
     base = _out(spark, "chart_report_batch", out_dir)
     answers = {
         "song_total_streams": questions.song_total_streams(t.charts),
@@ -440,7 +442,7 @@ def limit_preview(spark: SparkSession, data_dir: str, n: int = 30, out_dir: str
     t = load_tables(spark, data_dir)
     answer = questions.most_charted_songs(t.charts, t.regions)
     saved = sinks.save_answer(answer, _out(spark, "limit_preview", out_dir))
-    return saved.limit(n)
+    return saved.orderBy(*questions.MOST_CHARTED_ORDER).limit(n)
 
 
 DEFAULT_VIEW_SQL = """

@@ -1,34 +1,35 @@
 """Joins between chart facts and their dimensions.
 
-Broadcasting is used only behind a size check: a dimension is broadcast when
-a bounded count proves it holds at most ``max_rows`` rows; otherwise the join
-is left to the planner (sort-merge, or a runtime switch by adaptive query
-execution).  Facts are reduced by aggregation before they meet the
-song-to-artist bridge, so hot songs do not fan out row by row.
+Joins are left to the planner, which broadcasts small sides by their measured
+size.  A broadcast is hinted only where the caller asks for one, behind a check
+of the dimension's rows and bytes.  Facts are reduced by aggregation before they
+meet the song-to-artist bridge, so hot songs do not fan out row by row; where
+every row has to meet it, hot songs are spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwise.sources.sinks import materialize
 
-# Largest dimension broadcast after a check: far below what one executor holds.
+# Largest dimension broadcast on request: far below what one executor holds.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 100_000_000
 
 STRATEGIES = ("auto", "broadcast", "sort_merge", "shuffle_hash")
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.
-    """
-    return dim.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows and, written as JSON, ``max_bytes`` bytes."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, n_bytes = dim.agg(F.count(F.lit(1)), size).first()
+    return rows <= max_rows and (n_bytes or 0) <= max_bytes
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -63,19 +64,19 @@ def join_with_strategy(
 
 
 def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Attach dimension attributes by key, broadcasting a proven-small dimension."""
-    return fact.join(checked_broadcast(dim), on, how)
+    """Attach dimension attributes by key."""
+    return fact.join(dim, on, how)
 
 
 def restrict_to(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Keep fact rows whose ``key`` occurs in ``dim`` (a semi-join; no fan-out)."""
-    kept = fact.join(checked_broadcast(dim.select(key)), key, "left_semi")
+    kept = fact.join(dim.select(key), key, "left_semi")
     return kept.select(*fact.columns)
 
 
 def exclude(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Keep fact rows whose ``key`` does not occur in ``dim`` (an anti-join)."""
-    kept = fact.join(checked_broadcast(dim.select(key)), key, "left_anti")
+    kept = fact.join(dim.select(key), key, "left_anti")
     return kept.select(*fact.columns)
 
 
@@ -84,42 +85,36 @@ def existing_artist_links(song_artists: DataFrame, artists: DataFrame) -> DataFr
     return song_artists.join(artists.select("artist_id"), "artist_id", "left_semi")
 
 
-def hot_keys(fact: DataFrame, key: str, share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``share`` of the fact's rows.
+def match_keys(fact: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Semi- or anti-join (``how``) on the columns ``on``, in which NULL equals NULL."""
+    listed = keys.select(*[F.col(k).alias(f"_{k}") for k in on])
+    return fact.join(listed, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in on]), how)
+
 
-    At most ``1 / share`` keys qualify, so the result is small by construction.
-    The fact is read once: counts per key (aggregated partially on every
-    task) are checkpointed, and the row total is summed from them.
+def hot_keys(fact: DataFrame, key: str, shares: int = 10_000) -> DataFrame:
+    """Keys with more than one of ``shares`` equal shares of the fact's rows, and how many they fill.
+
+    There are at most ``shares`` such keys.  The fact is read once: counts per
+    key (aggregated partially on every task) are checkpointed, and the row
+    total is summed from them.
     """
     counts = materialize(fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
     total = counts.agg(F.sum("_n")).first()[0] or 0
-    return counts.where(F.col("_n") >= F.lit(total * share)).select(key)
+    filled = F.ceil(F.col("_n") * shares / F.lit(max(total, 1))).cast("int")
+    return counts.select(key, filled.alias("_parts")).where("_parts > 1")
 
 
-def salted_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    buckets: int = 32,
-    share: float = 0.01,
-    seed: int = 17,
-) -> DataFrame:
-    """Inner equi-join that spreads hot keys of ``fact`` over ``buckets`` tasks.
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, shares: int = 10_000, seed: int = 17) -> DataFrame:
+    """Inner equi-join that cuts hot keys of ``fact`` into parts of one share of its rows.
 
-    Rows of a hot key (one holding at least ``share`` of the fact) get a
-    seeded random salt; the matching ``dim`` rows are copied once per salt.
-    Other keys keep salt 0 and are not copied.  Rows and matches are exactly
-    those of the plain join; a retried task draws the same salts.
+    Rows of a key with several shares get a seeded random part; the matching
+    ``dim`` rows are copied once per part.  Other keys have one part and are not
+    copied.  Rows and matches are exactly those of the plain join.
     """
-    hot = F.broadcast(hot_keys(fact, key, share).withColumn("_hot", F.lit(True)))
-    salted_fact = fact.join(hot, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.floor(F.rand(seed) * buckets).cast("int")).otherwise(F.lit(0)),
-    ).drop("_hot")
-    spread = F.array(*[F.lit(i) for i in range(buckets)])
-    salted_dim = dim.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), spread).otherwise(F.array(F.lit(0))))
-    ).drop("_hot")
+    hot = F.broadcast(hot_keys(fact, key, shares))
+    parts = F.coalesce("_parts", F.lit(1))
+    salted_fact = fact.join(hot, key, "left").withColumn("_salt", F.floor(F.rand(seed) * parts).cast("int")).drop("_parts")
+    salted_dim = dim.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
     return salted_fact.join(salted_dim, [key, "_salt"], "inner").drop("_salt")
 
 

@@ -1,14 +1,13 @@
 """Enriching, exporting and rewriting chart tables.
 
 Row-level outputs (enriched rows, partitioned exports) are written in
-parallel as Parquet; joins use a checked broadcast for proven-small
-dimensions and leave everything else to the planner and adaptive execution
-(which also splits skewed join partitions of hot songs).
+parallel as Parquet.  The join with artists spreads hot songs over many tasks.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,24 +27,13 @@ def enrich_with_region(charts: DataFrame, regions: DataFrame, strategy: str = "a
     return joined.select(*schemas.CHARTS_COLUMNS, "region_name")
 
 
-def enrich_with_artists(
-    charts: DataFrame,
-    song_artists: DataFrame,
-    artists: DataFrame,
-    max_broadcast_rows: int = joins.MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def enrich_with_artists(charts: DataFrame, song_artists: DataFrame, artists: DataFrame) -> DataFrame:
     """One row per chart row and bridge row to an existing artist, with its name.
 
-    The links (bridge joined to artists) are broadcast when the bridge is
-    proven small by a bounded count.  Otherwise the fact join shuffles on
-    ``song_id`` with hot songs salted, so a song holding a large share of the
-    chart rows is spread over many tasks.
+    A song with a large share of the chart rows is spread over many tasks.
     """
     links = song_artists.select("song_id", "artist_id").join(artists, "artist_id", "inner")
-    if joins.fits_broadcast(song_artists, max_broadcast_rows):
-        joined = charts.join(F.broadcast(links), "song_id", "inner")
-    else:
-        joined = joins.salted_join(charts, links, "song_id")
+    joined = joins.salted_join(charts, links, "song_id")
     return joined.select(*schemas.CHARTS_COLUMNS, "artist_id", "artist")
 
 
@@ -83,10 +71,9 @@ def compare_join_strategies(
         charts.write.format("noop").mode("overwrite").save()
         regions.write.format("noop").mode("overwrite").save()
     try:
-        for label, disabled in (("Enabled", False), ("Disabled", True)):
-            if disabled:
-                for key in BROADCAST_SETTINGS:
-                    spark.conf.set(key, "-1")
+        for label, threshold in (("Enabled", "10MB"), ("Disabled", "-1")):
+            for key in BROADCAST_SETTINGS:
+                spark.conf.set(key, threshold)
             joined = enrich_with_region(charts, regions, strategy="auto")
             target = f"{out_dir}/joined_broadcast_{label.lower()}"
             start = time.perf_counter()
@@ -142,53 +129,59 @@ def read_chart_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CHARTS).parquet(path).select(*schemas.CHARTS_COLUMNS)
 
 
-# Most (chart, day) partitions a merge turns into explicit partition filters.
-MAX_PRUNED_PARTITIONS = 20_000
-
-
-def prune_to_partitions(table: DataFrame, touched: DataFrame) -> DataFrame:
+def in_partitions(table: DataFrame, touched: DataFrame) -> DataFrame:
     """Rows of a chart table in the (chart, day) partitions listed in ``touched``.
 
-    The keys of one delivery batch are bounded by the calendar (days times
-    charts), so up to ``MAX_PRUNED_PARTITIONS`` of them are read to the driver
-    and become ``IN`` filters that the scan uses to skip folders, and the
-    exact semi-join broadcasts that proven-small key list.  Beyond that the
-    table is restricted by a shuffled semi-join alone.
+    The scan skips all folders outside the span of the touched days.
     """
-    keys = touched.limit(MAX_PRUNED_PARTITIONS + 1).collect()
-    if len(keys) > MAX_PRUNED_PARTITIONS:
-        return table.join(touched, TABLE_PARTITIONS, "left_semi")
-    days = sorted({k["chart_date"] for k in keys})
-    charts = sorted({k["chart"] for k in keys if k["chart"] is not None})
-    chart_ok = F.col("chart").isin(charts)
-    if any(k["chart"] is None for k in keys):
-        chart_ok = chart_ok | F.col("chart").isNull()
-    pruned = table.where(F.col("chart_date").isin(days) & chart_ok)
-    return pruned.join(F.broadcast(touched), TABLE_PARTITIONS, "left_semi")
+    first, last = touched.agg(F.min("chart_date"), F.max("chart_date")).first()
+    return joins.match_keys(table.where(F.col("chart_date").between(F.lit(first), F.lit(last))), touched, TABLE_PARTITIONS, "left_semi")
+
+
+def replace_partitions(spark: SparkSession, path: str, staged: str) -> None:
+    """Put the staged partitions in the place of those of the table, and note that it is done."""
+    rows = read_chart_table(spark, f"{path}/{MERGES}/staged/{staged}")
+    sinks.write_partitions(rows.hint("rebalance", *[F.col(c) for c in TABLE_PARTITIONS]), path, TABLE_PARTITIONS)
+    note_merge(spark, path, "done", staged)
+
+
+# Spark skips folders whose names begin with an underscore when it reads the table.
+MERGES = "_merges"
+
+
+def note_merge(spark: SparkSession, path: str, state: str, staged: str) -> None:
+    spark.createDataFrame([(staged,)], "staged string").coalesce(1).write.mode("append").parquet(f"{path}/{MERGES}/{state}")
+
+
+def pending_merges(spark: SparkSession, path: str) -> list[str]:
+    """Merges that were staged in full but not put in place: one at most, after a stop."""
+    ready, done = (sinks.read_if_there(spark, f"{path}/{MERGES}/{state}", "staged string") for state in ("ready", "done"))
+    return [r["staged"] for r in ready.join(done, "staged", "left_anti").collect()]
 
 
 def merge_into_chart_table(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
     """Upsert delivered lists into the chart table at ``path``, in place.
 
-    Only the (chart, day) partitions that hold a delivered list are rewritten,
-    with dynamic partition overwrite: each rewritten partition keeps its rows
-    of lists that were not delivered and takes the latest delivery of the
-    others.  Only the touched partitions are read (partition filters).  The
-    new partitions are checkpointed before the write, so the write never
-    reads the files it replaces.  The merge is idempotent: a rerun
-    after a stop, or after a completed run, leaves the same table.
+    Only the (chart, day) partitions that hold a delivered list are read and
+    rewritten: each keeps its rows of lists that were not delivered and takes
+    the latest delivery of the others.
+
+    The new partitions are first written in full to a folder inside the table
+    that its readers skip, and then put in place.  A merge that stopped in
+    between is finished by the next one before anything else, so no list is
+    lost.  Merging the same deliveries again leaves the same table.  One merge
+    may run at a time.
     """
+    for staged in pending_merges(spark, path):
+        replace_partitions(spark, path, staged)
     table = read_chart_table(spark, path)
     delivered = sinks.materialize(deliveries.delivered_lists(lines))
-    touched = delivered.select(*TABLE_PARTITIONS).distinct()
-    lists = delivered.select(*deliveries.LIST_KEYS).distinct()
-    affected = prune_to_partitions(table, touched)
-    kept = affected.join(lists, deliveries.LIST_KEYS, "left_anti").select(*schemas.CHARTS_COLUMNS)
-    rewritten = sinks.materialize(kept.unionByName(delivered))
-    (
-        rewritten.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*TABLE_PARTITIONS)
-        .parquet(path)
-    )
+    if delivered.isEmpty():
+        return table
+    affected = in_partitions(table, delivered.select(*TABLE_PARTITIONS).distinct())
+    kept = joins.match_keys(affected, delivered.select(*deliveries.LIST_KEYS).distinct(), deliveries.LIST_KEYS, "left_anti")
+    staged = uuid.uuid4().hex
+    write_chart_table(kept.unionByName(delivered), f"{path}/{MERGES}/staged/{staged}")
+    note_merge(spark, path, "ready", staged)
+    replace_partitions(spark, path, staged)
     return read_chart_table(spark, path)

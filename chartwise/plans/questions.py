@@ -91,6 +91,10 @@ def monthly_no1_streams(charts: DataFrame, chart: str = "top200", position: int
     )
 
 
+# In the order of the saved answer; a song id occurs once per country and title.
+MOST_CHARTED_ORDER = ("country", "song", "song_id")
+
+
 def most_charted_songs(
     charts: DataFrame,
     regions: DataFrame,
@@ -119,7 +123,7 @@ def most_charted_songs(
     named = joins.lookup(winners, regions.select("country_id", "country"), "country_id")
     return named.select(
         "country", "song_id", "song", F.col("n").alias("times_in_viral50")
-    ).orderBy(F.col("country"), F.col("song").asc_nulls_first(), F.col("song_id"))
+    ).orderBy(*MOST_CHARTED_ORDER)
 
 
 def yearly_song_streams(charts: DataFrame, chart: str = "top200") -> DataFrame:
@@ -156,7 +160,8 @@ def average_decimal(total: Column, n_countries: int, precision: int, scale: int)
     ``DECIMAL(precision, scale)``, instead of returning NULL.
     """
     divisor_digits = max(1, len(str(abs(int(n_countries)))))
-    quotient = total.cast("decimal(20,0)") / F.lit(n_countries).cast(f"decimal({divisor_digits},0)")
+    # Spark keeps max(6, ...) decimals of a quotient, so the dividend carries those asked for.
+    quotient = total.cast("decimal(20,0)").cast(f"decimal({min(38, 21 + scale)},{scale + 1})") / F.lit(n_countries).cast(f"decimal({divisor_digits},0)")
     rounded = F.round(quotient, scale)
     limit = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
     return F.when(

@@ -7,8 +7,10 @@ are written in parallel as Parquet, never funnelled through one task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartwise.session import ensure_checkpoint_dir
 
@@ -81,9 +83,19 @@ def save_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by
     return spark.read.parquet(path)
 
 
-def write_batch_partition(df: DataFrame, path: str, partition_column: str) -> None:
+def read_if_there(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """Read a Parquet table, or no rows if nothing was written to ``path`` yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Append the partitions of ``df`` to the table at ``path``, replacing any
-    partition with the same value (dynamic partition overwrite).
+    partition with the same values (dynamic partition overwrite).
 
     Other partitions are left as they are, so writing the same batch twice
     leaves one copy.
@@ -91,7 +103,7 @@ def write_batch_partition(df: DataFrame, path: str, partition_column: str) -> No
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
+        .partitionBy(*partition_by)
         .parquet(path)
     )
 

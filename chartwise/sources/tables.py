@@ -80,11 +80,12 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, escape:
     )
 
 
-def load_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> ChartTables:
+def load_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet", escape: str = '"') -> ChartTables:
     """Load the four chart tables from ``data_dir``.
 
     ``fmt="parquet"`` reads ``<name>.parquet``; ``fmt="csv"`` reads
-    ``<name>.csv`` folders or files written by :func:`chartwise.jobs.tables_to_csv`.
+    ``<name>.csv`` folders or files written by :func:`chartwise.jobs.tables_to_csv`,
+    in which ``escape`` (a quote or a backslash) stands before an inner quote.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unknown format {fmt!r}")
@@ -93,7 +94,7 @@ def load_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Cha
         if fmt == "parquet":
             return read_table(spark, data_dir, name)
         return read_csv_table(
-            spark, f"{data_dir.rstrip('/')}/{name}.csv", schemas.TABLES[name]
+            spark, f"{data_dir.rstrip('/')}/{name}.csv", schemas.TABLES[name], escape
         )
 
     return ChartTables(

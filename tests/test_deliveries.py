@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,10 +127,17 @@ def test_validate_writes_valid_quarantine_and_counts(spark, sf0001, out_dir):
     n_valid = valid.count()
     jobs.validate_chart_lines(spark, sf0001, out_dir=out_dir)
     assert spark.read.parquet(os.path.join(out_dir, "charts")).count() == n_valid
-    # Another batch is appended beside it.
-    jobs.validate_chart_lines(spark, os.path.join(data_root(), "sf0.01"), out_dir=out_dir)
-    batches = spark.read.parquet(os.path.join(out_dir, "charts")).select("ingest_batch").distinct().count()
-    assert batches == 2
+
+
+def test_validate_appends_each_delivery_once(spark, sf0001, out_dir):
+    lines = spark.read.parquet(os.path.join(sf0001, "chart_lines.parquet"))
+    middle = lines.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
+    for name, part in (("first", lines.where(F.unix_micros("received_at") <= middle)), ("all", lines)):
+        part.write.parquet(os.path.join(out_dir, name, "chart_lines.parquet"))
+        jobs.validate_chart_lines(spark, os.path.join(out_dir, name), out_dir=os.path.join(out_dir, "out"))
+    saved = spark.read.parquet(os.path.join(out_dir, "out", "charts"))
+    assert saved.select("ingest_batch").distinct().count() == 2
+    assert saved.count() == deliveries.valid_lines(lines).count()
 
 
 def test_scan_text_split_shifts_quoted_commas(spark, made_up):
@@ -168,6 +176,34 @@ def test_merge_replaces_lists_and_is_idempotent(spark, out_dir):
     assert sorted(tuple(r) for r in deliveries.merge_deliveries(charts, lines).collect()) == first
 
 
+def test_merge_finishes_a_stopped_one_and_keeps_lists_without_a_chart(spark, out_dir, monkeypatch):
+    # Made-up rows: the day's other list must survive a stop between removing and adding folders.
+    day = dt.date(2019, 5, 2)
+    charts = spark.createDataFrame([(2, "Kept", 1, day, 8, "top200", "SAME_POSITION", 6)], schemas.CHARTS)
+    lines = spark.createDataFrame(
+        [
+            ("deliveries/a.csv", 1, dt.datetime(2019, 5, 3), "9,New,1,2019-05-02,7,top200,MOVE_UP,1"),
+            ("deliveries/b.csv", 1, dt.datetime(2019, 5, 3), "10,No chart,1,2019-05-02,7,,MOVE_UP,1"),
+        ],
+        schemas.CHART_LINES,
+    )
+    table = os.path.join(out_dir, "table")
+    exports.write_chart_table(charts, table)
+
+    def stop(*_):
+        shutil.rmtree(os.path.join(table, "chart=top200"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(exports, "replace_partitions", stop)
+        with pytest.raises(InterruptedError):
+            exports.merge_into_chart_table(spark, table, lines)
+    assert exports.pending_merges(spark, table)
+    merged = exports.merge_into_chart_table(spark, table, lines)
+    assert sorted(r["song_id"] for r in merged.collect()) == [2, 9, 10]
+    assert not exports.pending_merges(spark, table)
+
+
 def test_lateness_and_latest_deliveries(spark):
     # Made-up deliveries: one file delivered twice, one before its chart day.
     lines = spark.createDataFrame(

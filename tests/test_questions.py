@@ -161,3 +161,8 @@ def test_value_too_large_stops_the_job_without_ansi(spark, t):
         assert rows(q.top_artist_per_year(fits, t.song_artists, t.artists))[0][2] == Decimal("99999999.492754")
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_average_keeps_the_decimals_asked_for(spark):
+    total = spark.range(1).select(q.average_decimal(F.lit(100), 69, 18, 10)).first()[0]
+    assert str(total) == "1.4492753623"
