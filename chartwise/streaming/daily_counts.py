@@ -6,24 +6,26 @@ day is before it is late and is counted apart (and written to a side table).
 A day is closed, and its on-time count emitted, once the watermark passes it.
 
 Spark's built-in watermark drops late rows silently, so the rule is kept in
-a small progress table instead: one row per arrival instant with the latest
-chart day it delivered.  Each batch reads one scalar from it (the latest day
-before the batch) plus the rows of an instant split across batches, and
-ranks only its own instants.
+one small record per batch instead: the last arrival instant, its latest chart
+day and the latest one before it.  Each batch reads the record of the batch
+before, ranks only its own instants, and reads the counts of the days it closes.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chartwise.plans.deliveries import valid_lines
+from chartwise.sources import sinks
 from chartwise.streaming.common import read_changelog, start, write_batch
 
 PROGRESS = T.StructType(
-    [T.StructField("received_at", T.TimestampType()), T.StructField("latest_day", T.DateType())]
+    [T.StructField("day_before", T.DateType()), T.StructField("last_instant", T.TimestampType()), T.StructField("last_day", T.DateType())]
 )
 COUNTS = T.StructType(
     [
@@ -62,51 +64,51 @@ def start_daily_counts(lines: DataFrame, out_dir: str, checkpoint: str, delay_da
     return start(valid, handle, checkpoint, available_now=available_now, processing_time=processing_time)
 
 
+def watermarks(instants: DataFrame, floor_day: dt.date | None, delay_days: int) -> DataFrame:
+    """The watermark at each arrival instant, from the latest day of all earlier ones.
+
+    Instants are ranked within their hour, and hours by their latest day, so the
+    one window without a key sees a row per hour.
+    """
+    hourly = instants.withColumn("hour", F.date_trunc("hour", "received_at"))
+    hours = hourly.groupBy("hour").agg(F.max("latest_day").alias("_hour_day"))
+    before_hour = F.max("_hour_day").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    within = F.max("latest_day").over(Window.partitionBy("hour").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1))
+    ranked = hourly.withColumn("_within", within).join(hours.select("hour", before_hour.alias("_before")), "hour")
+    return ranked.select("received_at", F.date_sub(F.greatest(F.lit(floor_day).cast("date"), "_before", "_within"), delay_days).alias("watermark"))
+
+
 def _count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: dict[str, str], delay_days: int) -> None:
-    earlier = read_changelog(spark, paths["progress"], PROGRESS).where(F.col("batch_id") < batch_id)
-    instants = batch.groupBy("received_at").agg(F.max("chart_date").alias("latest_day"))
-    first_instant = instants.agg(F.min("received_at")).first()[0]
-    if first_instant is None:
-        return
-    # Latest day from instants strictly before this batch's first instant:
-    # one scalar, whatever the length of the history.
-    before = earlier.where(F.col("received_at") < F.lit(first_instant)).agg(F.max("latest_day")).first()[0]
-    # An instant that began in an earlier batch continues here; its earlier
-    # rows join the ranking of this batch's instants.
-    split = earlier.where(F.col("received_at") >= F.lit(first_instant)).select("received_at", "latest_day")
-    ranked_instants = instants.unionByName(split).groupBy("received_at").agg(
-        F.max("latest_day").alias("latest_day")
-    )
-    prior = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    floor_day = F.lit(before).cast("date") if before is not None else F.lit(None).cast("date")
-    marks = ranked_instants.select(
-        "received_at",
-        F.date_sub(
-            F.greatest(floor_day, F.max("latest_day").over(prior)), delay_days
-        ).alias("watermark"),
-    )
-    classified = batch.join(F.broadcast(marks), "received_at").withColumn(
+    state = sinks.read_if_there(spark, f"{paths['progress']}/batch_id={batch_id - 1}", PROGRESS)
+    before, last_instant, last_day = state.first() or (None, None, None)
+    # The last instant of the batch before may go on in this one.
+    instants = batch.select("received_at", F.col("chart_date").alias("latest_day")).union(state.select("last_instant", "last_day"))
+    instants = instants.where("received_at is not null").groupBy("received_at").agg(F.max("latest_day").alias("latest_day"))
+    classified = batch.join(watermarks(instants, before, delay_days), "received_at").withColumn(
         "is_late", F.coalesce(F.col("chart_date") < F.col("watermark"), F.lit(False))
     )
     counts = classified.groupBy("chart_date", "chart").agg(
         F.count(F.when(~F.col("is_late"), 1)).alias("on_time"),
         F.count(F.when(F.col("is_late"), 1)).alias("late"),
     )
-    write_batch(counts, paths["counts"], batch_id)
+    sinks.write_partitions(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), paths["counts"], ["chart_date", "batch_id"])
     write_batch(classified.where("is_late").drop("is_late"), paths["late_lines"], batch_id)
-    write_batch(instants, paths["progress"], batch_id)
+
+    newest = instants.agg(F.max("received_at")).first()[0]
+    days = instants.agg(
+        F.max(F.when(F.col("received_at") < F.lit(newest), F.col("latest_day"))), F.max(F.when(F.col("received_at") == F.lit(newest), F.col("latest_day")))
+    ).first()
+    now = (max(filter(None, [before, days[0]]), default=None), newest, days[1])
 
     # Days passed by the watermark in this batch are closed: emit their final on-time counts.
-    old_latest = earlier.agg(F.max("latest_day")).first()[0]
-    new_latest = instants.agg(F.max("latest_day")).first()[0]
-    if new_latest is None or (old_latest is not None and new_latest <= old_latest):
-        return
-    all_counts = read_changelog(spark, paths["counts"], COUNTS).where(F.col("batch_id") <= batch_id)
-    closing = F.col("chart_date") < F.date_sub(F.lit(new_latest), delay_days)
-    if old_latest is not None:
-        closing = closing & (F.col("chart_date") >= F.date_sub(F.lit(old_latest), delay_days))
-    closed = all_counts.where(closing).groupBy("chart_date", "chart").agg(F.sum("on_time").alias("on_time"))
-    write_batch(closed, paths["closed_days"], batch_id)
+    old_latest, new_latest = (max(filter(None, pair), default=None) for pair in ((before, last_day), (now[0], now[2])))
+    if new_latest is not None and (old_latest is None or new_latest > old_latest):
+        closing = F.col("chart_date") < F.date_sub(F.lit(new_latest), delay_days)
+        if old_latest is not None:
+            closing = closing & (F.col("chart_date") >= F.date_sub(F.lit(old_latest), delay_days))
+        known = read_changelog(spark, paths["counts"], COUNTS).where(closing & (F.col("batch_id") <= batch_id))
+        write_batch(known.groupBy("chart_date", "chart").agg(F.sum("on_time").alias("on_time")), paths["closed_days"], batch_id)
+    write_batch(spark.createDataFrame([now], PROGRESS).coalesce(1), paths["progress"], batch_id)
 
 
 def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
