@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -199,9 +200,9 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + TO
             found = []
             for _, data, offsets in words.text_runs(batch.column("text")):
                 for a, b in zip(offsets[:-1], offsets[1:]):
-                    text = data[a:b].tobytes()
-                    place = lambda at: len(text[:at].decode("utf-8", "replace"))
-                    found.append([{"kind": rules[k].kind, "start": place(x), "end": place(y)} for x, k, y in secret_spans(text, start, patterns, rules)])
+                    spans = secret_spans(data[a:b].tobytes(), start, patterns, rules)
+                    characters = np.concatenate([[0], np.cumsum((data[a:b] & 0xC0) != 0x80)]) if spans else None
+                    found.append([{"kind": rules[k].kind, "start": int(characters[x]), "end": int(characters[y])} for x, k, y in spans])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, kind)], ["doc_id", "spans"])
 
     columns = documents.select("doc_id", "text")
