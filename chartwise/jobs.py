@@ -184,6 +184,34 @@ def artist_first_no1(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.artist_first_no1(t.charts, t.song_artists, t.artists)
 
 
+def artist_no1_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist and chart, how long after the first No. 1 each further country followed."""
+    t = load_tables(spark, data_dir)
+    return analytics.artist_no1_spread(t.charts, t.regions, t.song_artists, t.artists)
+
+
+def country_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of countries, which one lists their shared songs first."""
+    t = load_tables(spark, data_dir)
+    return analytics.country_lead_lag(t.charts, t.regions)
+
+
+def song_stream_spikes(spark: SparkSession, data_dir: str, window: int = 7, factor: float = 3) -> DataFrame:
+    """Days on which a song's streams in a country jump far above their usual level."""
+    return analytics.song_stream_spikes(load_tables(spark, data_dir).charts, window=window, factor=factor)
+
+
+def same_song_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song ids that are one song listed under several ids."""
+    t = load_tables(spark, data_dir)
+    return quality.same_song_groups(t.charts, t.song_artists)
+
+
+def missing_chart_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days without a country's list, and how many of them delivered files could fill."""
+    return deliveries.missing_chart_lists(load_tables(spark, data_dir).charts, read_chart_lines(spark, data_dir))
+
+
 def daily_country_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top200 streams per day and country with the Global share."""
     return analytics.daily_country_streams(load_tables(spark, data_dir).charts)

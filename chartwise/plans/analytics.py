@@ -450,3 +450,68 @@ def artist_chart_presence(charts: DataFrame, song_artists: DataFrame, artists: D
     return presence.join(artists, "artist_id", "inner").select(
         "artist_id", "artist", "chart", "year", "days", "countries", "best_pos"
     )
+
+
+def artist_no1_spread(charts: DataFrame, regions: DataFrame, song_artists: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per existing artist, chart and country: the first No. 1 day and how many
+    days after the artist's first No. 1 in any country it came.
+
+    The Global chart is no country.  The bridge join sees one row per (song,
+    chart, country); the window holds at most one row per region.
+    """
+    countries = regions.where(F.col("country_id") != 0).select("country_id", "country")
+    per_song = charts.where(F.col("chart_pos") == 1).groupBy("song_id", "chart", "country_id").agg(F.min("chart_date").alias("first_day"))
+    links = joins.existing_artist_links(song_artists, artists).select("song_id", "artist_id").distinct()
+    firsts = (
+        per_song.join(countries, "country_id")
+        .join(links, "song_id")
+        .groupBy("artist_id", "chart", "country")
+        .agg(F.min("first_day").alias("first_day"))
+    )
+    earliest = F.min("first_day").over(Window.partitionBy("artist_id", "chart"))
+    return firsts.withColumn("days_after_first", F.date_diff("first_day", earliest)).join(artists, "artist_id").select(
+        "artist_id", "artist", "chart", "country", "first_day", "days_after_first"
+    )
+
+
+def country_lead_lag(charts: DataFrame, regions: DataFrame, chart: str = "top200") -> DataFrame:
+    """Per pair of countries, which one lists their shared songs first.
+
+    Each song becomes one row with its entry day per country (at most one per
+    region).  Its pairs of countries are formed and counted within the task, so
+    only one row per pair of countries leaves it.
+    """
+    countries = regions.where(F.col("country_id") != 0).select("country_id", "country")
+    entries = charts.where(F.col("chart") == chart).groupBy("song_id", "country_id").agg(F.min("chart_date").alias("day"))
+    songs = entries.join(countries, "country_id").groupBy("song_id").agg(F.collect_list(F.struct("country", "day")).alias("entries"))
+    first = songs.select("entries", F.explode("entries").alias("a"))
+    pairs = first.select("a", F.explode(F.filter("entries", lambda b: b["country"] > F.col("a.country"))).alias("b"))
+    lag = pairs.select(
+        F.col("a.country").alias("country_a"), F.col("b.country").alias("country_b"), F.date_diff("b.day", "a.day").alias("lag")
+    )
+    return lag.groupBy("country_a", "country_b").agg(
+        F.count(F.lit(1)).alias("songs"),
+        F.count_if(F.col("lag") > 0).alias("a_first"),
+        F.count_if(F.col("lag") < 0).alias("b_first"),
+        F.count_if(F.col("lag") == 0).alias("same_day"),
+        F.avg("lag").alias("mean_lag_days"),
+    )
+
+
+def song_stream_spikes(charts: DataFrame, window: int = 7, factor: float = 3) -> DataFrame:
+    """Days on which a song's top200 streams in a country are at least ``factor``
+    times their usual level, the median of the ``window`` (odd) listed days before.
+
+    Exact copies of a row count once.  A day with fewer earlier days is not judged.
+    """
+    if window < 1 or window % 2 == 0:
+        raise ValueError(f"window must be odd and positive, not {window}")
+    rows = charts.where((F.col("chart") == "top200") & F.col("num_streams").isNotNull()).distinct()
+    daily = rows.groupBy("song_id", "country_id", "chart_date").agg(F.sum("num_streams").alias("streams"))
+    before = Window.partitionBy("song_id", "country_id").orderBy("chart_date").rowsBetween(-window, -1)
+    judged = daily.withColumn("_before", F.sort_array(F.collect_list("streams").over(before))).where(F.size("_before") == window)
+    usual = judged.withColumn("usual", F.get("_before", F.lit(window // 2)))
+    return usual.where((F.col("streams") > 0) & (F.col("streams") >= F.col("usual") * factor)).select(
+        "song_id", "country_id", "chart_date", "streams", "usual",
+        F.when(F.col("usual") != 0, F.col("streams") / F.col("usual")).alias("ratio"),
+    )

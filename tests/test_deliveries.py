@@ -235,3 +235,35 @@ def test_answers_do_not_depend_on_session_time_zone(spark, sf0001):
         assert results[0] == results[1] == results[2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_missing_lists_and_what_deliveries_could_fill(spark):
+    day = lambda n: dt.date(2020, 1, n)
+    row = lambda n, country, chart: (1, "Song", 1, day(n), country, chart, None, 5)
+    listed = [row(n, 7, "top200") for n in (1, 1, 2, 6, 9, 10)] + [row(3, 7, "viral50"), row(1, 88, "top200"), row(3, 88, "top200")]
+    # Made-up deliveries: before, inside, repeated in, and after the gaps; a bad line and a listed day.
+    texts = [f"1,Song,{pos},2020-01-{n:02},7,top200,,5" for n, pos in ((4, 1), (4, 2), (5, 1), (6, 1), (7, "n/a"), (20, 1))] + ["1,Song,1,2019-12-30,7,top200,,5"]
+    lines = [("deliveries/x.csv", k, dt.datetime(2020, 2, 1 + k % 2), text) for k, text in enumerate(texts + texts[:1])]
+    found = deliveries.missing_chart_lists(spark.createDataFrame(listed, schemas.CHARTS), spark.createDataFrame(lines, schemas.CHART_LINES))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (7, "top200", day(3), day(5), 3, 2), (7, "top200", day(7), day(8), 2, 0), (88, "top200", day(2), day(2), 1, 0),
+    ]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_missing_lists_equal_a_plain_reading(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    listed, delivered = {}, set()
+    for r in spark.read.parquet(f"{data_dir}/charts.parquet").select("country_id", "chart", "chart_date").distinct().collect():
+        listed.setdefault((r["country_id"], r["chart"]), set()).add(r["chart_date"])
+    for r in deliveries.valid_lines(spark.read.parquet(f"{data_dir}/chart_lines.parquet")).select("country_id", "chart", "chart_date").distinct().collect():
+        delivered.add(tuple(r))
+    expected = []
+    for (country, chart), days in listed.items():
+        days = sorted(days)
+        for a, b in zip(days, days[1:]):
+            missing = [a + dt.timedelta(k) for k in range(1, (b - a).days)]
+            if missing:
+                expected.append((country, chart, missing[0], missing[-1], len(missing), sum((country, chart, d) in delivered for d in missing)))
+    got = [tuple(r) for r in jobs.missing_chart_lists(spark, data_dir).collect()]
+    assert len(got) > 0 and sorted(got) == sorted(expected)
