@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from chartwise import schemas
+from chartwise.sources.csv import scan_csv_inferred
 from chartwise.sources.tables import read_csv_table
 
 # Made-up chart rows whose titles hold commas, quotes and padding.
@@ -35,3 +36,14 @@ def test_doubled_and_backslash_quotes(spark, out_dir):
     b = read_csv_table(spark, os.path.join(out_dir, "backslash", "charts.csv"), schemas.CHARTS, escape="\\")
     assert sorted(tuple(r) for r in a.collect()) == ROWS
     assert sorted(tuple(r) for r in b.collect()) == ROWS
+
+
+def test_inferred_types_and_values(spark, out_dir):
+    path = os.path.join(out_dir, "inferred", "charts.csv")
+    _write(path, '1,"Say ""Hi"", Bye",1,2020-01-01,7,top200,SAME_POSITION,5\n3000000000,Home,2,2020-01-02,8,viral50,,\n')
+    rows = scan_csv_inferred(spark, path)
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "string", "int", "date", "int", "string", "string", "int"]
+    assert [tuple(r) for r in rows.orderBy("_c0").collect()] == [
+        (1, 'Say "Hi", Bye', 1, dt.date(2020, 1, 1), 7, "top200", "SAME_POSITION", 5),
+        (3000000000, "Home", 2, dt.date(2020, 1, 2), 8, "viral50", None, None),
+    ]
