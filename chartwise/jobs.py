@@ -10,13 +10,16 @@ saved under ``out_dir``, by default ``<spark.checkpoint.dir>/chartwise-results/<
 
 from __future__ import annotations
 
+import time
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise import schemas
 from chartwise.operators import joins
 from chartwise.operators.graph import connected_components
-from chartwise.plans import analytics, approximate, deliveries, exports, prediction, quality, questions
+from chartwise.plans import analytics, approximate, deliveries, exports, prediction, quality, questions, reports
 from chartwise.session import fresh_path, result_path
 from chartwise.sources import sinks
 from chartwise.sources import csv as csv_sources
@@ -329,14 +332,15 @@ def csv_files_to_parquet(spark: SparkSession, src_dir: str, dst_dir: str) -> Non
         sinks.write_parquet(typed, f"{dst_dir.rstrip('/')}/{name}.parquet", mode="errorifexists")
 
 
-def tables_to_csv(spark: SparkSession, data_dir: str, dst_dir: str) -> None:
-    """Write the four chart tables as headerless CSV (``<dst_dir>/<table>.csv``)."""
+def tables_to_csv(spark: SparkSession, data_dir: str, dst_dir: str, escape: str = '"') -> None:
+    """Write the four chart tables as headerless CSV (``<dst_dir>/<table>.csv``)
+    with ``escape`` before inner quotes."""
     t = load_tables(spark, data_dir)
     for name, df in (
         ("charts", t.charts), ("regions", t.regions),
         ("artists", t.artists), ("chart_artist_mapping", t.song_artists),
     ):
-        sinks.write_csv(df, f"{dst_dir.rstrip('/')}/{name}.csv")
+        sinks.write_csv(df, f"{dst_dir.rstrip('/')}/{name}.csv", escape=escape)
 
 
 def validate_chart_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -450,21 +454,61 @@ def chart_report_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     t = load_tables(spark, data_dir, fmt=fmt, escape=escape)
     base = _out(spark, "chart_report_batch", out_dir)
-    answers = {
-        "song_total_streams": questions.song_total_streams(t.charts),
-        "top_song_at_no1": questions.top_song_at_no1(t.charts),
-        "monthly_no1_streams": questions.monthly_no1_streams(t.charts),
-        "most_charted_songs": questions.most_charted_songs(t.charts, t.regions),
-        "top_artist_per_year": questions.top_artist_per_year(t.charts, t.song_artists, t.artists),
-        "no1_holders": questions.no1_holders(t.charts, t.regions, t.song_artists, t.artists),
-    }
     counts = []
-    for name, answer in answers.items():
+    for name, answer in reports.report_answers(t).items():
         saved = sinks.save_answer(answer, f"{base}/{name}")
         counts.append((name, saved.count()))
     return spark.createDataFrame(counts, "question string, n_rows bigint")
 
 
+def refresh_chart_report(spark: SparkSession, data_dir: str, table_path: str, out_dir: str | None = None) -> DataFrame:
+    """Daily run: merge the delivered lists into the chart table at ``table_path``,
+    answer the six questions again and report how much each answer changed.
+
+    Under ``out_dir``, each new answer is saved as one CSV file in its own folder
+    and the invalid lines with their reason as ``quarantine``; both replace those
+    of an earlier run.  After a stop, a rerun ends with the same table and
+    answers; it reports the changes since the table as the rerun found it.
+    """
+    base = _out(spark, "refresh_chart_report", out_dir)
+    exports.finish_merges(spark, table_path)
+    t = replace(load_tables(spark, data_dir), charts=exports.read_chart_table(spark, table_path))
+    before = {name: sinks.materialize(answer) for name, answer in reports.report_answers(t).items()}
+    lines = read_chart_lines(spark, data_dir)
+    sinks.write_parquet(deliveries.quarantine_rows(deliveries.classify_lines(lines)), f"{base}/quarantine")
+    merged = replace(t, charts=exports.merge_into_chart_table(spark, table_path, lines))
+    changes = []
+    for name, answer in reports.report_answers(merged).items():
+        saved = sinks.save_answer(answer, f"{base}/{name}")
+        changes.append((name, *reports.answer_changes(before[name], saved).first()))
+    return spark.createDataFrame(changes, "question string, rows_before bigint, rows_after bigint, added bigint, removed bigint")
+
+
+#: Storage formats of the tables: how to read them and the character before an inner quote.
+STORAGE_FORMATS = {"csv_doubled": ("csv", '"'), "csv_backslash": ("csv", "\\"), "parquet": ("parquet", '"')}
+
+
+def compare_storage_formats(spark: SparkSession, copies_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Time the six questions over copies of the tables in each storage format.
+
+    ``copies_dir`` has one folder per format of ``STORAGE_FORMATS``.  A time covers
+    loading the copy, answering and saving the answer, which replaces that of an
+    earlier run.  The first question is asked once untimed, so that no format
+    pays for a cold start.
+    """
+    base = _out(spark, "compare_storage_formats", out_dir)
+    asked = (song_total_streams, top_song_at_no1, monthly_no1_streams, most_charted_songs, top_artist_per_year, no1_holders)
+    runs = [(question, name) for question in asked for name in STORAGE_FORMATS]
+    report = []
+    for question, name in [runs[0], *runs]:
+        fmt, escape = STORAGE_FORMATS[name]
+        start = time.perf_counter()
+        answer = question(spark, f"{copies_dir}/{name}", out_dir=f"{base}/{name}/{question.__name__}", fmt=fmt, escape=escape)
+        seconds = time.perf_counter() - start
+        report.append((question.__name__, name, answer.count(), seconds))
+    return spark.createDataFrame(report[1:], "question string, format string, n_rows bigint, execution_time double")
+
+
 def limit_preview(spark: SparkSession, data_dir: str, n: int = 30, out_dir: str | None = None) -> DataFrame:
     """The first ``n`` rows of most_charted_songs; the full answer is saved."""
     t = load_tables(spark, data_dir)
@@ -524,6 +568,11 @@ def artist_collaboration_components(spark: SparkSession, data_dir: str) -> DataF
     return connected_components(links, node="artist_id", via="song_id")
 
 
+def forecast_country_streams(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
+    """Each country's daily top200 streams for the next ``horizon`` days, and for the last ones as a check."""
+    return prediction.forecast_country_streams(load_tables(spark, data_dir).charts, horizon)
+
+
 def chart_entry_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and held-out quality of the entry model: rows, positives, base rate, area under ROC."""
     examples = sinks.materialize(prediction.entry_examples(load_tables(spark, data_dir).charts))

@@ -159,6 +159,12 @@ def pending_merges(spark: SparkSession, path: str) -> list[str]:
     return [r["staged"] for r in ready.join(done, "staged", "left_anti").collect()]
 
 
+def finish_merges(spark: SparkSession, path: str) -> None:
+    """Put in place what a stopped merge had staged in full."""
+    for staged in pending_merges(spark, path):
+        replace_partitions(spark, path, staged)
+
+
 def merge_into_chart_table(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
     """Upsert delivered lists into the chart table at ``path``, in place.
 
@@ -172,8 +178,7 @@ def merge_into_chart_table(spark: SparkSession, path: str, lines: DataFrame) ->
     lost.  Merging the same deliveries again leaves the same table.  One merge
     may run at a time.
     """
-    for staged in pending_merges(spark, path):
-        replace_partitions(spark, path, staged)
+    finish_merges(spark, path)
     table = read_chart_table(spark, path)
     delivered = sinks.materialize(deliveries.delivered_lists(lines))
     if delivered.isEmpty():

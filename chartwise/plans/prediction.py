@@ -7,6 +7,10 @@ from range windows per (song, country), whose groups are bounded by calendar
 days, and from per-(song, day) counts of the countries where the song charts.
 A logistic regression (Spark ML, trained on executors) is fitted on older
 days, checked on later held-out days, and scores the newest day's songs.
+
+Daily streams of a country are forecast by the mean that would have served it
+best so far: that of the last month, quarter or year, of all days, or of all
+days of the same weekday.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwise.sources.sinks import materialize
@@ -170,3 +174,49 @@ def model_report(spark, examples: DataFrame, model: EntryModel, horizon: int = H
         [("held_out", model.held_out_auc)], "split string, area_under_roc double"
     )
     return counts.join(aucs, "split", "left").select("split", "rows", "positives", "base_rate", "area_under_roc")
+
+
+RECENT_DAYS = (28, 91, 364)
+
+
+def forecast_streams(daily: DataFrame, origin: Column, horizon: int) -> DataFrame:
+    """Forecast the ``horizon`` days after ``origin`` for each country, from its days up to ``origin``.
+
+    Every past day is forecast too, from what was known ``horizon`` days before
+    it, and the mean with the smallest sum of errors is the country's own.
+    Windows hold the days of one country, so the calendar bounds them.
+    """
+    known = daily.where(F.col("chart_date") <= origin)
+    days_ahead = F.explode(F.sequence(F.date_add(origin, 1), F.date_add(origin, horizon)))
+    ahead = known.select("country_id").distinct().select("country_id", days_ahead.alias("chart_date"), F.lit(None).cast("long").alias("streams"))
+    # All days ahead stand ``horizon`` days after the origin, so that windows reach up to it.
+    day = F.when(F.col("streams").isNull(), F.unix_date(origin) + horizon).otherwise(F.unix_date("chart_date"))
+    country = Window.partitionBy("country_id")
+    weekday = Window.partitionBy("country_id", F.dayofweek("chart_date"))
+    spans = [weekday.orderBy("_day").rangeBetween(Window.unboundedPreceding, -horizon)]
+    spans += [country.orderBy("_day").rangeBetween(1 - horizon - n, -horizon) for n in RECENT_DAYS]
+    always = F.avg("streams").over(country.orderBy("_day").rangeBetween(Window.unboundedPreceding, -horizon))
+    means = [always, *[F.coalesce(F.avg("streams").over(span), always) for span in spans]]
+    rated = known.union(ahead).withColumn("_day", day).withColumns({f"_mean{k}": mean for k, mean in enumerate(means)})
+    errors = [F.coalesce(F.sum(F.abs(F.col(f"_mean{k}") - F.col("streams"))).over(country), F.lit(0.0)) for k in range(len(means))]
+    best = F.array_min(F.array(*[F.struct(error.alias("error"), F.lit(k).alias("k"), F.col(f"_mean{k}").alias("mean")) for k, error in enumerate(errors)]))
+    chosen = rated.withColumn("_best", best).where(F.col("streams").isNull())
+    return chosen.select("country_id", "chart_date", F.greatest(F.col("_best.mean"), F.lit(0.0)).alias("forecast"))
+
+
+def forecast_country_streams(charts: DataFrame, horizon: int = 28) -> DataFrame:
+    """Forecast each country's daily top200 streams.
+
+    Rows of kind ``future`` are the ``horizon`` days after the last day with
+    streams.  Rows of kind ``held_out`` compare the last ``horizon`` days with a
+    forecast made before them.  Days without streams are no zeros: they are
+    left out of all means.
+    """
+    played = charts.where((F.col("chart") == "top200") & F.col("num_streams").isNotNull())
+    daily = materialize(played.groupBy("country_id", "chart_date").agg(F.sum("num_streams").alias("streams")))
+    last_day = F.lit(daily.agg(F.max("chart_date")).first()[0]).cast("date")
+    checked = forecast_streams(daily, F.date_sub(last_day, horizon), horizon).join(daily, ["country_id", "chart_date"])
+    future = forecast_streams(daily, last_day, horizon).withColumn("streams", F.lit(None).cast("long"))
+    return checked.withColumn("kind", F.lit("held_out")).unionByName(future.withColumn("kind", F.lit("future"))).select(
+        "kind", "country_id", "chart_date", "streams", "forecast"
+    )

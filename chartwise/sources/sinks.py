@@ -36,11 +36,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV in parallel."""
+def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite", escape: str = '"') -> None:
+    """Write ``df`` as CSV in parallel, with ``escape`` before quotes inside quoted fields."""
     (
         df.write.mode(mode)
-        .options(**CSV_WRITE_OPTIONS)
+        .options(**CSV_WRITE_OPTIONS | {"escape": escape})
         .option("header", header)
         .csv(path)
     )
