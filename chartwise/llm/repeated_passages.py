@@ -3,13 +3,16 @@
 Texts are cut into units: lines, and within lines sentences, since passages are
 also copied into the middle of lines.  Units are normalised (case and white
 space) and hashed, and the hashes are grouped over all documents.  The document
-with the smallest id keeps a unit.  Units that others repeat are removed where
-they form a passage of some length; common short sentences stay.
+with the smallest id keeps a unit.  A passage may begin and end inside a
+sentence, so a run of repeated units is followed word by word into the text
+around it as far as the document that keeps it goes on alike.  What repeats is
+removed if it has some length; common short sentences stay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,83 +23,183 @@ from chartwise.llm import words
 from chartwise.llm.scratch import written
 
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
+#: A run of units is followed into broken sentences for at most this many words on each side.
+MOST_AROUND = 64
+
+
+class Units(NamedTuple):
+    """Words of a run of texts (``starts``, ``ends``, ``hashes``, ``text``) and the ``first`` word and end (``stop``) of each unit."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    text: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray) -> Units:
+        starts, ends, text = words.word_bounds(data, offsets)
+        breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
+        after = np.append(starts[1:], len(data))
+        last = SENTENCE_ENDS[data[ends - 1]] | (breaks[after] > breaks[ends]) | (np.append(text[1:], -1) != text)
+        stop = np.flatnonzero(last) + 1
+        first = np.concatenate([[0], stop[:-1]])[: len(stop)]
+        return cls(starts, ends, words.word_hashes(data, starts, ends, words.LOWER_CODES), text, first, stop)
+
+    def digests(self) -> np.ndarray:
+        return words.run_hashes(self.hashes, self.first, self.stop)
+
+    def short_hashes(self) -> np.ndarray:
+        return (self.hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def in_text(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Keys that are equal only within one text."""
+    return keys ^ words.mixed(text.astype(np.uint64))
 
 
 def text_units(documents: DataFrame) -> DataFrame:
-    """The units of each text: ``unit`` (numbered from 0), ``digest``, ``n_words``, ``start`` and ``end`` in characters, ``again`` (the text has it before)."""
+    """The units of each text: ``unit`` (numbered from 0), ``digest``, ``n_words`` and ``again`` (the text has it before)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in words.text_runs(batch.column("text")):
-                starts, ends, text = words.word_bounds(data, offsets)
-                breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
-                after = np.append(starts[1:], len(data))
-                last = SENTENCE_ENDS[data[ends - 1]] | (breaks[after] > breaks[ends]) | (np.append(text[1:], -1) != text)
-                stop = np.flatnonzero(last) + 1
-                first = np.concatenate([[0], stop[:-1]])[: len(stop)]
-                digest = words.run_hashes(words.word_hashes(data, starts, ends, words.LOWER_CODES), first, stop)
-                of_text = text[first]
+                units = Units.of(data, offsets)
+                digest, of_text = units.digests(), units.text[units.first]
                 again = np.ones(len(digest), bool)
-                again[np.unique(digest ^ words.mixed(of_text.astype(np.uint64)), return_index=True)[1]] = False
-                characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                origin = characters[offsets[of_text]]
+                again[np.unique(in_text(digest, of_text), return_index=True)[1]] = False
                 columns = {
                     "doc_id": batch.column("doc_id")[rows].take(pa.array(of_text)),
-                    "unit": pa.array((np.arange(len(first)) - np.searchsorted(of_text, of_text)).astype(np.int32)),
+                    "unit": pa.array((np.arange(len(digest)) - np.searchsorted(of_text, of_text)).astype(np.int32)),
                     "digest": pa.array(digest.view(np.int64)),
-                    "n_words": pa.array((stop - first).astype(np.int32)),
-                    "start": pa.array((characters[starts[first]] - origin).astype(np.int32)),
-                    "end": pa.array((characters[ends[stop - 1]] - origin).astype(np.int32)),
+                    "n_words": pa.array((units.stop - units.first).astype(np.int32)),
                     "again": pa.array(again),
                 }
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(cut, "doc_id long, unit int, digest long, n_words int, start int, end int, again boolean")
+    return documents.mapInArrow(cut, "doc_id long, unit int, digest long, n_words int, again boolean")
 
 
-def repeated_passages(documents: DataFrame, least_words: int = 25) -> DataFrame:
-    """Runs of units with at least ``least_words`` words that stand elsewhere before.
+def repeated_runs(documents: DataFrame, least_words: int) -> DataFrame:
+    """Runs of units that stand elsewhere before, with at least ``least_words`` words.
 
-    Returns ``doc_id``, ``start`` and ``end`` (characters, end exclusive),
-    ``n_words`` and ``first_doc_id``, the smallest id of a document that keeps one
-    of the units (the document itself if it repeats its own).
+    Returns ``doc_id``, the first and last unit (``unit``, ``last_unit``) with their
+    digests (``head``, ``tail``) and the documents that keep these (``head_id``,
+    ``tail_id``), and ``first_doc_id``, the smallest id that keeps a unit of the run.
     """
     units = written(text_units(documents), "passage-units")
-    keepers = units.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last")).where("first_doc_id < _last").drop("_last")
-    others = units.join(keepers, "digest").where("again or doc_id > first_doc_id")
-    own = units.where("again").withColumn("first_doc_id", F.col("doc_id"))
-    columns = ["doc_id", "unit", "n_words", "start", "end", "first_doc_id"]
+    keepers = units.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("_last")).where("keeper < _last").drop("_last")
+    others = units.join(keepers, "digest").where("again or doc_id > keeper")
+    own = units.where("again").withColumn("keeper", F.col("doc_id"))
+    columns = ["doc_id", "unit", "digest", "n_words", "keeper"]
     repeats = others.select(columns).union(own.select(columns)).groupBy("doc_id", "unit").agg(*[F.min(c).alias(c) for c in columns[2:]])
     run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
     runs = repeats.withColumn("_run", run).groupBy("doc_id", "_run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id")
+        F.min_by("digest", "unit").alias("head"), F.min_by("keeper", "unit").alias("head_id"),
+        F.max_by("digest", "unit").alias("tail"), F.max_by("keeper", "unit").alias("tail_id"),
+        F.min("unit").alias("unit"), F.max("unit").alias("last_unit"), F.sum("n_words").alias("_words"), F.min("keeper").alias("first_doc_id"),
     )
-    return runs.where(F.col("n_words") >= least_words).drop("_run")
+    return runs.where(F.col("_words") >= least_words).drop("_run", "_words")
 
 
-def without_repeats(documents: DataFrame, least_words: int = 25) -> DataFrame:
+def surroundings(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The words around units: ``before`` (backwards) and ``after``, as short hashes.
+
+    ``wanted`` has the ``keeper`` and ``digest`` of each unit, which are returned too.
+    """
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = np.arange(MOST_AROUND)
+        for batch in batches:
+            for rows, data, offsets in words.text_runs(batch.column("text")):
+                units = Units.of(data, offsets)
+                keys, at = np.unique(in_text(units.digests(), units.text[units.first]), return_index=True)
+                asked = batch.column("digests")[rows]
+                digest = asked.flatten().to_numpy()
+                text = np.repeat(np.arange(len(asked)), np.diff(asked.offsets.to_numpy()))
+                sought = in_text(digest.view(np.uint64), text)
+                there = np.isin(sought, keys)
+                digest, text, unit = digest[there], text[there], at[np.searchsorted(keys, sought[there])]
+                hashes = units.short_hashes()
+                found = []
+                for place in (units.first[unit][:, None] - 1 - steps, units.stop[unit][:, None] + steps):
+                    inside = (place >= 0) & (place < len(hashes))
+                    inside &= units.text[np.where(inside, place, 0)] == text[:, None]
+                    ends = np.concatenate([[0], np.cumsum(inside.sum(axis=1))])
+                    found.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[place[inside]])))
+                keeper = batch.column("doc_id")[rows].take(pa.array(text))
+                yield pa.RecordBatch.from_arrays([keeper, pa.array(digest), *found], ["keeper", "digest", "before", "after"])
+
+    asked = wanted.groupBy(F.col("keeper").alias("_id")).agg(F.collect_set("digest").alias("digests"))
+    texts = documents.join(asked, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "digests")
+    return texts.mapInArrow(look, "keeper long, digest long, before array<int>, after array<int>")
+
+
+def alike(mine: np.ndarray, other: list[int] | None) -> int:
+    """How many words two texts share from the start on."""
+    n = min(len(mine), len(other or ()))
+    differs = np.flatnonzero(mine[:n] != np.array(other[:n], np.int32)) if n else ()
+    return int(differs[0]) if len(differs) else n
+
+
+def passages(units: Units, digests: np.ndarray, hashes: np.ndarray, text: int, runs: list[dict]) -> Iterator[tuple[int, int, int]]:
+    """First word, end and keeper of the passage around each run of units that a text has."""
+    (low, high), (done, end) = np.searchsorted(units.text[units.first], [text, text + 1]), np.searchsorted(units.text, [text, text + 1])
+    for run in runs:
+        head, tail = low + run["unit"], low + run["last_unit"]
+        if tail >= high or (digests[head], digests[tail]) != (run["head"], run["tail"]):
+            continue
+        first, stop = units.first[head], units.stop[tail]
+        first -= alike(hashes[max(done, first - MOST_AROUND) : first][::-1], run["before"])
+        stop += alike(hashes[stop : min(end, stop + MOST_AROUND)], run["after"])
+        yield max(first, done), stop, run["first_doc_id"]
+        done = stop
+
+
+def without_repeats(documents: DataFrame, least_words: int = 25, least_run: int = 8) -> DataFrame:
     """The documents that lose a repeated passage, without it.
 
-    Returns ``doc_id``, ``text`` (what is left) and ``removed``: the ``start`` and
-    ``end`` of each removed passage in the original text, its ``n_words`` and
-    ``first_doc_id``.  Other documents stay as they are and give no row, as do
-    null and empty texts and rows without an id.  Rows that share an id count as
-    one document that keeps its passages in each of them.
+    A passage has at least ``least_words`` words, ``least_run`` of them in whole
+    lines or sentences that follow each other.  Returns ``doc_id``, ``text`` (what
+    is left) and ``removed``: the ``start`` and ``end`` of each removed passage in
+    the original text (characters, end exclusive), its ``n_words`` and
+    ``first_doc_id``, the smallest id of a document that keeps a part of it (the
+    document itself if it repeats its own).  Other documents stay as they are and
+    give no row, as do null and empty texts and rows without an id.  Rows that
+    share an id count as one document that keeps its passages in each of them.
     """
-    passages = repeated_passages(documents, least_words).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", "n_words", "first_doc_id"))).alias("removed")
-    )
+    texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
+    runs = written(repeated_runs(texts, least_run), "passage-runs")
+    edges = runs.select("doc_id", F.col("head_id").alias("keeper"), F.col("head").alias("digest")).union(runs.select("doc_id", "tail_id", "tail"))
+    wanted = edges.where("keeper < doc_id").select("keeper", "digest").distinct()
+    around = written(surroundings(texts, wanted).dropDuplicates(["keeper", "digest"]), "passage-surroundings")
+    for side, context in (("head", "before"), ("tail", "after")):
+        known = around.select(F.col("keeper").alias(f"{side}_id"), F.col("digest").alias(side), context)
+        runs = runs.join(known, [f"{side}_id", side], "left").withColumn(context, F.when(F.col(f"{side}_id") < F.col("doc_id"), F.col(context)))
+    of_document = runs.groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_list(F.struct("unit", "last_unit", "head", "tail", "first_doc_id", "before", "after"))).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("n_words", pa.int64()), ("first_doc_id", pa.int64())]))
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part, left = batch.slice(start, 500), []
-                for text, removed in zip(part.column("text").to_pylist(), part.column("removed").to_pylist()):
-                    ends = [0, *[x["end"] for x in removed]]
-                    starts = [*[x["start"] for x in removed], len(text)]
-                    left.append("".join(text[a:b] for a, b in zip(ends, starts)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(left, pa.string()), part.column("removed")], ["doc_id", "text", "removed"])
-
-    changed = documents.where("text is not null").join(passages, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "removed")
-    return changed.mapInArrow(cut, changed.schema)
+            for rows, data, offsets in words.text_runs(batch.column("text")):
+                units, ids, left, spans = Units.of(data, offsets), [], [], []
+                digests, hashes = units.digests().view(np.int64), units.short_hashes()
+                for k, (doc_id, found) in enumerate(zip(batch.column("doc_id")[rows].to_pylist(), batch.column("runs")[rows].to_pylist())):
+                    content = data[offsets[k] : offsets[k + 1]]
+                    characters = np.concatenate([[0], np.cumsum((content & 0xC0) != 0x80)])
+                    kept, removed, done = [], [], 0
+                    for first, stop, keeper in passages(units, digests, hashes, k, found):
+                        if stop - first >= least_words:
+                            start, end = units.starts[first] - offsets[k], units.ends[stop - 1] - offsets[k]
+                            kept.append(content[done:start])
+                            removed.append({"start": int(characters[start]), "end": int(characters[end]), "n_words": int(stop - first), "first_doc_id": keeper})
+                            done = end
+                    if removed:
+                        ids.append(doc_id)
+                        left.append(np.concatenate([*kept, content[done:]]).tobytes().decode())
+                        spans.append(removed)
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(left, pa.string()), pa.array(spans, kind)], ["doc_id", "text", "removed"])
+
+    changed = texts.join(of_document, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "runs")
+    return changed.mapInArrow(cut, "doc_id long, text string, removed array<struct<start: int, end: int, n_words: long, first_doc_id: long>>")

@@ -67,6 +67,20 @@ def test_repeated_passages_leave_the_first_and_fit_back(spark):
         assert row["text"][: cut["start"]] + passage + row["text"][cut["start"] :] == texts[i]
 
 
+def test_passages_inside_sentences_are_removed_whole(spark):
+    rng = random.Random(6)
+    own = lambda k, n: " ".join(f"word{k}x{j}" for j in range(n))
+    passage = " ".join(f"p{j}" + "." * (j in (17, 30)) for j in range(55))
+    texts = {k: f"{own(k, 40)} {passage} {own(-k, 40)}." for k in range(1, 9)}
+    texts |= {20: f"{own(20, 60)}. {' '.join(passage.split()[18:31])} {own(-20, 60)}.", 21: text(rng, 200)}
+    # Made-up clash: another text under an id that has the passage.
+    rows = repeated_passages.without_repeats(documents(spark, [*texts.items(), (5, "short.")])).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(2, 9))
+    for row in rows:
+        (cut,) = row["removed"]
+        assert texts[row["doc_id"]][cut["start"] : cut["end"]] == passage and cut["n_words"] == 55
+
+
 def test_leaks_are_found_inside_long_texts(spark):
     rng = random.Random(8)
     items = [(k, " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(400)}" for _ in range(25)), None if k % 2 else f"answer {k} is w{k} x{k} y{k}") for k in range(30)]
