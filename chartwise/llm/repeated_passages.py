@@ -25,6 +25,8 @@ from chartwise.llm.scratch import written
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 #: A run of units is followed into broken sentences for at most this many words on each side.
 MOST_AROUND = 64
+#: Units with a larger share of all units than one in this many are common: there are fewer than this many.
+COMMON = 10_000
 
 
 class Units(NamedTuple):
@@ -89,8 +91,13 @@ def repeated_runs(documents: DataFrame, least_words: int) -> DataFrame:
     ``tail_id``), and ``first_doc_id``, the smallest id that keeps a unit of the run.
     """
     units = written(text_units(documents), "passage-units")
-    keepers = units.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("_last")).where("keeper < _last").drop("_last")
-    others = units.join(keepers, "digest").where("again or doc_id > keeper")
+    keepers = units.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("_last"), F.count("*").alias("_n"))
+    keepers = written(keepers.where("keeper < _last").drop("_last"), "passage-keepers")
+    # Rows of a common unit stay where they are instead of meeting in one task.
+    is_common = F.col("_n") > units.count() / COMMON
+    common, rare = keepers.where(is_common).drop("_n"), keepers.where(~is_common).drop("_n")
+    rest = units.join(F.broadcast(common), "digest", "left_anti")
+    others = units.join(F.broadcast(common), "digest").unionByName(rest.join(rare, "digest")).where("again or doc_id > keeper")
     own = units.where("again").withColumn("keeper", F.col("doc_id"))
     columns = ["doc_id", "unit", "digest", "n_words", "keeper"]
     repeats = others.select(columns).union(own.select(columns)).groupBy("doc_id", "unit").agg(*[F.min(c).alias(c) for c in columns[2:]])
