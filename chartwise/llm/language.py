@@ -1,9 +1,9 @@
 """Language identification with character language models.
 
 One interpolated Kneser-Ney model of four letters is learned per language.
-The models share sorted arrays of packed letter sequences, so a text is scored
-under all languages with one binary search per letter.  The language with the
-lowest cross-entropy per letter wins.
+A model is a sorted array of packed letter sequences, so the distinct sequences of
+many texts are scored with one binary search each.  The language with the lowest
+cross-entropy per letter wins.
 """
 
 from __future__ import annotations
@@ -96,93 +96,142 @@ def sequence_counts(documents: DataFrame) -> DataFrame:
 
 
 @dataclass
-class LanguageModels:
-    """Models of all languages over common sorted keys.
+class LetterModel:
+    """The model of one language.
 
     ``tables[k]`` holds the sorted sequences of k letters and their log
-    probabilities, one column per language; ``backoffs[k]`` the sorted contexts
-    of these and the log weight they leave to the shorter sequence.
+    probabilities; ``backoffs[k]`` the sorted contexts of these and the log weight
+    they leave to the shorter sequence.
     """
 
-    languages: list[str]
     unseen: float
     tables: dict[int, tuple[np.ndarray, np.ndarray]]
     backoffs: dict[int, tuple[np.ndarray, np.ndarray]]
-    usual: np.ndarray
-    spread: np.ndarray
+
+    @classmethod
+    def of(cls, seen: dict[int, tuple[np.ndarray, np.ndarray]], unseen: float) -> LetterModel:
+        """A model from the kept sequences of each order and their discounted shares of their contexts.
+
+        What these shares leave of a context goes to the shorter sequences, so the
+        probabilities after each context add up to 1 whichever sequences are kept.
+        """
+        model = cls(unseen, {}, {})
+        for order in sorted(seen):
+            keys, share = seen[order]
+            contexts, place = np.unique(keys >> LETTER_BITS, return_inverse=True)
+            left = np.log(1 - np.bincount(place, weights=share))
+            shorter = model.log_probabilities(keys & np.uint64((1 << (16 * (order - 1))) - 1), order - 1)
+            model.backoffs[order] = contexts, left.astype(np.float32)
+            model.tables[order] = keys, np.log(share + np.exp(left[place] + shorter)).astype(np.float32)
+        return model
 
     def log_probabilities(self, packed: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Log probability of the last letter after the ones before it, per language."""
+        """Log probability of the last letter after the ones before it."""
         if order == 0:
-            return np.full((len(packed), len(self.languages)), self.unseen, np.float32)
+            return np.full(len(packed), self.unseen, np.float32)
+        mask = np.uint64((1 << (16 * (order - 1))) - 1)
+        if order not in self.tables:
+            return self.log_probabilities(packed & mask, order - 1)
         keys, values = self.tables[order]
         at = np.minimum(np.searchsorted(keys, packed), len(keys) - 1)
         out = values[at]
         missing = np.flatnonzero(keys[at] != packed)
         if len(missing):
-            shorter = packed[missing] & np.uint64((1 << (16 * (order - 1))) - 1)
-            out[missing] = self.left_over(packed[missing] >> LETTER_BITS, order) + self.log_probabilities(shorter, order - 1)
+            out[missing] = self.left_over(packed[missing] >> LETTER_BITS, order) + self.log_probabilities(packed[missing] & mask, order - 1)
         return out
 
     def left_over(self, contexts: np.ndarray, order: int) -> np.ndarray:
         keys, values = self.backoffs[order]
         at = np.minimum(np.searchsorted(keys, contexts), len(keys) - 1)
-        return np.where((keys[at] == contexts)[:, None], values[at], np.float32(0))
+        return np.where(keys[at] == contexts, values[at], np.float32(0))
 
 
-def kneser_ney(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
-    """Interpolated Kneser-Ney models from the counts of four-letter sequences of each language.
+@dataclass
+class LanguageModels:
+    """The model of each language, and mean (``usual``) and deviation (``spread``) of the surprise per letter in its texts."""
 
-    Shorter sequences count in how many longer ones they end, not how often they
-    occur.  The discount of each order is n1 / (n1 + 2 n2) of its counts.
-    """
-    languages = sorted(counts)
-    if not languages:
-        return LanguageModels([], 0.0, {}, {}, np.zeros(0), np.zeros(0))
-    by_order = {ORDER: {lang: counts[lang] for lang in languages}}
+    languages: list[str]
+    models: list[LetterModel]
+    usual: np.ndarray
+    spread: np.ndarray
+
+
+def all_orders(counts: DataFrame) -> DataFrame:
+    """Add the shorter sequences, counted by how many longer ones end in them, and the ``order`` of each."""
+    found = counts.select(F.lit(ORDER).alias("order"), "lang", "letters", "n")
+    longer = counts
     for order in range(ORDER - 1, 0, -1):
-        mask = np.uint64((1 << (16 * order)) - 1)
-        by_order[order] = {lang: np.unique(keys & mask, return_counts=True) for lang, (keys, _) in by_order[order + 1].items()}
-    letters = np.unique(np.concatenate([keys for keys, _ in by_order[1].values()]))
-    models = LanguageModels(languages, -float(np.log(len(letters) + 1)), {}, {}, np.zeros(len(languages)), np.zeros(len(languages)))
-    for order in range(1, ORDER + 1):
-        keys = np.unique(np.concatenate([k for k, _ in by_order[order].values()]))
-        contexts = np.unique(keys >> LETTER_BITS)
-        seen = np.zeros((len(keys), len(languages)))
-        left = np.zeros((len(contexts), len(languages)), np.float32)
-        for column, lang in enumerate(languages):
-            own, n = by_order[order][lang]
-            once, twice = np.count_nonzero(n == 1), np.count_nonzero(n == 2)
-            discount = once / (once + 2 * twice) if once and twice else 0.5
-            context = np.searchsorted(contexts, own >> LETTER_BITS)
-            total = np.bincount(context, weights=n, minlength=len(contexts))
-            kinds = np.bincount(context, minlength=len(contexts))
-            left[:, column] = np.log(np.where(total > 0, discount * kinds / np.maximum(total, 1), 1))
-            seen[np.searchsorted(keys, own), column] = (n - discount) / total[context]
-        models.backoffs[order] = contexts, left
-        shorter = models.log_probabilities(keys & np.uint64((1 << (16 * (order - 1))) - 1), order - 1)
-        models.tables[order] = keys, np.log(seen + np.exp(models.left_over(keys >> LETTER_BITS, order) + shorter)).astype(np.float32)
-    for column, lang in enumerate(languages):
-        own, n = counts[lang]
-        surprise = -models.log_probabilities(own)[:, column].astype(float)
-        models.usual[column] = np.average(surprise, weights=n)
-        models.spread[column] = np.sqrt(np.average((surprise - models.usual[column]) ** 2, weights=n))
-    return models
-
-
-def learn_languages(documents: DataFrame, most_sequences: int = 200_000, most_languages: int = 250) -> LanguageModels:
-    """Learn one model per ``lang`` from all texts that have one.
-
-    All texts are counted.  The models keep the ``most_sequences`` most frequent
-    sequences of each of the ``most_languages`` largest languages, which bounds
-    what every task loads.
+        ending = F.col("letters").bitwiseAND(F.lit((1 << (16 * order)) - 1))
+        longer = longer.groupBy("lang", ending.alias("letters")).agg(F.count("*").alias("n"))
+        found = found.union(longer.select(F.lit(order), "lang", "letters", "n"))
+    return found
+
+
+def discounted_shares(sequences: DataFrame, most: int) -> DataFrame:
+    """The share of each sequence in its context (``seen``), for about the ``most`` frequent ones per language and order.
+
+    The discount of each order is n1 / (n1 + 2 n2).  It and the contexts' totals
+    come from all sequences.  Equally frequent sequences are kept or left out
+    together; single letters are all kept.
+    """
+    frequencies = sequences.groupBy("order", "lang", "n").agg(F.count("*").alias("_kinds"))
+    down = Window.partitionBy("order", "lang").orderBy(F.desc("n"))
+    kept = (F.col("order") == 1) | (F.col("_rank") <= most)
+    once, twice = (F.coalesce(F.sum(F.when(F.col("n") == k, F.col("_kinds"))), F.lit(0)) for k in (1, 2))
+    rules = frequencies.withColumn("_rank", F.sum("_kinds").over(down)).groupBy("order", "lang").agg(
+        F.min(F.when(kept, F.col("n"))).alias("_least"), F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5).alias("_discount")
+    )
+    placed = sequences.withColumn("_context", F.shiftrightunsigned("letters", 16))
+    totals = placed.groupBy("order", "lang", "_context").agg(F.sum("n").alias("_total"))
+    frequent = placed.join(F.broadcast(rules), ["order", "lang"]).where("n >= _least")
+    share = (F.col("n") - F.col("_discount")) / F.col("_total")
+    return frequent.join(totals, ["order", "lang", "_context"]).select("order", "lang", "letters", share.alias("seen"))
+
+
+def surprise(counts: DataFrame, languages: list[str], models: list[LetterModel]) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and deviation of the surprise per letter, over all counted sequences of each language."""
+    broadcast = counts.sparkSession.sparkContext.broadcast(dict(zip(languages, models)))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = batch.column("lang").dictionary_encode()
+            of, packed, n = np.asarray(langs.indices), np.asarray(batch.column("letters")).view(np.uint64), np.asarray(batch.column("n"))
+            found = []
+            for k, lang in enumerate(langs.dictionary.to_pylist()):
+                own = of == k
+                nats = -broadcast.value[lang].log_probabilities(packed[own]).astype(float)
+                found.append({"lang": lang, "n": float(n[own].sum()), "nats": float(n[own] @ nats), "squares": float(n[own] @ nats**2)})
+            yield pa.RecordBatch.from_pylist(found, pa.schema([("lang", pa.string()), ("n", pa.float64()), ("nats", pa.float64()), ("squares", pa.float64())]))
+
+    sums = counts.select("lang", "letters", "n").mapInArrow(measure, "lang string, n double, nats double, squares double")
+    means = {r[0]: r[1:] for r in sums.groupBy("lang").agg(F.sum("nats") / F.sum("n"), F.sum("squares") / F.sum("n")).collect()}
+    usual, squares = np.array([means[lang] for lang in languages]).reshape(-1, 2).T
+    return usual, np.sqrt(np.maximum(squares - usual**2, 0))
+
+
+def learn_languages(documents: DataFrame, most_sequences: int = 200_000, most_in_all: int = 10_000_000) -> LanguageModels:
+    """Learn one interpolated Kneser-Ney model per ``lang`` from all texts that have one.
+
+    All sequences are counted, and all figures of the models come from these
+    counts.  What every task loads is bounded: a model stores the probabilities
+    of its ``most_sequences`` most frequent sequences of each length, or of fewer
+    if those of all languages would be more than ``most_in_all``.  The others
+    get theirs from shorter sequences.
     """
     counts = written(sequence_counts(documents), "language-counts")
-    largest = counts.groupBy("lang").agg(F.sum("n").alias("_n")).orderBy(F.desc("_n"), "lang").limit(most_languages).select("lang")
-    rank = Window.partitionBy("lang").orderBy(F.desc("n"), "letters")
-    kept = counts.join(largest, "lang").withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= most_sequences)
-    table = kept.select("lang", "letters", "n").toPandas()
-    return kneser_ney({lang: (rows["letters"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy()) for lang, rows in table.groupby("lang")})
+    languages = sorted(row[0] for row in counts.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModels([], [], np.zeros(0), np.zeros(0))
+    sequences = written(all_orders(counts), "language-sequences")
+    table = discounted_shares(sequences, min(most_sequences, most_in_all // len(languages))).toPandas()
+    unseen = -float(np.log(table.loc[table["order"] == 1, "letters"].nunique() + 1))
+    seen: dict[str, dict[int, tuple[np.ndarray, np.ndarray]]] = {lang: {} for lang in languages}
+    for (lang, order), rows in table.groupby(["lang", "order"]):
+        keys = rows["letters"].to_numpy(np.int64).view(np.uint64)
+        by_key = np.argsort(keys)
+        seen[lang][order] = keys[by_key], rows["seen"].to_numpy()[by_key]
+    models = [LetterModel.of(seen[lang], unseen) for lang in languages]
+    return LanguageModels(languages, models, *surprise(counts, languages, models))
 
 
 def identify_languages(documents: DataFrame, models: LanguageModels, margin: float = 1.0, deviations: float = 4.0) -> DataFrame:
@@ -211,7 +260,9 @@ def identify_languages(documents: DataFrame, models: LanguageModels, margin: flo
                 some = np.flatnonzero(letters)
                 if len(some) and known.languages:
                     first = np.searchsorted(text, some)
-                    entropy = -np.add.reduceat(known.log_probabilities(packed), first, axis=0, dtype=np.float64) / letters[some, None]
+                    distinct, place = np.unique(packed, return_inverse=True)
+                    sums = [np.add.reduceat(model.log_probabilities(distinct)[place], first, dtype=np.float64) for model in known.models]
+                    entropy = -np.stack(sums, axis=1) / letters[some, None]
                     best[some] = winner = entropy.argmin(axis=1)
                     lowest = entropy.min(axis=1)
                     weight = np.exp((lowest[:, None] - entropy) * np.minimum(letters[some], 20)[:, None])

@@ -74,3 +74,20 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in rows.values())
     untaught = identify_languages(documents(spark, new), learn_languages(documents(spark, [(1, text(rng, 9))], None)))
     assert {r["lang_pred"] for r in untaught.collect()} == {"und"}
+
+
+def test_languages_of_many_letters_keep_their_texts(spark):
+    rng = random.Random(3)
+    # Made-up text: random characters, so nearly every sequence is rare.
+    wide = [(k, "".join(chr(0x4E00 + int(3000 * rng.random() ** 3)) for _ in range(400))) for k in range(60)]
+    docs = documents(spark, wide, "zh").union(documents(spark, [(100 + k, text(rng, 80)) for k in range(20)]))
+    rows = identify_languages(docs, learn_languages(docs, most_sequences=300)).collect()
+    assert all(r["lang_pred"] == r["lang"] and not r["rejected"] for r in rows)
+
+
+def test_every_language_is_learned(spark):
+    # Made-up languages: each has five letters of its own.
+    own = lambda k: " ".join(chr(0x4E00 + 5 * k + j % 5) * 2 for j in range(20))
+    docs = spark.createDataFrame([(k, own(k), f"x{k}") for k in range(260)], "doc_id long, text string, lang string")
+    rows = identify_languages(docs, learn_languages(docs)).collect()
+    assert len(rows) == 260 and all(r["lang_pred"] == r["lang"] and not r["rejected"] for r in rows)
