@@ -5,8 +5,8 @@ also copied into the middle of lines.  Units are normalised (case and white
 space) and hashed, and the hashes are grouped over all documents.  The document
 with the smallest id keeps a unit.  A passage may begin and end inside a
 sentence, so a run of repeated units is followed word by word into the text
-around it as far as the document that keeps it goes on alike.  What repeats is
-removed if it has some length; common short sentences stay.
+around it as far as any earlier text goes on alike.  What repeats is removed if it
+has some length; common short sentences stay.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from chartwise.llm import words
 from chartwise.llm.scratch import written
 
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
-#: A run of units is followed into broken sentences for at most this many words on each side.
-MOST_AROUND = 64
+#: Runs of units are first followed for this many words on each side, then for four times as many each time.
+FIRST_AROUND = 8
+#: Tells what stands before a unit from what stands after it.
+BEFORE = np.uint64(0x5851F42D4C957F2D)
 #: Units with a larger share of all units than one in this many are common: there are fewer than this many.
 COMMON = 10_000
 
@@ -52,8 +54,9 @@ class Units(NamedTuple):
     def digests(self) -> np.ndarray:
         return words.run_hashes(self.hashes, self.first, self.stop)
 
-    def short_hashes(self) -> np.ndarray:
-        return (self.hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    def text_bounds(self, n_texts: int) -> np.ndarray:
+        """The first word of each text, and the end of the last."""
+        return np.searchsorted(self.text, np.arange(n_texts + 1))
 
 
 def in_text(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -83,85 +86,107 @@ def text_units(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(cut, "doc_id long, unit int, digest long, n_words int, again boolean")
 
 
-def repeated_runs(documents: DataFrame, least_words: int) -> DataFrame:
+def with_keepers(rows: DataFrame) -> DataFrame:
+    """The rows whose ``digest`` occurs again, with the smallest id that has it (``keeper``) and whether it is ``common``."""
+    keepers = written(rows.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("_n")).where("_n > 1"), "passage-keepers")
+    # Rows of a common digest stay where they are instead of meeting in one task.
+    found = keepers.select("digest", "keeper", (F.col("_n") > rows.count() / COMMON).alias("common"))
+    return spread_join(rows, found.where("common"), found.where("not common"))
+
+
+def spread_join(rows: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
+    """Join ``rows`` by ``digest`` with two tables, of which the first has few but common digests."""
+    rest = rows.join(F.broadcast(common), "digest", "left_anti")
+    return rows.join(F.broadcast(common), "digest").unionByName(rest.join(rare, "digest"))
+
+
+def repeated_runs(shared: DataFrame, least_words: int) -> DataFrame:
     """Runs of units that stand elsewhere before, with at least ``least_words`` words.
 
     Returns ``doc_id``, the first and last unit (``unit``, ``last_unit``) with their
-    digests (``head``, ``tail``) and the documents that keep these (``head_id``,
-    ``tail_id``), and ``first_doc_id``, the smallest id that keeps a unit of the run.
+    digests (``head``, ``tail``), and ``first_doc_id``, the smallest id that keeps a
+    unit of the run.
     """
-    units = written(text_units(documents), "passage-units")
-    keepers = units.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("_last"), F.count("*").alias("_n"))
-    keepers = written(keepers.where("keeper < _last").drop("_last"), "passage-keepers")
-    # Rows of a common unit stay where they are instead of meeting in one task.
-    is_common = F.col("_n") > units.count() / COMMON
-    common, rare = keepers.where(is_common).drop("_n"), keepers.where(~is_common).drop("_n")
-    rest = units.join(F.broadcast(common), "digest", "left_anti")
-    others = units.join(F.broadcast(common), "digest").unionByName(rest.join(rare, "digest")).where("again or doc_id > keeper")
-    own = units.where("again").withColumn("keeper", F.col("doc_id"))
-    columns = ["doc_id", "unit", "digest", "n_words", "keeper"]
-    repeats = others.select(columns).union(own.select(columns)).groupBy("doc_id", "unit").agg(*[F.min(c).alias(c) for c in columns[2:]])
+    columns = ["digest", "n_words", "keeper"]
+    repeats = shared.where("again or doc_id > keeper").groupBy("doc_id", "unit").agg(*[F.min(c).alias(c) for c in columns])
     run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
     runs = repeats.withColumn("_run", run).groupBy("doc_id", "_run").agg(
-        F.min_by("digest", "unit").alias("head"), F.min_by("keeper", "unit").alias("head_id"),
-        F.max_by("digest", "unit").alias("tail"), F.max_by("keeper", "unit").alias("tail_id"),
+        F.min_by("digest", "unit").alias("head"), F.max_by("digest", "unit").alias("tail"),
         F.min("unit").alias("unit"), F.max("unit").alias("last_unit"), F.sum("n_words").alias("_words"), F.min("keeper").alias("first_doc_id"),
     )
     return runs.where(F.col("_words") >= least_words).drop("_run", "_words")
 
 
-def surroundings(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words around units: ``before`` (backwards) and ``after``, as short hashes.
+def extended(documents: DataFrame, sides: DataFrame, low: int, high: int) -> DataFrame:
+    """Units together with the ``low`` + 1 to ``high`` words on one side of them.
 
-    ``wanted`` has the ``keeper`` and ``digest`` of each unit, which are returned too.
+    A ``side`` is twice the number of the unit, plus 1 for the words after it.
+    Returns ``doc_id``, ``copy`` (a hash of the text, as texts may share an id),
+    ``side``, ``length``, ``digest`` and ``again`` (the text has it before).
     """
 
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = np.arange(MOST_AROUND)
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in words.text_runs(batch.column("text")):
-                units = Units.of(data, offsets)
-                keys, at = np.unique(in_text(units.digests(), units.text[units.first]), return_index=True)
-                asked = batch.column("digests")[rows]
-                digest = asked.flatten().to_numpy()
-                text = np.repeat(np.arange(len(asked)), np.diff(asked.offsets.to_numpy()))
-                sought = in_text(digest.view(np.uint64), text)
-                there = np.isin(sought, keys)
-                digest, text, unit = digest[there], text[there], at[np.searchsorted(keys, sought[there])]
-                hashes = units.short_hashes()
-                found = []
-                for place in (units.first[unit][:, None] - 1 - steps, units.stop[unit][:, None] + steps):
-                    inside = (place >= 0) & (place < len(hashes))
-                    inside &= units.text[np.where(inside, place, 0)] == text[:, None]
-                    ends = np.concatenate([[0], np.cumsum(inside.sum(axis=1))])
-                    found.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[place[inside]])))
-                keeper = batch.column("doc_id")[rows].take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([keeper, pa.array(digest), *found], ["keeper", "digest", "before", "after"])
-
-    asked = wanted.groupBy(F.col("keeper").alias("_id")).agg(F.collect_set("digest").alias("digests"))
-    texts = documents.join(asked, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "digests")
-    return texts.mapInArrow(look, "keeper long, digest long, before array<int>, after array<int>")
-
-
-def alike(mine: np.ndarray, other: list[int] | None) -> int:
-    """How many words two texts share from the start on."""
-    n = min(len(mine), len(other or ()))
-    differs = np.flatnonzero(mine[:n] != np.array(other[:n], np.int32)) if n else ()
-    return int(differs[0]) if len(differs) else n
-
-
-def passages(units: Units, digests: np.ndarray, hashes: np.ndarray, text: int, runs: list[dict]) -> Iterator[tuple[int, int, int]]:
-    """First word, end and keeper of the passage around each run of units that a text has."""
-    (low, high), (done, end) = np.searchsorted(units.text[units.first], [text, text + 1]), np.searchsorted(units.text, [text, text + 1])
+                units, asked = Units.of(data, offsets), batch.column("sides")[rows]
+                bounds = units.text_bounds(len(asked))
+                first_unit = np.searchsorted(units.first, bounds)
+                side, text = asked.flatten().to_numpy(), np.repeat(np.arange(len(asked)), np.diff(asked.offsets.to_numpy()))
+                there = first_unit[text] + side // 2 < first_unit[text + 1]
+                side, text = side[there], text[there]
+                unit, after = first_unit[text] + side // 2, side % 2 == 1
+                room = np.where(after, bounds[text + 1] - units.stop[unit], units.first[unit] - bounds[text])
+                n = np.maximum(np.minimum(room, high) - low, 0)
+                row = np.repeat(np.arange(len(n)), n)
+                length = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) + low + 1
+                starts = units.first[unit[row]] - np.where(after[row], 0, length)
+                digest = words.run_hashes(units.hashes, starts, units.stop[unit[row]] + np.where(after[row], length, 0))
+                digest ^= np.where(after[row], np.uint64(0), BEFORE)
+                again = np.ones(len(digest), bool)
+                again[np.unique(in_text(digest, text[row]), return_index=True)[1]] = False
+                columns = {
+                    "doc_id": batch.column("doc_id")[rows].take(pa.array(text[row])),
+                    "copy": pa.array(words.run_hashes(units.hashes, bounds[:-1], bounds[1:]).view(np.int64)[text[row]]),
+                    "side": pa.array(side[row]), "length": pa.array(length.astype(np.int32)), "digest": pa.array(digest.view(np.int64)), "again": pa.array(again),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    asked = sides.groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_set("side")).alias("sides"))
+    texts = documents.join(asked, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "sides")
+    return texts.mapInArrow(extend, "doc_id long, copy long, side int, length int, digest long, again boolean")
+
+
+def reaches(documents: DataFrame, shared: DataFrame, runs: DataFrame) -> DataFrame:
+    """How many words around the ends of ``runs`` stand before in the same place of any text.
+
+    Every text that has the unit at an end is followed as long as another one goes
+    on alike.  Returns ``doc_id``, ``copy``, ``side`` and ``reach``.
+    """
+    ends = runs.select(F.col("head").alias("digest"), F.lit(0).alias("_after")).union(runs.select("tail", F.lit(1)))
+    wanted = written(ends.distinct(), "passage-ends")
+    common = F.broadcast(shared.where("common").select("digest").distinct())
+    places = spread_join(shared.select("doc_id", "unit", "digest"), wanted.join(common, "digest", "left_semi"), wanted.join(common, "digest", "left_anti"))
+    sides = places.select("doc_id", (2 * F.col("unit") + F.col("_after")).alias("side"))
+    low, high, found = 0, FIRST_AROUND, None
+    while True:
+        alike = with_keepers(written(extended(documents, sides, low, high), "passage-extended"))
+        reach = F.max(F.when(F.col("again") | (F.col("doc_id") > F.col("keeper")), F.col("length")))
+        followed = written(alike.groupBy("doc_id", "copy", "side").agg(reach.alias("reach"), F.max("length").alias("_shared")), "passage-reaches")
+        repeated = followed.where("reach is not null").drop("_shared")
+        found = repeated if found is None else found.union(repeated)
+        sides = followed.where(F.col("_shared") == high).select("doc_id", "side")
+        if sides.isEmpty():
+            return found
+        low, high = high, 4 * high
+
+
+def passages(units: Units, digests: np.ndarray, bounds: np.ndarray, runs: list[dict], reach: dict[int, int]) -> Iterator[tuple[int, int, int]]:
+    """First word, end and keeper of the passage around each run of units that the text between ``bounds`` has."""
+    low, high = np.searchsorted(units.first, bounds)
     for run in runs:
         head, tail = low + run["unit"], low + run["last_unit"]
-        if tail >= high or (digests[head], digests[tail]) != (run["head"], run["tail"]):
-            continue
-        first, stop = units.first[head], units.stop[tail]
-        first -= alike(hashes[max(done, first - MOST_AROUND) : first][::-1], run["before"])
-        stop += alike(hashes[stop : min(end, stop + MOST_AROUND)], run["after"])
-        yield max(first, done), stop, run["first_doc_id"]
-        done = stop
+        if tail < high and (digests[head], digests[tail]) == (run["head"], run["tail"]):
+            yield units.first[head] - reach.get(2 * run["unit"], 0), units.stop[tail] + reach.get(2 * run["last_unit"] + 1, 0), run["first_doc_id"]
 
 
 def without_repeats(documents: DataFrame, least_words: int = 25, least_run: int = 8) -> DataFrame:
@@ -177,27 +202,30 @@ def without_repeats(documents: DataFrame, least_words: int = 25, least_run: int
     share an id count as one document that keeps its passages in each of them.
     """
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    runs = written(repeated_runs(texts, least_run), "passage-runs")
-    edges = runs.select("doc_id", F.col("head_id").alias("keeper"), F.col("head").alias("digest")).union(runs.select("doc_id", "tail_id", "tail"))
-    wanted = edges.where("keeper < doc_id").select("keeper", "digest").distinct()
-    around = written(surroundings(texts, wanted).dropDuplicates(["keeper", "digest"]), "passage-surroundings")
-    for side, context in (("head", "before"), ("tail", "after")):
-        known = around.select(F.col("keeper").alias(f"{side}_id"), F.col("digest").alias(side), context)
-        runs = runs.join(known, [f"{side}_id", side], "left").withColumn(context, F.when(F.col(f"{side}_id") < F.col("doc_id"), F.col(context)))
-    of_document = runs.groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_list(F.struct("unit", "last_unit", "head", "tail", "first_doc_id", "before", "after"))).alias("runs"))
+    shared = written(with_keepers(written(text_units(texts), "passage-units")), "passage-shared")
+    runs = written(repeated_runs(shared, least_run), "passage-runs")
+    around = reaches(texts, shared, runs).groupBy("doc_id").agg(F.collect_list(F.struct("copy", "side", "reach")).alias("reaches"))
+    listed = runs.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("unit", "last_unit", "head", "tail", "first_doc_id"))).alias("runs"))
+    of_document = listed.join(around, "doc_id", "left").withColumnRenamed("doc_id", "_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("n_words", pa.int64()), ("first_doc_id", pa.int64())]))
         for batch in batches:
             for rows, data, offsets in words.text_runs(batch.column("text")):
                 units, ids, left, spans = Units.of(data, offsets), [], [], []
-                digests, hashes = units.digests().view(np.int64), units.short_hashes()
-                for k, (doc_id, found) in enumerate(zip(batch.column("doc_id")[rows].to_pylist(), batch.column("runs")[rows].to_pylist())):
+                digests, bounds = units.digests().view(np.int64), units.text_bounds(len(offsets) - 1)
+                copies = words.run_hashes(units.hashes, bounds[:-1], bounds[1:]).view(np.int64)
+                for k, (doc_id, found, around) in enumerate(zip(*[batch.column(c)[rows].to_pylist() for c in ("doc_id", "runs", "reaches")])):
+                    reach: dict[int, int] = {}
+                    for x in around or ():
+                        if x["copy"] == copies[k]:
+                            reach[x["side"]] = max(x["reach"], reach.get(x["side"], 0))
                     content = data[offsets[k] : offsets[k + 1]]
                     characters = np.concatenate([[0], np.cumsum((content & 0xC0) != 0x80)])
-                    kept, removed, done = [], [], 0
-                    for first, stop, keeper in passages(units, digests, hashes, k, found):
-                        if stop - first >= least_words:
+                    kept, removed, done, cut_to = [], [], 0, 0
+                    for first, stop, keeper in passages(units, digests, bounds[k : k + 2], found, reach):
+                        if stop - first >= least_words and stop > cut_to:
+                            first, cut_to = max(first, cut_to), stop
                             start, end = units.starts[first] - offsets[k], units.ends[stop - 1] - offsets[k]
                             kept.append(content[done:start])
                             removed.append({"start": int(characters[start]), "end": int(characters[end]), "n_words": int(stop - first), "first_doc_id": keeper})
@@ -208,5 +236,5 @@ def without_repeats(documents: DataFrame, least_words: int = 25, least_run: int
                         spans.append(removed)
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(left, pa.string()), pa.array(spans, kind)], ["doc_id", "text", "removed"])
 
-    changed = texts.join(of_document, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "runs")
+    changed = texts.join(of_document, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "runs", "reaches")
     return changed.mapInArrow(cut, "doc_id long, text string, removed array<struct<start: int, end: int, n_words: long, first_doc_id: long>>")

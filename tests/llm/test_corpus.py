@@ -89,6 +89,22 @@ def test_leaks_are_found_inside_long_texts(spark):
     found = leaked_items(documents(spark, texts), spark.createDataFrame([*items, (99, None, None)], "item_id long, question string, answer string"))
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(k, k) for k in range(20)]
 
+def test_passages_are_followed_in_every_earlier_text_to_their_ends(spark):
+    own = lambda k, n: " ".join(f"word{k}x{j}" for j in range(n))
+    sentence = own("s", 12) + "."
+    short, long = (f"{own(x, n)} end. {sentence} {own(x + 'b', n)}" for x, n in (("p", 20), ("q", 150)))
+    twice = f"{own('t', 20)}. {own('u', 12)}. {own('v', 20)}"
+    # Made-up texts: the sentence alone stands in the first one.
+    texts = {5: f"{own(5, 30)}. {sentence} {own(6, 30)}."}
+    texts |= {k: f"{own(k, 40)} {short if k < 300 else long} {own(-k, 40)}." for k in (100, 200, 300, 400)}
+    texts[500] = f"{own(500, 40)} {twice} {own(501, 40)} {twice} {own(502, 40)}."
+    rows = {r["doc_id"]: r for r in repeated_passages.without_repeats(documents(spark, list(texts.items()))).collect()}
+    assert set(rows) == {200, 400, 500}
+    for i, passage in ((200, short), (400, long), (500, twice)):
+        (cut,) = rows[i]["removed"]
+        assert texts[i][cut["start"] : cut["end"]] == passage
+
+
 
 def test_captures_meet_the_lists_of_their_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
