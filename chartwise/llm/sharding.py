@@ -1,9 +1,10 @@
 """Balanced shards that keep linked documents together.
 
 Balanced label propagation: a document's label is its shard.  Linked documents
-are dealt out evenly at first.  In each round they ask to move to the shard
-where most of their neighbours are, and as many may move as the quota of that
-shard has room for, until nobody moves.  Documents without neighbours have no
+are dealt out evenly at first, link after link, so that only links at the border
+of two shards are parts.  In each round these ask to move to the shard where most
+of their neighbours are, and as many may move as the quota of that shard has
+room for, until nobody moves.  Documents without neighbours have no
 wish; they fill the shards up, so that all hold equally many rows.
 
 Documents of one link are alike, so the rounds work on counts per link and
@@ -38,6 +39,22 @@ def long_array(values: list[int]) -> Column:
     return F.array(*[F.lit(v).cast("long") for v in values])
 
 
+def dealt(links: DataFrame, shards: int) -> DataFrame:
+    """Lay the links (``_link`` with ``_size`` documents) one after another and cut them into equal shards.
+
+    Returns the documents ``n`` per ``_link`` and ``shard``.
+    """
+    total = links.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
+    ends = list(accumulate(total // shards + (shard < total % shards) for shard in range(shards)))
+    keyed = links.withColumns({"_all": F.lit(0), "_key": prefix_sums.random_key("_link", seed=2)})
+    totals = prefix_sums.range_totals(keyed, "_all", "_key", "_size")
+    placed = prefix_sums.with_sum_before(keyed, totals, "_all", "_key", "_size", ["_link"], "_start").withColumn("_end", F.col("_start") + F.col("_size"))
+    first, last = (F.size(F.filter(long_array(ends), lambda end: end <= place)) for place in (F.col("_start"), F.col("_end") - 1))
+    cells = placed.withColumn("shard", F.explode(F.sequence(first, last)))
+    low, high = (F.get(long_array(bounds), F.col("shard")) for bounds in ([0, *ends[:-1]], ends))
+    return cells.select("_link", "shard", (F.least("_end", high) - F.greatest("_start", low)).alias("n")).where("n > 0")
+
+
 def propagate(cells: DataFrame, quotas: list[int]) -> DataFrame:
     """Move linked documents towards their neighbours until no move is granted.
 
@@ -75,7 +92,8 @@ def balanced_shards(documents: DataFrame, shards: int = 40, seed: int = 9) -> Da
     differ by one at most.
 
     Documents with equal texts are linked.  A group larger than a shard fills
-    whole shards.  A null text counts as no bytes and links with nothing;
+    whole shards.  If all shards are full of linked documents, a link at the border
+    of two shards may stay parted.  A null text counts as no bytes and links with nothing;
     repeated rows are separate, linked documents; no rows give no rows.  The
     same input gives the same shards.
     """
@@ -89,16 +107,15 @@ def balanced_shards(documents: DataFrame, shards: int = 40, seed: int = 9) -> Da
     )
     total = rows.count()
     quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
-    shared = rows.where("_link is not null").groupBy("_link").agg(F.count("*").alias("_size")).where("_size > 1")
+    shared = written(rows.where("_link is not null").groupBy("_link").agg(F.count("*").alias("_size")).where("_size > 1"), "shard-sizes")
     marked = written(rows.join(shared, "_link", "left"), "shard-links")
-    linked = marked.where("_size > 1").withColumn("_all", F.lit(0))
-    dealt = numbered(linked, "_all", "_place").groupBy("_link", (F.col("_place") % shards).cast("int").alias("shard")).agg(F.count("*").alias("n"))
-    cells = propagate(written(dealt, "shard-cells"), quotas)
+    linked = marked.where("_size > 1")
+    cells = propagate(written(dealt(shared, shards), "shard-cells"), quotas)
 
     within = Window.partitionBy("_link").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = cells.withColumn("_end", F.sum("n").over(within)).select(F.col("_link").alias("_of"), "shard", "_end", (F.col("_end") - F.col("n")).alias("_start"))
     inside = (F.col("_link") == F.col("_of")) & (F.col("_place") >= F.col("_start")) & (F.col("_place") < F.col("_end"))
-    together = numbered(linked.drop("_all"), "_link", "_place").join(spans, inside)
+    together = numbered(linked, "_link", "_place").join(spans, inside)
 
     free_ends = list(accumulate(quota - load for quota, load in zip(quotas, loads(cells, shards))))
     alone = numbered(marked.where("_size is null").withColumn("_all", F.lit(0)), "_all", "_place")

@@ -54,6 +54,14 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert Counter((r["doc_id"], r["size"]) for r in rows) == Counter((i, len((t or "").encode()) + 16) for i, t in texts)
 
 
+def test_shards_without_single_documents_keep_copies_together(spark):
+    docs = documents(spark, [(k, f"text {k % 400}") for k in range(800)])
+    together = defaultdict(set)
+    for r in sharding.balanced_shards(docs, shards=8).collect():
+        together[r["text_crc32"]].add(r["shard"])
+    assert len(together) == 400 and all(len(x) == 1 for x in together.values())
+
+
 def test_repeated_passages_leave_the_first_and_fit_back(spark):
     rng = random.Random(7)
     passage = text(rng, 60) + "."
@@ -81,14 +89,6 @@ def test_passages_inside_sentences_are_removed_whole(spark):
         assert texts[row["doc_id"]][cut["start"] : cut["end"]] == passage and cut["n_words"] == 55
 
 
-def test_leaks_are_found_inside_long_texts(spark):
-    rng = random.Random(8)
-    items = [(k, " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(400)}" for _ in range(25)), None if k % 2 else f"answer {k} is w{k} x{k} y{k}") for k in range(30)]
-    whole = lambda k: f"{items[k][1]} {items[k][2] or ''}"
-    texts = [(k, f"{text(rng, 700)} {whole(k).upper()} {text(rng, 700)}") for k in range(20)] + [(100, items[2][1]), (101, " ".join(whole(3).split()[::-1])), (102, None), (103, ""), (5, whole(5))]
-    found = leaked_items(documents(spark, texts), spark.createDataFrame([*items, (99, None, None)], "item_id long, question string, answer string"))
-    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(k, k) for k in range(20)]
-
 def test_passages_are_followed_in_every_earlier_text_to_their_ends(spark):
     own = lambda k, n: " ".join(f"word{k}x{j}" for j in range(n))
     sentence = own("s", 12) + "."
@@ -105,6 +105,14 @@ def test_passages_are_followed_in_every_earlier_text_to_their_ends(spark):
         assert texts[i][cut["start"] : cut["end"]] == passage
 
 
+def test_leaks_are_found_inside_long_texts(spark):
+    rng = random.Random(8)
+    items = [(k, " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(400)}" for _ in range(25)), None if k % 2 else f"answer {k} is w{k} x{k} y{k}") for k in range(30)]
+    whole = lambda k: f"{items[k][1]} {items[k][2] or ''}"
+    texts = [(k, f"{text(rng, 700)} {whole(k).upper()} {text(rng, 700)}") for k in range(20)] + [(100, items[2][1]), (101, " ".join(whole(3).split()[::-1])), (102, None), (103, ""), (5, whole(5))]
+    found = leaked_items(documents(spark, texts), spark.createDataFrame([*items, (99, None, None)], "item_id long, question string, answer string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(k, k) for k in range(20)]
+
 
 def test_captures_meet_the_lists_of_their_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
