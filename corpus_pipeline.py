@@ -38,9 +38,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
-    leaks = written(leaked_items(docs, benchmark_items(spark, sf_dir)), "benchmark-leaks")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain an item of the benchmark.
+
+    Rows that share an id are dropped together; rows without an id go by their text.
+    """
+    of_text = F.concat(F.lit("text "), F.sha2(F.col("text").cast("binary"), 256))
+    keyed = docs.withColumn("_key", F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), of_text))
+    leaks = written(leaked_items(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark_items(spark, sf_dir)), "benchmark-leaks")
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -114,6 +114,13 @@ def test_leaks_are_found_inside_long_texts(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(k, k) for k in range(20)]
 
 
+def test_leaks_without_an_id_are_dropped(spark, sf0001):
+    item = next(r["text"] for r in spark.read.parquet(f"{sf0001}/benchmark.parquet").orderBy("item_id").collect() if len((r["text"] or "").split()) > 9)
+    docs = documents(spark, [(None, f"some words {item} more words"), (None, "a clean text"), (None, None), (1, item), (2, "another clean text")])
+    kept = corpus_pipeline.without_benchmark(spark, docs, sf0001).collect()
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in kept))) == sorted(map(str, [(None, "a clean text"), (None, None), (2, "another clean text")]))
+
+
 def test_captures_meet_the_lists_of_their_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("spam", "Bad.example", "add", day(5)), ("spam", "bad.example", "remove", day(10)), ("spam", "bad.example", "add", day(20)), ("ads", "example", "add", day(8)), ("spam", None, "add", day(1))]
