@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.llm import language, licenses, mixing, quality, secret_scan, sharding
+from chartwise.llm import chat_format, language, licenses, mixing, quality, secret_scan, sharding, source_audit, vector_clusters
 from chartwise.llm.decontamination import leaked_items
 from chartwise.llm.near_duplicates import near_duplicate_groups
 from chartwise.llm.repeated_passages import without_repeats
@@ -78,3 +78,34 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in each document."""
     return licenses.find_licenses(table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings."""
+    found = vector_clusters.cluster_vectors(table(spark, data_dir, "embeddings"))
+    centroid = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the words of each source differ from its language and from other sources."""
+    return source_audit.audit_sources(table(spark, data_dir, "documents"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: digests of all turns and of the text trained on."""
+    chats = chat_format.format_chats(turns)
+    read = chats.withColumns({"turns": chat_format.read_turns(F.col("formatted")), "loss": chat_format.trained_text(F.col("pieces"))})
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+
+    def digest(text: Column) -> Column:
+        return F.sha2(text.cast("binary"), 256)
+
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        digest(F.array_join(lines, "")).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        digest(F.col("loss")).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
