@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from chartwise import schemas
 from chartwise.operators import joins
 from chartwise.operators.graph import connected_components
-from chartwise.plans import analytics, approximate, deliveries, exports, prediction, quality, questions, reports
+from chartwise.operators.influence import shared_weights, weighted_pagerank
+from chartwise.plans import analytics, approximate, careers, deliveries, exports, level_shifts, prediction, quality, questions, reports
 from chartwise.session import fresh_path, result_path
 from chartwise.sources import sinks
 from chartwise.sources import csv as csv_sources
@@ -215,6 +216,22 @@ def missing_chart_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.missing_chart_lists(load_tables(spark, data_dir).charts, read_chart_lines(spark, data_dir))
 
 
+def song_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and chart, the share of songs still listed after a number of days."""
+    return careers.song_survival(load_tables(spark, data_dir).charts)
+
+
+def overlapping_runs(spark: SparkSession, data_dir: str, max_gap: int = 7) -> DataFrame:
+    """Songs of one artist that are listed at the same time in one country."""
+    t = load_tables(spark, data_dir)
+    return careers.overlapping_runs(t.charts, t.song_artists, max_gap=max_gap)
+
+
+def stream_level_shifts(spark: SparkSession, data_dir: str, min_days: int = 7, penalty: float = 2) -> DataFrame:
+    """Stretches of days between which a country's daily top200 streams change their level."""
+    return level_shifts.stream_level_shifts(load_tables(spark, data_dir).charts, min_days=min_days, penalty=penalty)
+
+
 def daily_country_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top200 streams per day and country with the Global share."""
     return analytics.daily_country_streams(load_tables(spark, data_dir).charts)
@@ -568,6 +585,14 @@ def artist_collaboration_components(spark: SparkSession, data_dir: str) -> DataF
     return connected_components(links, node="artist_id", via="song_id")
 
 
+def artist_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing artists by how central they are in the network of shared songs."""
+    t = load_tables(spark, data_dir)
+    links = joins.existing_artist_links(t.song_artists, t.artists)
+    ranks = weighted_pagerank(links.select("artist_id"), shared_weights(links))
+    return ranks.withColumnRenamed("node", "artist_id")
+
+
 def forecast_country_streams(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
     """Each country's daily top200 streams for the next ``horizon`` days, and for the last ones as a check."""
     return prediction.forecast_country_streams(load_tables(spark, data_dir).charts, horizon)
