@@ -20,7 +20,7 @@ from chartwise import schemas
 from chartwise.operators import joins
 from chartwise.operators.graph import connected_components
 from chartwise.operators.influence import shared_weights, weighted_pagerank
-from chartwise.plans import analytics, approximate, careers, deliveries, exports, level_shifts, prediction, quality, questions, reports
+from chartwise.plans import analytics, approximate, by_song, careers, deliveries, distinct_songs, exports, level_shifts, prediction, quality, questions, reports, together
 from chartwise.session import fresh_path, result_path
 from chartwise.sources import sinks
 from chartwise.sources import csv as csv_sources
@@ -227,6 +227,11 @@ def overlapping_runs(spark: SparkSession, data_dir: str, max_gap: int = 7) -> Da
     return careers.overlapping_runs(t.charts, t.song_artists, max_gap=max_gap)
 
 
+def songs_listed_together(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Sets of songs that are in at least ``min_share`` of a chart's top tens together."""
+    return together.songs_listed_together(load_tables(spark, data_dir).charts, min_share=min_share)
+
+
 def stream_level_shifts(spark: SparkSession, data_dir: str, min_days: int = 7, penalty: float = 2) -> DataFrame:
     """Stretches of days between which a country's daily top200 streams change their level."""
     return level_shifts.stream_level_shifts(load_tables(spark, data_dir).charts, min_days=min_days, penalty=penalty)
@@ -461,6 +466,14 @@ def partitioned_charts_export(spark: SparkSession, data_dir: str, out_dir: str |
     return exports.partitioned_export(charts, _out(spark, "partitioned_charts_export", out_dir))
 
 
+def charts_by_song(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 64) -> DataFrame:
+    """Store charts and the song-to-artist bridge by song, as tables ``charts_by_song`` and ``song_artists_by_song``."""
+    t = load_tables(spark, data_dir)
+    out = _out(spark, "charts_by_song", out_dir)
+    by_song.store_by_song(t.song_artists, "song_artists_by_song", f"{out}/song_artists", buckets)
+    return by_song.store_by_song(t.charts, "charts_by_song", f"{out}/charts", buckets)
+
+
 def chart_report_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet", escape: str = '"') -> DataFrame:
     """Run the six chart questions over one load of the tables and save each answer.
 
@@ -563,6 +576,13 @@ def approx_distinct_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_distinct_songs(load_tables(spark, data_dir).charts)
 
 
+def distinct_songs_any_period(spark: SparkSession, data_dir: str, months: int = 12, out_dir: str | None = None) -> DataFrame:
+    """Different songs of each country's last ``months`` months, from stored daily summaries."""
+    path = f"{out_dir}/summaries" if out_dir is not None else fresh_path(spark, "distinct_songs_any_period")
+    distinct_songs.add_days(load_tables(spark, data_dir).charts, path)
+    return distinct_songs.distinct_songs_by_month(distinct_songs.stored_summaries(spark, path), months)
+
+
 def approx_stream_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of streams per country, year and band."""
     return approximate.approx_stream_quantiles(load_tables(spark, data_dir).charts)
