@@ -23,8 +23,6 @@ from chartwise.llm import words
 from chartwise.llm.scratch import written
 
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
-#: Runs of units are first followed for this many words on each side, then for four times as many each time.
-FIRST_AROUND = 8
 #: Tells what stands before a unit from what stands after it.
 BEFORE = np.uint64(0x5851F42D4C957F2D)
 #: Units with a larger share of all units than one in this many are common: there are fewer than this many.
@@ -86,9 +84,13 @@ def text_units(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(cut, "doc_id long, unit int, digest long, n_words int, again boolean")
 
 
-def with_keepers(rows: DataFrame) -> DataFrame:
-    """The rows whose ``digest`` occurs again, with the smallest id that has it (``keeper``) and whether it is ``common``."""
-    keepers = written(rows.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("_n")).where("_n > 1"), "passage-keepers")
+def with_keepers(rows: DataFrame, asked: str = "true") -> DataFrame:
+    """The rows whose ``digest`` occurs again, with the smallest id that has it (``keeper``) and whether it is ``common``.
+
+    Digests of which no row is ``asked`` for are left out.
+    """
+    digests = rows.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("_n"), F.bool_or(F.expr(asked)).alias("_asked"))
+    keepers = written(digests.where("_n > 1 and _asked").drop("_asked"), "passage-keepers")
     # Rows of a common digest stay where they are instead of meeting in one task.
     found = keepers.select("digest", "keeper", (F.col("_n") > rows.count() / COMMON).alias("common"))
     return spread_join(rows, found.where("common"), found.where("not common"))
@@ -117,28 +119,36 @@ def repeated_runs(shared: DataFrame, least_words: int) -> DataFrame:
     return runs.where(F.col("_words") >= least_words).drop("_run", "_words")
 
 
-def extended(documents: DataFrame, sides: DataFrame, low: int, high: int) -> DataFrame:
-    """Units together with the ``low`` + 1 to ``high`` words on one side of them.
+def extended(documents: DataFrame, sides: DataFrame) -> DataFrame:
+    """Units together with some of the words on one side of them.
 
-    A ``side`` is twice the number of the unit, plus 1 for the words after it.
-    Returns ``doc_id``, ``copy`` (a hash of the text, as texts may share an id),
-    ``side``, ``length``, ``digest`` and ``again`` (the text has it before).
+    A ``side`` is twice the number of the unit, plus 1 for the words after it; a
+    text tries ``low`` + ``step``, ``low`` + 2 ``step``, ... words, ``tries`` numbers in
+    all.  ``asked`` tells whether a run of the text ends there.  Returns these columns
+    with ``doc_id``, ``copy`` (a hash of the text, as texts may share an id), ``k`` (the
+    number of steps), ``digest`` and ``again`` (the text has it before).  With steps
+    of several words there is also a row for ``k`` = 0, without a digest.
     """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in words.text_runs(batch.column("text")):
-                units, asked = Units.of(data, offsets), batch.column("sides")[rows]
-                bounds = units.text_bounds(len(asked))
+                units, listed = Units.of(data, offsets), batch.column("sides")[rows]
+                bounds = units.text_bounds(len(listed))
                 first_unit = np.searchsorted(units.first, bounds)
-                side, text = asked.flatten().to_numpy(), np.repeat(np.arange(len(asked)), np.diff(asked.offsets.to_numpy()))
-                there = first_unit[text] + side // 2 < first_unit[text + 1]
-                side, text = side[there], text[there]
+                side, low, step, tries, asked = (field.to_numpy(zero_copy_only=False) for field in listed.flatten().flatten())
+                text = np.repeat(np.arange(len(listed)), np.diff(listed.offsets.to_numpy()))
+                # Texts of one id may ask differently; the last of equal places is the one that asks.
+                place = np.stack([text, side, low])
+                there = np.append((place[:, 1:] != place[:, :-1]).any(axis=0), True)[: len(side)] & (first_unit[text] + side // 2 < first_unit[text + 1])
+                side, low, step, tries, asked, text = (x[there] for x in (side, low, step, tries, asked, text))
                 unit, after = first_unit[text] + side // 2, side % 2 == 1
                 room = np.where(after, bounds[text + 1] - units.stop[unit], units.first[unit] - bounds[text])
-                n = np.maximum(np.minimum(room, high) - low, 0)
-                row = np.repeat(np.arange(len(n)), n)
-                length = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) + low + 1
+                row = np.repeat(np.arange(len(side)), tries + 1)
+                k = np.arange(len(row)) - np.repeat(np.cumsum(tries + 1) - tries - 1, tries + 1)
+                length = low[row] + k * step[row]
+                fits = (length <= room[row]) & ((k > 0) | (step[row] > 1))
+                row, k, length = row[fits], k[fits], length[fits]
                 starts = units.first[unit[row]] - np.where(after[row], 0, length)
                 digest = words.run_hashes(units.hashes, starts, units.stop[unit[row]] + np.where(after[row], length, 0))
                 digest ^= np.where(after[row], np.uint64(0), BEFORE)
@@ -147,37 +157,62 @@ def extended(documents: DataFrame, sides: DataFrame, low: int, high: int) -> Dat
                 columns = {
                     "doc_id": batch.column("doc_id")[rows].take(pa.array(text[row])),
                     "copy": pa.array(words.run_hashes(units.hashes, bounds[:-1], bounds[1:]).view(np.int64)[text[row]]),
-                    "side": pa.array(side[row]), "length": pa.array(length.astype(np.int32)), "digest": pa.array(digest.view(np.int64)), "again": pa.array(again),
+                    **{name: pa.array(x[row]) for name, x in (("side", side), ("low", low), ("step", step), ("tries", tries), ("asked", asked))},
+                    "k": pa.array(k.astype(np.int32)), "digest": pa.array(digest.view(np.int64), mask=k == 0), "again": pa.array(again),
                 }
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    asked = sides.groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_set("side")).alias("sides"))
-    texts = documents.join(asked, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "sides")
-    return texts.mapInArrow(extend, "doc_id long, copy long, side int, length int, digest long, again boolean")
+    listed = sides.groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_set(F.struct("side", "low", "step", "tries", "asked"))).alias("sides"))
+    texts = documents.join(listed, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "sides")
+    return texts.mapInArrow(extend, "doc_id long, copy long, side int, low int, step int, tries int, asked boolean, k int, digest long, again boolean")
+
+
+def next_sides(followed: DataFrame) -> DataFrame:
+    """Where to look next, given the last shared step (``shared``) of each side.
+
+    Sides that are still shared at their last step go on in larger steps.  Others lie
+    between two steps and are followed there in smaller ones.  So is the first
+    text of every larger agreement, since shorter ones may end at it.
+    """
+    further = followed.where("tries != 3 and shared = tries").selectExpr(
+        "doc_id", "side", "low + shared * step AS low", "IF(tries = 1, step, 4 * step) AS step", "4 AS tries", "asked AND earlier = shared AS asked"
+    )
+    between = followed.where("step > 1").withColumn("at", F.explode(F.sequence(F.lit(0), "shared"))).where("(at = shared AND at < 4) OR array_contains(first, at + 1)")
+    return further.union(between.selectExpr("doc_id", "side", "low + at * step", "step div 4", "3", "asked AND earlier = at")).withColumn("step", F.col("step").cast("int"))
 
 
 def reaches(documents: DataFrame, shared: DataFrame, runs: DataFrame) -> DataFrame:
     """How many words around the ends of ``runs`` stand before in the same place of any text.
 
-    Every text that has the unit at an end is followed as long as another one goes
-    on alike.  Returns ``doc_id``, ``copy``, ``side`` and ``reach``.
+    Every text that has the unit at an end is followed as long as it agrees with a
+    text whose run ends there: copies that go on alike among themselves are left
+    alone.  Lengths are tried in growing steps and then narrowed down, so a long
+    agreement costs a few rows instead of one per word.  Returns ``doc_id``,
+    ``copy``, ``side`` and ``reach``.
     """
-    ends = runs.select(F.col("head").alias("digest"), F.lit(0).alias("_after")).union(runs.select("tail", F.lit(1)))
-    wanted = written(ends.distinct(), "passage-ends")
+    own = [runs.select("doc_id", (2 * F.col(unit) + after).alias("side"), F.col(digest).alias("digest"), F.lit(after).alias("_after")) for unit, digest, after in (("unit", "head", 0), ("last_unit", "tail", 1))]
+    ends = written(own[0].union(own[1]), "passage-ends")
+    wanted = ends.select("digest", "_after").distinct()
     common = F.broadcast(shared.where("common").select("digest").distinct())
     places = spread_join(shared.select("doc_id", "unit", "digest"), wanted.join(common, "digest", "left_semi"), wanted.join(common, "digest", "left_anti"))
-    sides = places.select("doc_id", (2 * F.col("unit") + F.col("_after")).alias("side"))
-    low, high, found = 0, FIRST_AROUND, None
+    held = places.select("doc_id", (2 * F.col("unit") + F.col("_after")).alias("side"), F.lit(False).alias("asked"))
+    sides = held.union(ends.select("doc_id", "side", F.lit(True))).selectExpr("doc_id", "side", "0 AS low", "1 AS step", "1 AS tries", "asked")
+    key, found = ["doc_id", "copy", "side", "low", "step", "tries", "asked"], None
     while True:
-        alike = with_keepers(written(extended(documents, sides, low, high), "passage-extended"))
-        reach = F.max(F.when(F.col("again") | (F.col("doc_id") > F.col("keeper")), F.col("length")))
-        followed = written(alike.groupBy("doc_id", "copy", "side").agg(reach.alias("reach"), F.max("length").alias("_shared")), "passage-reaches")
-        repeated = followed.where("reach is not null").drop("_shared")
+        tried = written(extended(documents, sides), "passage-extended")
+        alike = with_keepers(tried.where("k > 0"), "asked").select(*key, "k", F.expr("again OR doc_id > keeper").alias("_earlier"))
+        both = alike.union(tried.where("k = 0").select(*key, "k", F.lit(True)))
+        followed = written(
+            both.groupBy(*key).agg(
+                F.max("k").alias("shared"), F.coalesce(F.max(F.when(F.col("_earlier"), F.col("k"))), F.lit(0)).alias("earlier"), F.collect_set(F.when(~F.col("_earlier"), F.col("k"))).alias("first")
+            ),
+            "passage-reaches",
+        )
+        repeated = followed.where("asked AND earlier > 0").select("doc_id", "copy", "side", (F.col("low") + F.col("earlier") * F.col("step")).alias("reach"))
         found = repeated if found is None else found.union(repeated)
-        sides = followed.where(F.col("_shared") == high).select("doc_id", "side")
+        sides = next_sides(followed)
         if sides.isEmpty():
             return found
-        low, high = high, 4 * high
 
 
 def passages(units: Units, digests: np.ndarray, bounds: np.ndarray, runs: list[dict], reach: dict[int, int]) -> Iterator[tuple[int, int, int]]:

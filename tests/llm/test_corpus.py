@@ -147,3 +147,59 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     assert rows.columns == [*docs.columns, "shard", "slot"]
     assert 0.4 * docs.count() <= rows.select("doc_id").distinct().count() <= docs.count()
     assert rows.select("doc_id", "text").exceptAll(docs.select("doc_id", "text")).select("doc_id").distinct().join(docs, "doc_id", "left_anti").count() == 0
+
+
+def plain_repeats(texts, least_words=25, least_run=8):
+    """Words of each text in runs of repeated sentences, and around them as far as an earlier place goes on alike."""
+    found, places = {}, defaultdict(list)
+
+    def agreement(sentence, words, at, step):
+        longest = 0
+        for other, there in places[sentence]:
+            n = 0
+            while 0 <= at + n * step < len(words) and 0 <= there[step] + n * step < len(other) and words[at + n * step] == other[there[step] + n * step]:
+                n += 1
+            longest = max(longest, n)
+        return longest
+
+    for i, content in sorted(texts.items()):
+        words = content.lower().split()
+        cuts = sorted({0, len(words), *[k + 1 for k, word in enumerate(words) if word[-1] in ".!?"]})
+        found[i], run = set(), []
+        for a, b in [*zip(cuts, cuts[1:]), (len(words), len(words))]:
+            sentence = tuple(words[a:b])
+            if sentence and places[sentence]:
+                run.append((a, b, agreement(sentence, words, a - 1, -1), agreement(sentence, words, b, 1)))
+            elif run:
+                start, stop = run[0][0], run[-1][1]
+                low, high = start - run[0][2], stop + run[-1][3]
+                if stop - start >= least_run and high - low >= least_words:
+                    found[i].update(range(low, high))
+                run = []
+            if sentence:
+                places[sentence].append((words, {-1: a - 1, 1: b}))
+    return found
+
+
+def test_passages_equal_a_comparison_of_all_texts(spark):
+    # Made-up texts: pieces of a few passages, cut anywhere, between words of their own.
+    rng = random.Random(12)
+    passages = [[f"p{k}w{j}" + "." * (rng.random() < 0.12) for j in range(rng.choice([40, 90, 260]))] for k in range(5)]
+    texts = {}
+    for k in range(1, 60):
+        found = [f"own{k}x{j}" for j in range(rng.randint(3, 20))]
+        for n in range(rng.randint(1, 3)):
+            passage = rng.choice(passages)
+            start = rng.randrange(len(passage) - 20)
+            found += passage[start : start + rng.randint(15, 200)] + [f"own{k}y{n}x{j}" for j in range(rng.randint(2, 20))]
+        texts[k] = " ".join(found)
+    rows = {r["doc_id"]: r["removed"] for r in repeated_passages.without_repeats(documents(spark, list(texts.items()))).collect()}
+    n_found = 0
+    for k, expected in plain_repeats(texts).items():
+        starts = [0]
+        for word in texts[k].split():
+            starts.append(starts[-1] + len(word) + 1)
+        got = {at for cut in rows.get(k, []) for at in range(starts.index(cut["start"]), starts.index(cut["end"] + 1))}
+        assert got == expected, k
+        n_found += len(got)
+    assert n_found > 2000
