@@ -113,15 +113,16 @@ def _listed(listed: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, *words.word_bounds(data, np.array([0, len(data)]))[:2]
 
 
-def references(measures: DataFrame, most_languages: int = 250) -> tuple[np.ndarray, np.ndarray]:
+def references(measures: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The average histograms of the texts of each language that pass the base rules."""
     good = measures.where("lang is not null and not base_failed")
     means = []
     for name, size in (("characters", KINDS), ("common", len(set(COMMON_WORDS)) + 1)):
         total = F.aggregate(name, F.lit(0), lambda a, b: a + b)
         means += [F.avg(F.get(name, F.lit(k)) / total).alias(f"{name}_{k}") for k in range(size)]
-    rows = good.groupBy("lang").agg(F.count("*").alias("_n"), *means).orderBy(F.desc("_n"), "lang").limit(most_languages).collect()
-    table = np.array([[x or 0.0 for x in row[2:]] for row in rows]).reshape(len(rows), len(means))
+    # About a hundred numbers per language.
+    rows = good.groupBy("lang").agg(*means).collect()
+    table = np.array([[x or 0.0 for x in row[1:]] for row in rows]).reshape(len(rows), len(means))
     return table[:, :KINDS], table[:, KINDS:]
 
 
@@ -144,8 +145,8 @@ def judge_quality(
     Returns one row per row of ``documents``: ``doc_id``, ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (fewer than
     ``least_words`` words, or more than ``most_repeated`` % of them in repeated
-    runs of three), the distances ``character_distance`` and ``word_distance`` from
-    the nearest language, and ``kept``.  A distance counts against a text with at
+    runs of three), ``kept``, and the distances ``character_distance`` and
+    ``word_distance`` from the nearest language.  A distance counts against a text with at
     least ``least_characters`` characters or ``least_common`` words; that of the
     common words may be larger by what chance does in a text of that length.
 
@@ -161,10 +162,13 @@ def judge_quality(
         counts = np.asarray(histogram.flatten()).reshape(len(histogram), reference.shape[1])
         return counts.sum(axis=1), jensen_shannon(counts, reference).min(axis=1, initial=1.0) if len(reference) else np.zeros(len(counts))
 
+    # Each text is compared with all languages, so many of these mean fewer texts at a time.
+    at_once = max(5000 // max(len(characters), 5), 1)
+
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
+            for start in range(0, whole.num_rows, at_once):
+                batch = whole.slice(start, at_once)
                 n_characters, of_characters = nearest(batch.column("characters"), characters)
                 n_common, of_words = nearest(batch.column("common"), common)
                 odd = (of_characters > character_distance) & (n_characters >= least_characters)
@@ -172,10 +176,10 @@ def judge_quality(
                 kept = ~odd & ~np.asarray(batch.column("base_failed").to_numpy(zero_copy_only=False), bool)
                 names = [x for x in batch.schema.names if x not in ("lang", "characters", "common")]
                 yield pa.RecordBatch.from_arrays(
-                    [*[batch.column(x) for x in names], pa.array(of_characters), pa.array(of_words), pa.array(kept)],
-                    [*names, "character_distance", "word_distance", "kept"],
+                    [*[batch.column(x) for x in names], pa.array(kept), pa.array(of_characters), pa.array(of_words)],
+                    [*names, "kept", "character_distance", "word_distance"],
                 )
 
     plain = measures.drop("lang", "characters", "common").schema
     kinds = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in plain)
-    return measures.mapInArrow(decide, f"{kinds}, character_distance double, word_distance double, kept boolean")
+    return measures.mapInArrow(decide, f"{kinds}, kept boolean, character_distance double, word_distance double")

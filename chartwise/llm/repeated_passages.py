@@ -198,6 +198,7 @@ def reaches(documents: DataFrame, shared: DataFrame, runs: DataFrame) -> DataFra
     held = places.select("doc_id", (2 * F.col("unit") + F.col("_after")).alias("side"), F.lit(False).alias("asked"))
     sides = held.union(ends.select("doc_id", "side", F.lit(True))).selectExpr("doc_id", "side", "0 AS low", "1 AS step", "1 AS tries", "asked")
     key, found = ["doc_id", "copy", "side", "low", "step", "tries", "asked"], None
+    n_texts = documents.count()
     while True:
         tried = written(extended(documents, sides), "passage-extended")
         alike = with_keepers(tried.where("k > 0"), "asked").select(*key, "k", F.expr("again OR doc_id > keeper").alias("_earlier"))
@@ -211,8 +212,13 @@ def reaches(documents: DataFrame, shared: DataFrame, runs: DataFrame) -> DataFra
         repeated = followed.where("asked AND earlier > 0").select("doc_id", "copy", "side", (F.col("low") + F.col("earlier") * F.col("step")).alias("reach"))
         found = repeated if found is None else found.union(repeated)
         sides = next_sides(followed)
-        if sides.isEmpty():
+        followed_texts = sides.select("doc_id").distinct()
+        n_followed = followed_texts.count()
+        if n_followed == 0:
             return found
+        if 2 * n_followed < n_texts:
+            # Further rounds shuffle only the texts that they still need.
+            documents, n_texts = written(documents.join(followed_texts, "doc_id", "left_semi"), "passage-texts"), n_followed
 
 
 def passages(units: Units, digests: np.ndarray, bounds: np.ndarray, runs: list[dict], reach: dict[int, int]) -> Iterator[tuple[int, int, int]]:

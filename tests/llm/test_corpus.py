@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from chartwise.llm import language, licenses, mixing, near_duplicates, quality, repeated_passages, secret_scan, sharding
+from chartwise.llm import decontamination, language, licenses, mixing, near_duplicates, quality, repeated_passages, secret_scan, sharding
 from chartwise.llm.decontamination import leaked_items
 from chartwise.llm.url_lists import check_captures
 from tests.llm.made_up import documents, odd_texts, text
@@ -203,3 +206,56 @@ def test_passages_equal_a_comparison_of_all_texts(spark):
         assert got == expected, k
         n_found += len(got)
     assert n_found > 2000
+
+
+def plain_leaks(texts, items, least=0.8):
+    """BM25 scores of all texts, short enough to be one passage, and all items."""
+    split = lambda content: re.findall(r"[a-z0-9]+", (content or "").lower())
+    questions = {k: (split(question), split(answer)) for k, question, answer in items}
+    whole = {k: q + a for k, (q, a) in questions.items() if q + a}
+    often = Counter(word for words in whole.values() for word in set(words))
+    mean = sum(map(len, whole.values())) / len(whole)
+    runs = lambda words: {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+    found = set()
+    for k, words in whole.items():
+        rarity = lambda word: math.log(1 + (len(whole) - often[word] + 0.5) / (often[word] + 0.5))
+        weights = {word: rarity(word) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(words) / mean)) for word, n in Counter(words).items()}
+        question, answer = questions[k] if questions[k][1] else (words[: len(words) // 2], words[len(words) // 2 :])
+        for i, content in texts:
+            passage = split(content)
+            score = sum(weight for word, weight in weights.items() if word in passage) / sum(weights.values())
+            shares = [[run in runs(passage) for run in runs(part)] for part in (question, answer)]
+            if score >= least and sum(map(sum, shares)) >= least * sum(map(len, shares)) and all(sum(x) >= len(x) / 2 for x in shares):
+                found.add((i, k))
+    return found
+
+
+def test_leaks_equal_the_scores_of_all_pairs_in_any_order(spark, monkeypatch):
+    # Made-up items over few words, and texts that hold them with some words changed.
+    rng = random.Random(21)
+    say = lambda n: [f"{rng.choice('abcde')}{int(40 * rng.random() ** 2)}" for _ in range(n)]
+    items = [(k, " ".join(say(rng.randint(20, 40))), " ".join(say(12)) if k % 2 else None) for k in range(150)]
+    texts = []
+    for k in range(150):
+        words = f"{items[k][1]} {items[k][2] or ''}".split()
+        at = rng.randrange(len(words))
+        words[at : at + rng.randrange(7)] = say(rng.randrange(4))
+        texts.append((k, " ".join(say(20) + words + say(20))))
+    expected = plain_leaks(texts, items)
+    assert 50 < len(expected) < 150
+    docs, schema = documents(spark, texts), "item_id long, question string, answer string"
+    pairs = lambda listed: {(r["doc_id"], r["item_id"]) for r in leaked_items(docs, spark.createDataFrame(listed, schema)).collect()}
+    assert pairs(items) == expected
+    # Several indexes share their weights.
+    monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", 40)
+    assert {(i, -k) for i, k in pairs([(-k, question, answer) for k, question, answer in items])} == expected
+
+
+def test_quality_of_many_languages_and_its_columns(spark):
+    # Made-up languages: each is written with its own share of capitals and digits.
+    rng = random.Random(13)
+    docs = spark.createDataFrame([(k, " ".join(rng.choice(["WORD", "12345", "of", "stone", "é東"]) + str(rng.randrange(99)) for _ in range(80)), f"x{k % 260}") for k in range(520)], "doc_id long, text string, lang string")
+    found = quality.judge_quality(docs)
+    assert found.columns[:8] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    assert len(quality.references(quality.measured(docs).withColumn("base_failed", F.lit(False)))[0]) == 260
+    assert found.count() == 520
