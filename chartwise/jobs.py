@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chartwise import schemas
 from chartwise.operators import joins
+from chartwise.operators.communities import modularity_communities
 from chartwise.operators.graph import connected_components
 from chartwise.operators.influence import shared_weights, weighted_pagerank
 from chartwise.plans import analytics, approximate, by_song, careers, deliveries, distinct_songs, exports, level_shifts, prediction, quality, questions, reports, together
@@ -613,6 +614,14 @@ def artist_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.withColumnRenamed("node", "artist_id")
 
 
+def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing artists in close circles that often share songs."""
+    t = load_tables(spark, data_dir)
+    links = joins.existing_artist_links(t.song_artists, t.artists)
+    found = modularity_communities(links.select("artist_id"), shared_weights(links))
+    return found.withColumnRenamed("node", "artist_id")
+
+
 def forecast_country_streams(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
     """Each country's daily top200 streams for the next ``horizon`` days, and for the last ones as a check."""
     return prediction.forecast_country_streams(load_tables(spark, data_dir).charts, horizon)

@@ -14,9 +14,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwise.sources.sinks import materialize
+from chartwise.sources.sinks import stored
 
-#: Rounds between two checkpoints: lineage stays short, and a lost executor repeats few rounds.
+#: Rounds between two stored results: lineage stays short, and a lost executor repeats few rounds.
 STORED_EVERY = 5
 
 
@@ -46,9 +46,9 @@ def weighted_pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.8
     nodes.  Returns ``node``, ``partners`` and ``influence``.
     """
     (name,) = nodes.columns
-    nodes = materialize(nodes.select(F.col(name).alias("node")).distinct())
-    weights = materialize(weights)
-    about = materialize(weights.groupBy("node").agg(F.count(F.lit(1)).alias("partners"), F.sum("weight").alias("total")))
+    nodes = stored(nodes.select(F.col(name).alias("node")).distinct(), "influence-nodes")
+    weights = stored(weights, "influence-weights")
+    about = stored(weights.groupBy("node").agg(F.count(F.lit(1)).alias("partners"), F.sum("weight").alias("total")), "influence-partners")
     n, linked = nodes.count(), about.count()
     # What every node has for itself, lone nodes' gifts included.
     base = (1 - damping) / (n - damping * (n - linked)) if n else 0.0
@@ -65,6 +65,6 @@ def weighted_pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.8
         ranks = summed.select("node", "total", (mix * (passed - F.col("before")) + F.col("before")).alias("now"), F.col("now").alias("before"))
         mix = 2 / (2 - damping**2) if done == 1 else 4 / (4 - damping**2 * mix)
         if done % STORED_EVERY == 0:
-            ranks = materialize(ranks)
+            ranks = stored(ranks, "influence-rounds")
     found = ranks.select("node", "now").join(about, "node")
     return nodes.join(found, "node", "left").select("node", F.coalesce("partners", F.lit(0)).alias("partners"), F.coalesce("now", F.lit(base)).alias("influence"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartwise.session import ensure_checkpoint_dir
+from chartwise.session import ensure_checkpoint_dir, fresh_path
 
 # CSV dialect for answers: quotes doubled inside quoted fields, no trimming of
 # leading or trailing spaces (titles keep their padding), NULL as an empty
@@ -36,6 +36,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared one and read it back.
+
+    For results that many rounds build on: Spark plans each round by the size of the
+    files, while a checkpoint keeps the estimate of its query, which grows with every join.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite", escape: str = '"') -> None:
     """Write ``df`` as CSV in parallel, with ``escape`` before quotes inside quoted fields."""
     (
