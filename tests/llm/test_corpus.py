@@ -259,3 +259,20 @@ def test_quality_of_many_languages_and_its_columns(spark):
     assert found.columns[:8] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     assert len(quality.references(quality.measured(docs).withColumn("base_failed", F.lit(False)))[0]) == 260
     assert found.count() == 520
+
+
+def test_mixing_stage_meets_targets_without_ids(spark, sf0001):
+    # Made-up rows: none has an id, and columns are named like those that the stage uses itself.
+    rng = random.Random(5)
+    rows = [(None if k % 2 else 7, text(rng, rng.randint(1, 30)), "ab"[k % 3 == 0], "k", k, "c") for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _mixed string, _copies int, row string")
+    kept = corpus_pipeline.mixed(spark, docs, sf0001)
+    assert kept.columns == docs.columns
+    taken, sizes = Counter(), Counter()
+    for row in kept.collect():
+        assert tuple(row) == rows[row["_copies"]]
+        taken[row["source"]] += len(row["text"].split())
+    for row in rows:
+        sizes[row[2]] += len(row[1].split())
+    total = sum(sizes.values())
+    assert abs(taken["a"] - total / 3) <= 30 and abs(taken["b"] - 2 * total / 3) <= 30
