@@ -8,7 +8,7 @@ tables without rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.llm.decontamination import leaked_items
@@ -37,25 +37,33 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return once.union(again).select(docs.columns).union(docs.where("doc_id is null"))
 
 
+def row_key() -> Column:
+    """The id of a row together with a hash of its text, which tells apart rows that share an id or have none."""
+    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+
+
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark.
 
     Rows that share an id are dropped together; rows without an id go by their text.
     """
     of_text = F.concat(F.lit("text "), F.sha2(F.col("text").cast("binary"), 256))
-    keyed = docs.withColumn("_key", F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), of_text))
-    leaks = written(leaked_items(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark_items(spark, sf_dir)), "benchmark-leaks")
-    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
+    key = F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), of_text)
+    leaks = written(leaked_items(docs.select(key.alias("doc_id"), "text"), benchmark_items(spark, sf_dir)), "benchmark-leaks")
+    found = leaks.select(F.col("doc_id").alias("_leaked")).distinct()
+    return docs.join(found, key == found["_leaked"], "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources have their target weights.
 
-    Rows that share an id, or have none, are repeated equally often.
+    Rows with equal id and text are repeated equally often.
     """
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    copies = mix_sources(docs.select(row_key().alias("doc_id"), "text", "source"))
+    copies = copies.groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
+    taken = docs.join(copies, row_key() == copies["_mixed"])
+    # The list of copies is spread without a column of its own, which could clash with one of the documents.
+    return taken.select(F.explode(F.array_repeat(F.struct(*[docs[c] for c in docs.columns]), copies["_copies"])).alias("row")).select("row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
