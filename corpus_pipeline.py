@@ -28,27 +28,28 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Rows are told apart by a number of their own: different texts that share an id
+    or have none all stay, and of equal texts one stays.  Texts without words stay.
     """
-    groups = near_duplicate_groups(docs)
-    kept = groups.groupBy("doc_id").agg(F.min("kept").alias("_kept"), F.count("*").alias("_rows")).where("_kept and doc_id is not null")
-    found = docs.join(kept, "doc_id")
-    once, again = found.where("_rows = 1"), found.where("_rows > 1").dropDuplicates(["doc_id"])
-    return once.union(again).select(docs.columns).union(docs.where("doc_id is null"))
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    order = F.struct(F.col("doc.doc_id").isNull().alias("none"), "doc.doc_id", F.xxhash64("doc").alias("hash"), "row")
+    named = groups.join(rows.select(F.col("row").alias("doc_id"), order.alias("order")), "doc_id")
+    first = named.groupBy("component_id").agg(F.min("order").alias("order")).select("order.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
-def row_key() -> Column:
-    """The id of a row together with a hash of its text, which tells apart rows that share an id or have none."""
-    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+def row_key(docs: DataFrame) -> Column:
+    """The id of a row together with a hash of all its columns, which tells apart rows that share an id or have none."""
+    return F.struct(docs["doc_id"].alias("id"), F.xxhash64(*[docs[c] for c in docs.columns]).alias("all"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark.
 
-    Rows that share an id are dropped together; rows without an id go by their text.
+    A document is known by its text, so others that share its id stay.
     """
-    of_text = F.concat(F.lit("text "), F.sha2(F.col("text").cast("binary"), 256))
-    key = F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), of_text)
+    key = F.sha2(F.col("text").cast("binary"), 256)
     leaks = written(leaked_items(docs.select(key.alias("doc_id"), "text"), benchmark_items(spark, sf_dir)), "benchmark-leaks")
     found = leaks.select(F.col("doc_id").alias("_leaked")).distinct()
     return docs.join(found, key == found["_leaked"], "left_anti")
@@ -57,23 +58,22 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources have their target weights.
 
-    Rows with equal id and text are repeated equally often.
+    Rows that are equal in all columns are repeated equally often.
     """
-    copies = mix_sources(docs.select(row_key().alias("doc_id"), "text", "source"))
+    copies = mix_sources(docs.select(row_key(docs).alias("doc_id"), "text", "source"))
     copies = copies.groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, row_key() == copies["_mixed"])
+    taken = docs.join(copies, row_key(docs) == copies["_mixed"])
     # The list of copies is spread without a column of its own, which could clash with one of the documents.
     return taken.select(F.explode(F.array_repeat(F.struct(*[docs[c] for c in docs.columns]), copies["_copies"])).alias("row")).select("row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the ``shard`` and ``slot`` of each document, copies of a text together."""
-    places = balanced_shards(docs).withColumnsRenamed({"doc_id": "_id", "size": "_size", "text_crc32": "_crc32"})
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    keyed = docs.drop("shard", "slot").withColumns({"_of_size": F.octet_length(text) + 16, "_of_crc32": F.crc32(text)})
-    texts = keyed.dropDuplicates(["doc_id", "_of_size", "_of_crc32"])
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_of_size") == F.col("_size")) & (F.col("_of_crc32") == F.col("_crc32"))
-    return places.join(texts, same).select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")
+    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    places = balanced_shards(docs.select(row_key(docs).alias("doc_id"), "text")).select("doc_id", "shard", "slot")
+    # The mix repeats rows: each different one is joined once, with all its places.
+    rows = docs.select(row_key(docs).alias("doc_id"), F.struct(*[docs[c] for c in columns]).alias("doc")).dropDuplicates(["doc_id"])
+    return places.join(rows, "doc_id").select("doc.*", "shard", "slot")
 
 
 STAGES = [
