@@ -77,8 +77,9 @@ def heavy_hitter_songs(charts: DataFrame, share: tuple[int, int] = (1, 100)) ->
 def sample_rows(charts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A Bernoulli sample of a Parquet table: every row kept independently with ``fraction``.
 
-    A hash of the seed and the row's place in its file decides, so the same seed
-    and files give the same sample however Spark splits the files.
+    A hash of the seed, the file's name and size and the row's place in it decides, so
+    the same seed and files give the same sample in any folder and however Spark
+    splits the files.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index"), F.lit(1 << 53))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.file_size", "_metadata.row_index"), F.lit(1 << 53))
     return charts.where(draw < F.lit(int(fraction * (1 << 53))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -89,6 +90,14 @@ def test_sample_does_not_depend_on_file_splits(spark, sf001):
     assert len(samples) == 1 and len(samples.pop()) > 0
 
 
+def test_sample_does_not_depend_on_the_folder(spark, sf0001, out_dir):
+    shutil.copy(os.path.join(sf0001, "charts.parquet"), out_dir)
+    here, there = (
+        approximate.sample_rows(spark.read.parquet(os.path.join(folder, "charts.parquet")), fraction=0.05).collect() for folder in (sf0001, out_dir)
+    )
+    assert here and sorted(map(str, here)) == sorted(map(str, there))
+
+
 def _union_find_components(pairs):
     parent = {}
 
