@@ -194,10 +194,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     """
     summary = written(summaries(documents, shingle_words), "near-duplicate-sets")
     named = summary.where("doc_id is not null and n_shingles > 0")
-    classes = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
+    # Written first: a join that shares the shuffle of the grouping would gather all copies of a text in one task.
+    classes = written(named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id")), "near-duplicate-representatives")
     members = written(named.select("doc_id", "set_a", "set_b").join(classes, ["set_a", "set_b"]).select("doc_id", "class_id").distinct(), "near-duplicate-classes")
     keys = (
-        named.join(classes, ["set_a", "set_b"]).where(F.col("doc_id") == F.col("class_id"))
+        named.withColumnRenamed("doc_id", "class_id").join(classes, ["class_id", "set_a", "set_b"])
         .select("class_id", F.explode("bands").alias("band"))
     )
     shared = keys.groupBy("band").agg(F.min("class_id").alias("_first"), F.max("class_id").alias("_last")).where("_first < _last").select("band")
