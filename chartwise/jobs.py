@@ -22,6 +22,7 @@ from chartwise.operators.communities import modularity_communities
 from chartwise.operators.graph import connected_components
 from chartwise.operators.influence import shared_weights, weighted_pagerank
 from chartwise.plans import analytics, approximate, by_song, careers, deliveries, distinct_songs, exports, level_shifts, prediction, quality, questions, reports, together
+from chartwise.plans import similar_careers as career_search
 from chartwise.session import fresh_path, result_path
 from chartwise.sources import sinks
 from chartwise.sources import csv as csv_sources
@@ -228,6 +229,11 @@ def overlapping_runs(spark: SparkSession, data_dir: str, max_gap: int = 7) -> Da
     return careers.overlapping_runs(t.charts, t.song_artists, max_gap=max_gap)
 
 
+def similar_careers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` songs whose top200 careers looked most like each song's, week by week."""
+    return career_search.similar_careers(load_tables(spark, data_dir).charts, k=k)
+
+
 def songs_listed_together(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Sets of songs that are in at least ``min_share`` of a chart's top tens together."""
     return together.songs_listed_together(load_tables(spark, data_dir).charts, min_share=min_share)
