@@ -215,18 +215,19 @@ def learn_languages(documents: DataFrame, most_sequences: int = 200_000, most_in
     All sequences are counted, and all figures of the models come from these
     counts.  What every task loads is bounded: a model stores the probabilities
     of its ``most_sequences`` most frequent sequences of each length, or of fewer
-    if those of all languages would be more than ``most_in_all``.  The others
-    get theirs from shorter sequences.
+    if those of all languages and lengths would be more than ``most_in_all``.  The
+    others get theirs from shorter sequences.
     """
     counts = written(sequence_counts(documents), "language-counts")
     languages = sorted(row[0] for row in counts.select("lang").distinct().collect())
     if not languages:
         return LanguageModels([], [], np.zeros(0), np.zeros(0))
     sequences = written(all_orders(counts), "language-sequences")
-    table = discounted_shares(sequences, min(most_sequences, most_in_all // len(languages))).toPandas()
+    most = min(most_sequences, most_in_all // (len(languages) * (ORDER - 1)))
+    table = discounted_shares(sequences, most).toArrow().to_pandas(strings_to_categorical=True)
     unseen = -float(np.log(table.loc[table["order"] == 1, "letters"].nunique() + 1))
     seen: dict[str, dict[int, tuple[np.ndarray, np.ndarray]]] = {lang: {} for lang in languages}
-    for (lang, order), rows in table.groupby(["lang", "order"]):
+    for (lang, order), rows in table.groupby(["lang", "order"], observed=True):
         keys = rows["letters"].to_numpy(np.int64).view(np.uint64)
         by_key = np.argsort(keys)
         seen[lang][order] = keys[by_key], rows["seen"].to_numpy()[by_key]

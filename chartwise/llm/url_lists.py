@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 ADDED, REMOVED = "add", "remove"
 
+#: Fetch times of one host are compared with its listed intervals in periods of this many seconds.
+PERIOD = 7 * 86_400
+
 
 def url_host(url: str) -> Column:
     """The host of an absolute URL in small letters, without user, port and final dot; null if there is none."""
@@ -26,6 +29,10 @@ def domains_of(host: str) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, k, F.size(parts)), "."))
 
 
+def period(moment: str) -> Column:
+    return F.floor(F.unix_seconds(moment) / PERIOD)
+
+
 def validity(entries: DataFrame) -> DataFrame:
     """The intervals in which each list held each domain: ``since`` inclusive, ``until`` exclusive or null.
 
@@ -51,14 +58,17 @@ def check_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     domain or a time are left out; repeated entries count once.  Repeated
     captures get equal results.
 
-    Hosts meet the lists once each, not once per capture, so neither a host with
-    a third of all captures nor a top-level domain gathers them in a join.
+    Hosts meet the lists once each, not once per capture, and the captures of a
+    host meet its listed intervals period by period.  So neither a top-level
+    domain nor a host with a third of all captures gathers them in a join.
     """
     addressed = captures.drop("host", "lists", "blocked").withColumn("host", url_host("url"))
     moments = addressed.where("host is not null and fetched_at is not null").select(F.col("host").alias("_host"), F.col("fetched_at").alias("_fetched_at")).distinct()
+    periods = moments.select("_host", period("_fetched_at").alias("_period")).distinct()
     hosts = moments.select("_host").distinct().withColumn("domain", F.explode(domains_of("_host")))
-    listed = hosts.join(validity(entries), "domain").withColumnRenamed("_host", "_listed_host")
-    active = (F.col("_host") == F.col("_listed_host")) & (F.col("_fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("_fetched_at") < F.col("until")))
+    touched = (F.col("_period") >= period("since")) & (F.col("until").isNull() | (F.col("_period") <= period("until")))
+    listed = hosts.join(validity(entries), "domain").join(periods, "_host").where(touched).withColumnsRenamed({"_host": "_listed_host", "_period": "_listed_period"})
+    active = (F.col("_host") == F.col("_listed_host")) & (period("_fetched_at") == F.col("_listed_period")) & (F.col("_fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("_fetched_at") < F.col("until")))
     found = moments.join(listed, active).groupBy("_host", "_fetched_at").agg(F.array_sort(F.collect_set("list")).alias("lists"))
     joined = addressed.join(found, (F.col("host") == F.col("_host")) & (F.col("fetched_at") == F.col("_fetched_at")), "left").drop("_host", "_fetched_at")
     return joined.withColumn("lists", F.coalesce("lists", F.array().cast("array<string>"))).withColumn("blocked", F.size("lists") > 0)
