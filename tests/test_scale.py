@@ -21,7 +21,7 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", ["dedupe_charts", "song_peak_weeks", "artist_stream_share", "overlapping_runs", "move_label_check", "song_lifetime", "top_k_songs_per_country"])
+@pytest.mark.parametrize("query", ["dedupe_charts", "song_peak_weeks", "artist_stream_share", "overlapping_runs", "move_label_check", "song_lifetime", "top_k_songs_per_country", "partitioned_charts_export"])
 def test_tasks_read_small_parts_of_files(spark, sf0001, query):
     spark.conf.unset(SETTING)
     getattr(jobs, query)(spark, sf0001)
