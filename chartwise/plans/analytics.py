@@ -411,24 +411,26 @@ def chart_yearly_summary(charts: DataFrame) -> DataFrame:
     """Rows, streams and distinct songs per year, chart and country, with
     subtotals per year and chart (level 2) and per year (level 1).
 
-    Rows are first summed per (year, chart, country, song); the rollup then
-    works on that much smaller table, where a distinct song count is a count
-    of rows at level 3 and a distinct count above it.
+    Rows are summed per song and country, then per song and chart, then per song
+    and year.  Each level counts the songs in the sums of its own grain, so no
+    level needs a distinct count, and each starts from a smaller table.
     """
+    sums = [F.sum("_rows").alias("_rows"), F.sum("_streams").alias("_streams")]
     per_song = charts.groupBy(year_of_chart_date(), "chart", "country_id", "song_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("num_streams").alias("_streams")
     )
-    rolled = per_song.rollup("year", "chart", "country_id").agg(
-        F.grouping_id().alias("_gid"),
-        F.sum("_rows").alias("n_rows"),
-        F.sum("_streams").alias("streams"),
-        F.count_distinct("song_id").alias("songs"),
-    )
-    level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1)
-    return rolled.where(F.col("year").isNotNull() & level.isNotNull()).select(
-        level.cast("int").alias("level"), "year", "chart", "country_id",
-        F.col("n_rows").cast("bigint").alias("n_rows"), "streams", "songs",
-    )
+    per_chart = per_song.groupBy("year", "chart", "song_id").agg(*sums)
+    per_year = per_chart.groupBy("year", "song_id").agg(*sums)
+
+    def totals(level: int, songs: DataFrame, keys: list[str]) -> DataFrame:
+        summed = songs.where(F.col("year").isNotNull()).groupBy(*keys).agg(
+            F.sum("_rows").alias("n_rows"), F.sum("_streams").alias("streams"), F.count("song_id").alias("songs")
+        )
+        above = [F.col(c) if c in keys else F.lit(None).cast(charts.schema[c].dataType).alias(c) for c in ("chart", "country_id")]
+        return summed.select(F.lit(level).alias("level"), "year", *above, "n_rows", "streams", "songs")
+
+    countries = totals(3, per_song, ["year", "chart", "country_id"])
+    return countries.union(totals(2, per_chart, ["year", "chart"])).union(totals(1, per_year, ["year"]))
 
 
 def artist_chart_presence(charts: DataFrame, song_artists: DataFrame, artists: DataFrame) -> DataFrame:

@@ -33,3 +33,7 @@ def test_own_task_size_is_kept(spark, sf0001):
     load_tables(spark, sf0001)
     assert spark.conf.get(SETTING) == "32m"
     spark.conf.unset(SETTING)
+
+
+def test_yearly_summary_does_not_multiply_rows(spark, sf0001):
+    assert "Expand" not in plan_of(analytics.chart_yearly_summary(load_tables(spark, sf0001).charts))
