@@ -35,5 +35,13 @@ def test_own_task_size_is_kept(spark, sf0001):
     spark.conf.unset(SETTING)
 
 
+def test_a_day_of_the_chart_table_is_one_file(spark, sf0001, out_dir):
+    charts = load_tables(spark, sf0001).charts
+    exports.write_chart_table(charts.repartition(6), f"{out_dir}/table")
+    files = glob.glob(f"{out_dir}/table/*/*/*.parquet")
+    assert len(files) == charts.select(*exports.TABLE_PARTITIONS).distinct().count()
+    assert_same_rows(exports.read_chart_table(spark, f"{out_dir}/table").collect(), charts.collect())
+
+
 def test_yearly_summary_does_not_multiply_rows(spark, sf0001):
     assert "Expand" not in plan_of(analytics.chart_yearly_summary(load_tables(spark, sf0001).charts))
