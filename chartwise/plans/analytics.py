@@ -444,9 +444,11 @@ def artist_chart_presence(charts: DataFrame, song_artists: DataFrame, artists: D
         [[*keys, "chart_date"], [*keys, "country_id"]], *keys, "chart_date", "country_id"
     ).agg(F.min("chart_pos").alias("best"))
     links = joins.existing_artist_links(song_artists, artists).select("song_id", "artist_id").distinct()
-    presence = per_song.join(links, "song_id").groupBy("artist_id", "chart", "year").agg(
-        F.count_distinct("chart_date").alias("days"),
-        F.count_distinct("country_id").alias("countries"),
+    # One row per day and one per country of an artist's year, so that plain counts suffice.
+    per_artist = per_song.join(links, "song_id").groupBy("artist_id", "chart", "year", "chart_date", "country_id").agg(F.min("best").alias("best"))
+    presence = per_artist.groupBy("artist_id", "chart", "year").agg(
+        F.count("chart_date").alias("days"),
+        F.count("country_id").alias("countries"),
         F.min("best").alias("best_pos"),
     )
     return presence.join(artists, "artist_id", "inner").select(

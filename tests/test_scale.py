@@ -45,3 +45,8 @@ def test_a_day_of_the_chart_table_is_one_file(spark, sf0001, out_dir):
 
 def test_yearly_summary_does_not_multiply_rows(spark, sf0001):
     assert "Expand" not in plan_of(analytics.chart_yearly_summary(load_tables(spark, sf0001).charts))
+
+
+def test_artist_presence_multiplies_rows_once(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    assert plan_of(analytics.artist_chart_presence(t.charts, t.song_artists, t.artists)).count("Expand") == 1
