@@ -6,6 +6,9 @@ neither helps.  Many merges and moves happen at once: a coin per community and r
 says whether it gives or receives, so no chain of them meets, and of all that
 want to join one community only those go that still fit with the others before
 them.  Hence each round raises modularity, however many machines take part.
+
+Every join asks for a merge join.  A broadcast would bring the table of all nodes
+through the driver, several times a round.
 """
 
 from __future__ import annotations
@@ -23,6 +26,10 @@ def _gives(community: str, turn: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(turn), community), F.lit(2)) == 0
 
 
+def _merged(df: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    return df.join(other.hint("merge"), key, how)
+
+
 def _joining(wishes: DataFrame, total: float, turn: int, sides: tuple[str, ...]) -> DataFrame:
     """Those ``wishes`` (``source``, ``target``, ``gain``, ``strength``) that can be met together in this turn."""
     met = wishes.where(_gives("source", turn) & ~_gives("target", turn))
@@ -38,9 +45,9 @@ def _merges(weights: DataFrame, members: DataFrame, total: float) -> DataFrame:
     strengths = members.groupBy("community").agg(F.sum("strength").alias("strength"))
     own = members.select("node", F.col("community").alias("source"))
     other = members.select(F.col("node").alias("partner"), F.col("community").alias("target"))
-    between = weights.join(own, "node").join(other, "partner").where("source != target").groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-    known = between.join(strengths.withColumnRenamed("community", "source"), "source")
-    known = known.join(strengths.select(F.col("community").alias("target"), F.col("strength").alias("_other")), "target")
+    between = _merged(_merged(weights, own, "node"), other, "partner").where("source != target").groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    known = _merged(between, strengths.withColumnRenamed("community", "source"), "source")
+    known = _merged(known, strengths.select(F.col("community").alias("target"), F.col("strength").alias("_other")), "target")
     gain = F.col("weight") / total - F.col("strength") * F.col("_other") / (2 * total**2)
     gains = known.withColumn("gain", gain).where(F.col("gain") > LEAST_GAIN)
     best = gains.groupBy("source", "strength").agg(F.max(F.struct("gain", (-F.col("target")).alias("target"))).alias("best"))
@@ -51,9 +58,9 @@ def _moves(weights: DataFrame, members: DataFrame, total: float) -> DataFrame:
     """For each node the other community in which it raises modularity most, if any."""
     strengths = members.groupBy("community").agg(F.sum("strength").alias("_sum"))
     other = members.select(F.col("node").alias("partner"), F.col("community").alias("target"))
-    toward = weights.join(other, "partner").groupBy("node", "target").agg(F.sum("weight").alias("weight"))
-    own = members.join(strengths, "community").select("node", F.col("community").alias("source"), "strength", F.col("_sum").alias("_from"))
-    known = toward.join(own, "node").join(strengths.select(F.col("community").alias("target"), F.col("_sum").alias("_to")), "target")
+    toward = _merged(weights, other, "partner").groupBy("node", "target").agg(F.sum("weight").alias("weight"))
+    own = _merged(members, strengths, "community").select("node", F.col("community").alias("source"), "strength", F.col("_sum").alias("_from"))
+    known = _merged(_merged(toward, own, "node"), strengths.select(F.col("community").alias("target"), F.col("_sum").alias("_to")), "target")
     at_home = F.coalesce(F.sum(F.when(F.col("source") == F.col("target"), F.col("weight"))).over(Window.partitionBy("node")), F.lit(0))
     gain = (F.col("weight") - F.col("_home")) / total - F.col("strength") * (F.col("_to") - F.col("_from") + F.col("strength")) / (2 * total**2)
     gains = known.withColumn("_home", at_home).where("source != target").withColumn("gain", gain).where(F.col("gain") > LEAST_GAIN)
@@ -89,8 +96,8 @@ def modularity_communities(nodes: DataFrame, weights: DataFrame, restless: float
                 break
             joined = _joining(wishes, total, turn, ("source", "target")).select("node", "target")
             key = "node"
-        members = stored(members.join(joined, key, "left").select("node", "strength", F.coalesce("target", "community").alias("community")), "communities")
+        members = stored(_merged(members, joined, key, "left").select("node", "strength", F.coalesce("target", "community").alias("community")), "communities")
 
-    found = nodes.join(members, "node", "left").withColumn("community", F.coalesce("community", "node"))
+    found = _merged(nodes, members, "node", "left").withColumn("community", F.coalesce("community", "node"))
     named = found.groupBy("community").agg(F.min("node").alias("community_id"), F.count(F.lit(1)).alias("community_size"))
-    return found.join(named, "community").select("node", "community_id", "community_size")
+    return _merged(found, named, "community").select("node", "community_id", "community_size")

@@ -50,3 +50,10 @@ def test_yearly_summary_does_not_multiply_rows(spark, sf0001):
 def test_artist_presence_multiplies_rows_once(spark, sf0001):
     t = load_tables(spark, sf0001)
     assert plan_of(analytics.artist_chart_presence(t.charts, t.song_artists, t.artists)).count("Expand") == 1
+
+
+def test_rounds_of_communities_broadcast_nothing(spark):
+    weights = spark.createDataFrame([(1, 2, 1), (2, 1, 1)], "node long, partner long, weight long")
+    members = weights.select("node", F.lit(1.0).alias("strength"), F.col("node").alias("community"))
+    for step in (communities._merges, communities._moves):
+        assert "Broadcast" not in plan_of(step(weights, members, 1.0))
