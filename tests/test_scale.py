@@ -57,3 +57,14 @@ def test_rounds_of_communities_broadcast_nothing(spark):
     members = weights.select("node", F.lit(1.0).alias("strength"), F.col("node").alias("community"))
     for step in (communities._merges, communities._moves):
         assert "Broadcast" not in plan_of(step(weights, members, 1.0))
+
+
+def test_nearest_careers_are_found_piece_by_piece(monkeypatch):
+    monkeypatch.setattr(similar_careers, "ROWS_AT_ONCE", 4)
+    monkeypatch.setattr(similar_careers, "OTHERS_AT_ONCE", 8)
+    songs = np.random.default_rng(5).integers(0, 201, (30, 12)).astype(float)
+    squares = ((songs[:, None] - songs) ** 2).sum(axis=2)
+    np.fill_diagonal(squares, np.inf)
+    places, found = similar_careers.nearest(songs, songs, 3, same=True)
+    assert (np.sort(found, axis=1) == np.sort(squares, axis=1)[:, :3]).all()
+    assert (np.take_along_axis(squares, places, axis=1) == found).all()
