@@ -15,6 +15,7 @@ from chartwise.sources.tables import TASK_BYTES, load_tables
 from tests.compare import assert_same_rows
 
 SETTING = "spark.sql.files.maxPartitionBytes"
+SHUFFLE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def plan_of(df) -> str:
@@ -28,6 +29,13 @@ def test_tasks_read_small_parts_of_files(spark, sf0001, query):
     assert spark.conf.get(SETTING) == TASK_BYTES
 
 
+@pytest.mark.parametrize("query", ["song_peak_weeks"])
+def test_tasks_get_small_parts_of_shuffles(spark, sf0001, query):
+    spark.conf.unset(SHUFFLE_SETTING)
+    getattr(jobs, query)(spark, sf0001)
+    assert spark.conf.get(SHUFFLE_SETTING) == TASK_BYTES
+
+
 def test_own_task_size_is_kept(spark, sf0001):
     spark.conf.set(SETTING, "32m")
     load_tables(spark, sf0001)
