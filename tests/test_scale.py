@@ -29,7 +29,7 @@ def test_tasks_read_small_parts_of_files(spark, sf0001, query):
     assert spark.conf.get(SETTING) == TASK_BYTES
 
 
-@pytest.mark.parametrize("query", ["song_peak_weeks", "artist_stream_share", "overlapping_runs", "move_label_check", "song_lifetime"])
+@pytest.mark.parametrize("query", ["song_peak_weeks", "artist_stream_share", "overlapping_runs", "move_label_check", "song_lifetime", "top_k_songs_per_country"])
 def test_tasks_get_small_parts_of_shuffles(spark, sf0001, query):
     spark.conf.unset(SHUFFLE_SETTING)
     getattr(jobs, query)(spark, sf0001)
