@@ -118,17 +118,18 @@ def country_top_song_by_streams(charts: DataFrame, regions: DataFrame) -> DataFr
 def artist_stream_share(charts: DataFrame, song_artists: DataFrame, regions: DataFrame) -> DataFrame:
     """Per country and year, each linked artist's share of the country's top200 streams.
 
-    A row counts once per distinct artist of its song.  Runs one job eagerly to
-    checkpoint the sums per song.
+    A row counts once per distinct artist of its song.  Rows are dealt by song before
+    they are summed, so no task holds all the songs of a large file part.  Runs one job
+    eagerly to checkpoint the sums per song.
     """
     rows = joins.restrict_to(
         charts.where((F.col("chart") == "top200") & F.col("num_streams").isNotNull()),
         regions,
         "country_id",
     )
-    per_song = materialize(
-        rows.groupBy("country_id", year_of_chart_date(), "song_id").agg(F.sum("num_streams").alias("streams"))
-    )
+    keys = ["country_id", "year", "song_id"]
+    dealt = rows.select("country_id", year_of_chart_date(), "song_id", "num_streams").repartition(*keys)
+    per_song = materialize(dealt.groupBy(*keys).agg(F.sum("num_streams").alias("streams")))
     totals = per_song.groupBy("country_id", "year").agg(F.sum("streams").alias("country_total"))
     per_artist = (
         joins.fan_out_to_artists(per_song, song_artists, distinct_links=True)

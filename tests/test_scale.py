@@ -36,6 +36,17 @@ def test_tasks_get_small_parts_of_shuffles(spark, sf0001, query):
     assert spark.conf.get(SHUFFLE_SETTING) == TASK_BYTES
 
 
+@pytest.mark.parametrize("query", ["artist_stream_share"])
+def test_tasks_that_read_charts_hold_no_groups(spark, sf0001, monkeypatch, query):
+    monkeypatch.setattr(analytics, "materialize", lambda df: df)
+    lines = plan_of(getattr(jobs, query)(spark, sf0001)).splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "chart#" in line]
+    assert scans
+    for scan in scans:
+        dealt = max(i for i in range(scan) if "Exchange hashpartitioning" in lines[i])
+        assert not [line for line in lines[dealt:scan] if "Aggregate" in line]
+
+
 def test_own_task_size_is_kept(spark, sf0001):
     spark.conf.set(SETTING, "32m")
     load_tables(spark, sf0001)
