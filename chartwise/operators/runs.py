@@ -33,10 +33,10 @@ def day_runs(df: DataFrame, keys: Sequence[str], day: str = "chart_date") -> Dat
 def close_runs(df: DataFrame, keys: Sequence[str], max_gap: int, day: str = "chart_date") -> DataFrame:
     """Longest series of days per key in which each day is at most ``max_gap`` days after the one before.
 
-    Returns ``keys``, ``run_start`` and ``run_end``.  Repeated days count once.
+    Returns ``keys``, ``run_start`` and ``run_end``.  Repeated days count once:
+    no gap lies between them, and the window gives them the same run.
     """
-    days = df.select(*keys, day).distinct()
     order = Window.partitionBy(*keys).orderBy(day)
     starts = F.coalesce(F.datediff(day, F.lag(day).over(order)) > max_gap, F.lit(True))
-    numbered = days.withColumn("_starts", starts.cast("int")).withColumn("_run", F.sum("_starts").over(order))
+    numbered = df.select(*keys, day).withColumn("_starts", starts.cast("int")).withColumn("_run", F.sum("_starts").over(order))
     return numbered.groupBy(*keys, "_run").agg(F.min(day).alias("run_start"), F.max(day).alias("run_end")).drop("_run")

@@ -252,13 +252,11 @@ def song_peak_weeks(charts: DataFrame) -> DataFrame:
     """Per song, country and chart: the best position reached, in how many
     weeks (Monday start) it was reached, and the first such week.
 
-    Days are reduced to one row per (song, country, chart, day) first; the
-    window finding the peak holds one song's days in one country and chart.
+    The window finding the peak holds one song's rows in one country and chart.
     """
     keys = ["song_id", "country_id", "chart"]
-    daily = charts.groupBy(*keys, "chart_date").agg(F.min("chart_pos").alias("day_best"))
-    peak = F.min("day_best").over(Window.partitionBy(*keys))
-    at_peak = daily.withColumn("peak_pos", peak).where(F.col("day_best") == F.col("peak_pos"))
+    peak = F.min("chart_pos").over(Window.partitionBy(*keys))
+    at_peak = charts.select(*keys, "chart_date", "chart_pos").withColumn("peak_pos", peak).where("chart_pos = peak_pos")
     return at_peak.groupBy(*keys, "peak_pos").agg(
         F.count_distinct(week_start(F.col("chart_date"))).alias("weeks_at_peak"),
         F.min(week_start(F.col("chart_date"))).alias("first_peak_week"),
