@@ -25,31 +25,29 @@ def song_lifetime(charts: DataFrame) -> DataFrame:
     """Per song and chart: first and last day, days, countries, best position,
     days at that best position and total streams.
 
-    One scan and no join: two grouping sets reduce the rows to one row per
-    (song, chart, day) with its best position and one per (song, chart,
-    country) with its streams; a window per (song, chart) (bounded by days
-    plus countries) finds the best position, and one aggregation on the same
-    keys finishes the career.
+    One scan, one shuffle and no join: rows are dealt by song and chart, and every
+    later step works on those keys.  Windows mark the first row of each country and
+    the best row of each day, so the last aggregation counts marks, and no task has
+    to hold sets of days or countries.
     """
-    parts = charts.groupingSets(
-        [["song_id", "chart", "chart_date"], ["song_id", "chart", "country_id"]],
-        "song_id", "chart", "chart_date", "country_id",
-    ).agg(
-        F.grouping_id().alias("_gid"),
-        F.min("chart_pos").alias("_best"),
-        F.sum("num_streams").alias("_streams"),
-    )
-    day = F.col("_gid") == 1
-    per_song = Window.partitionBy("song_id", "chart")
-    song_best = F.min(F.when(day, F.col("_best"))).over(per_song)
-    return parts.withColumn("_song_best", song_best).groupBy("song_id", "chart").agg(
-        F.min(F.when(day, F.col("chart_date"))).alias("first_day"),
-        F.max(F.when(day, F.col("chart_date"))).alias("last_day"),
-        F.count(F.when(day, F.lit(1))).alias("days"),
-        F.count(F.when(~day, F.lit(1))).alias("countries"),
-        F.min(F.when(day, F.col("_best"))).alias("best_pos"),
-        F.count(F.when(day & (F.col("_best") == F.col("_song_best")), F.lit(1))).alias("days_at_best"),
-        F.sum(F.when(~day, F.col("_streams"))).alias("total_streams"),
+    song = ["song_id", "chart"]
+    new_country = F.row_number().over(Window.partitionBy(*song, "country_id").orderBy("chart_date")) == 1
+    best_of_day = F.row_number().over(Window.partitionBy(*song, "chart_date").orderBy(F.asc_nulls_last("chart_pos"))) == 1
+    marked = (
+        charts.select(*song, "chart_date", "country_id", "chart_pos", "num_streams")
+        .repartition(*song)
+        .withColumn("_new_country", new_country)
+        .withColumn("_best_of_day", best_of_day)
+        .withColumn("_song_best", F.min("chart_pos").over(Window.partitionBy(*song)))
+    )
+    return marked.groupBy(*song).agg(
+        F.min("chart_date").alias("first_day"),
+        F.max("chart_date").alias("last_day"),
+        F.count_if("_best_of_day").alias("days"),
+        F.count_if("_new_country").alias("countries"),
+        F.min("chart_pos").alias("best_pos"),
+        F.count_if(F.col("_best_of_day") & (F.col("chart_pos") == F.col("_song_best"))).alias("days_at_best"),
+        F.sum("num_streams").alias("total_streams"),
     )
 
 
