@@ -52,10 +52,13 @@ def song_lifetime(charts: DataFrame) -> DataFrame:
 
 
 def top_k_songs_per_country(charts: DataFrame, regions: DataFrame, k: int = 10) -> DataFrame:
-    """Per country and chart, the ``k`` songs with the most rows (ties by smaller id)."""
-    counts = joins.restrict_to(charts, regions, "country_id").groupBy(
-        "country_id", "chart", "song_id"
-    ).agg(F.count(F.lit(1)).alias("appearances"))
+    """Per country and chart, the ``k`` songs with the most rows (ties by smaller id).
+
+    Rows are dealt by song before they are counted, so no task holds all the songs of a large file part.
+    """
+    keys = ["country_id", "chart", "song_id"]
+    rows = joins.restrict_to(charts.select(*keys), regions, "country_id").repartition(*keys)
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("appearances"))
     top = ranking.top_k_per_group(
         counts, ["country_id", "chart"], [F.col("appearances").desc(), F.col("song_id").asc()], k
     )

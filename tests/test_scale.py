@@ -36,7 +36,7 @@ def test_tasks_get_small_parts_of_shuffles(spark, sf0001, query):
     assert spark.conf.get(SHUFFLE_SETTING) == TASK_BYTES
 
 
-@pytest.mark.parametrize("query", ["artist_stream_share", "overlapping_runs", "move_label_check", "song_lifetime", "song_peak_weeks"])
+@pytest.mark.parametrize("query", ["artist_stream_share", "overlapping_runs", "move_label_check", "song_lifetime", "top_k_songs_per_country", "song_peak_weeks"])
 def test_tasks_that_read_charts_hold_no_groups(spark, sf0001, monkeypatch, query):
     monkeypatch.setattr(analytics, "materialize", lambda df: df)
     lines = plan_of(getattr(jobs, query)(spark, sf0001)).splitlines()
