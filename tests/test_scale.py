@@ -7,6 +7,7 @@ import glob
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from chartwise import jobs
 from chartwise.operators import communities
@@ -47,6 +48,20 @@ def test_tasks_that_read_charts_hold_no_groups(spark, sf0001, monkeypatch, query
         assert not [line for line in lines[dealt:scan] if "Aggregate" in line]
 
 
+def test_export_keeps_its_folders_open_instead_of_sorting(spark, sf0001, out_dir, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(setting)
+    saved = jobs.partitioned_charts_export(spark, sf0001, out_dir)
+    assert seen[0] >= saved.select("chart", "year").distinct().count()
+    assert spark.conf.get(setting) == before
+
+
 def test_own_task_size_is_kept(spark, sf0001):
     spark.conf.set(SETTING, "32m")
     load_tables(spark, sf0001)
