@@ -510,7 +510,7 @@ def song_stream_spikes(charts: DataFrame, window: int = 7, factor: float = 3) ->
     """
     if window < 1 or window % 2 == 0:
         raise ValueError(f"window must be odd and positive, not {window}")
-    rows = charts.where((F.col("chart") == "top200") & F.col("num_streams").isNotNull()).distinct()
+    rows = charts.where((F.col("chart") == "top200") & F.col("num_streams").isNotNull()).repartition("song_id", "country_id").distinct()
     daily = rows.groupBy("song_id", "country_id", "chart_date").agg(F.sum("num_streams").alias("streams"))
     before = Window.partitionBy("song_id", "country_id").orderBy("chart_date").rowsBetween(-window, -1)
     judged = daily.withColumn("_before", F.sort_array(F.collect_list("streams").over(before))).where(F.size("_before") == window)

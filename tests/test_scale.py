@@ -37,9 +37,10 @@ def test_tasks_get_small_parts_of_shuffles(spark, sf0001, query):
     assert spark.conf.get(SHUFFLE_SETTING) == TASK_BYTES
 
 
-@pytest.mark.parametrize("query", ["artist_stream_share", "overlapping_runs", "move_label_check", "song_lifetime", "top_k_songs_per_country", "song_peak_weeks"])
+@pytest.mark.parametrize("query", ["artist_stream_share", "overlapping_runs", "move_label_check", "song_lifetime", "top_k_songs_per_country", "song_peak_weeks", "dedupe_charts", "song_stream_spikes"])
 def test_tasks_that_read_charts_hold_no_groups(spark, sf0001, monkeypatch, query):
     monkeypatch.setattr(analytics, "materialize", lambda df: df)
+    monkeypatch.setattr(jobs.sinks, "save_parquet", lambda df, path: df)
     lines = plan_of(getattr(jobs, query)(spark, sf0001)).splitlines()
     scans = [i for i, line in enumerate(lines) if "FileScan" in line and "chart#" in line]
     assert scans
